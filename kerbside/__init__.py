@@ -6,4 +6,12 @@ files, and answers the analytic questions asked of the register and its tests.
 Every job is a lazy Spark DataFrame plan; Spark does all planning and execution.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (pandas and Arrow UDFs, user-defined sources,
+# sinks and operators) are shipped by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config", "sources", "functions", "operators", "plans", "streaming", "warehouse"]

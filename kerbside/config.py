@@ -51,3 +51,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def manifest(data_dir: str, names=WAREHOUSE_TABLES) -> dict[str, str]:
     """Name-to-path manifest of input tables under ``data_dir``."""
     return {name: table_path(data_dir, name) for name in names}
+
+
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and return a frame reading it back.
+
+    Iterative jobs call this once per round so plans stay short and a lost
+    executor recomputes at most one round. Uses Spark's checkpoint when
+    ``spark.checkpoint.dir`` is set, else a Parquet copy under the shared folder.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "round")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
