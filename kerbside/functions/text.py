@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -27,7 +28,7 @@ def _fold(value):
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def fold_accents(values: pd.Series) -> pd.Series:
     """Drop accents: canonical decomposition, then combining marks removed."""
     return values.map(_fold, na_action="ignore")

@@ -178,7 +178,8 @@ MAKE_MODEL_PAIRS = [("HELFINVAN", "5S"), ("ULGALVIK", "JASRA"), ("LUMIÈRE", Non
 
 TESTS_FOR_MAKE_MODELS_SQL = """
 WITH v AS (SELECT DISTINCT vehicle_id, make, model FROM vehicles
-           WHERE (make, model) IN (('HELFINVAN', '5S'), ('ULGALVIK', 'JASRA'), ('LUMIÈRE', NULL)))
+           WHERE (make = 'HELFINVAN' AND model = '5S') OR (make = 'ULGALVIK' AND model = 'JASRA')
+              OR (make = 'LUMIÈRE' AND model = NULL))
 SELECT v.make, v.model, count(*) AS n_tests, count(*) FILTER (WHERE t.test_result = 'P') AS n_pass,
        count(*) FILTER (WHERE t.test_result = 'F') AS n_fail
 FROM v JOIN tests t ON v.vehicle_id = t.vehicle_id

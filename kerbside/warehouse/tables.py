@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,23 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {prefix}`{retired}` PURGE")
     else:
         spark.sql(f"ALTER TABLE {prefix}`{staging}` RENAME TO {prefix}`{table}`")
+    if partition_by:
+        repoint_partitions(spark, f"{prefix}`{table}`")
+
+
+def repoint_partitions(spark: SparkSession, table: str) -> None:
+    """Point each partition of a renamed table at the table's own directory.
+
+    Renaming a managed table moves its directory, but the catalog keeps the
+    old directory as each partition's location.
+    """
+    location = (
+        spark.sql(f"DESCRIBE FORMATTED {table}").filter(F.col("col_name") == "Location").collect()[0][1]
+    )
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        pairs = [part.split("=", 1) for part in spec.split("/")]
+        clause = ", ".join(f"`{k}` = '{unquote(v)}'" for k, v in pairs)
+        spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{location}/{spec}'")
 
 
 def remove_leftovers(spark: SparkSession, database: str) -> list[str]:

@@ -8,6 +8,10 @@ import math
 
 
 def _norm(v):
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -28,7 +32,7 @@ def _key(row):
 
 
 def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(x) for x in tuple(r)) for r in df.collect()), key=_key)
 
 
 def rows_of_duck(con, sql):
