@@ -137,13 +137,14 @@ def upsert_tests_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_FILE_COLUMN = "feed_file"
+STARTING_ROWS = "(starting rows)"
 
 
 def append_files(spark: SparkSession, target: str, feed: DataFrame, files: list[str]) -> DataFrame:
     """Append the valid tests of the named feed files to ``target`` exactly once.
 
-    ``target`` is partitioned by ``feed_file`` (empty for rows that did not come
-    from the feed). Each file's rows are written by overwriting its own
+    ``target`` is partitioned by ``feed_file`` (``STARTING_ROWS`` for rows that
+    did not come from the feed). Each file's rows are written by overwriting its own
     partition, so a file is recorded by its partition, a rerun skips it, and a
     stopped write that is retried cannot double it.
     """
@@ -153,13 +154,14 @@ def append_files(spark: SparkSession, target: str, feed: DataFrame, files: list[
         valid, _ = ingest(feed.filter(F.col("file_name").isin(wanted)))
         columns = spark.table(target).columns
         rows = valid.withColumn(FEED_FILE_COLUMN, F.col("file_name")).select(*columns)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(target)
+        with tables.session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.mode("overwrite").insertInto(target)
     return spark.table(target).select(*TEST_COLUMNS)
 
 
 def stored_tests_for_append(spark: SparkSession, tests: DataFrame, target: str) -> None:
     """Create the appendable tests table from a starting copy of tests."""
-    tests.select(*TEST_COLUMNS).withColumn(FEED_FILE_COLUMN, F.lit("")).write.format("parquet").partitionBy(
+    tests.select(*TEST_COLUMNS).withColumn(FEED_FILE_COLUMN, F.lit(STARTING_ROWS)).write.format("parquet").partitionBy(
         FEED_FILE_COLUMN
     ).saveAsTable(target)
 

@@ -179,6 +179,20 @@ def current_database(spark: SparkSession, database: str | None):
         spark.catalog.setCurrentDatabase(before)
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session configuration for the block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextlib.contextmanager
 def temp_views(spark: SparkSession, frames: dict[str, DataFrame]):
     """Register ``frames`` as temporary views for the block only.
