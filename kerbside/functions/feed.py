@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.distribute import spread
 from kerbside.operators.joins import checked_broadcast
 
 # Column names of a delivered test file, as its header line lists them.
@@ -46,9 +47,20 @@ def _field(fields: Column, i: int) -> Column:
 
 
 def parse(lines: DataFrame, text: str = "text") -> DataFrame:
-    """Add the typed fields, ``valid`` and ``reason`` of each data line in column ``text``."""
-    fields = F.split(F.col(text), SPLIT_OUTSIDE_QUOTES, -1)
-    f = {name: _field(fields, i) for i, name in enumerate(FEED_COLUMNS)}
+    """Add the typed fields, ``valid`` and ``reason`` of each data line in column ``text``.
+
+    Parsing is staged: split once, clean each field once, then type and check.
+    Each stage is its own projection, so the regular-expression split is not
+    repeated inside every conditional that reads a field.
+    """
+    base = list(lines.columns)
+    split = lines.select("*", F.split(F.col(text), SPLIT_OUTSIDE_QUOTES, -1).alias("_fields"))
+    cleaned = split.select(
+        *base,
+        F.size("_fields").alias("_n"),
+        *[_field(F.col("_fields"), i).alias(f"_f_{name}") for i, name in enumerate(FEED_COLUMNS)],
+    )
+    f = {name: F.col(f"_f_{name}") for name in FEED_COLUMNS}
     mileage_text = f["test_mileage"]
     typed = {
         "test_id": F.when(f["test_id"].rlike(INTEGER), f["test_id"].try_cast("bigint")),
@@ -62,19 +74,21 @@ def parse(lines: DataFrame, text: str = "text") -> DataFrame:
         ),
         "postcode_area": F.when(f["postcode_area"] != "", f["postcode_area"]),
     }
-    mileage_ok = (mileage_text == "") | typed["test_mileage"].isNotNull()
+    converted = cleaned.select(
+        *base, "_n", (mileage_text == "").alias("_no_mileage"), *[v.alias(k) for k, v in typed.items()]
+    )
+    c = {k: F.col(k) for k in typed}
     reason = (
-        F.when(F.size(fields) != len(FEED_COLUMNS), F.lit("field_count"))
-        .when(typed["test_id"].isNull() | typed["vehicle_id"].isNull(), F.lit("bad_id"))
-        .when(typed["test_date"].isNull(), F.lit("bad_date"))
+        F.when(F.col("_n") != len(FEED_COLUMNS), F.lit("field_count"))
+        .when(c["test_id"].isNull() | c["vehicle_id"].isNull(), F.lit("bad_id"))
+        .when(c["test_date"].isNull(), F.lit("bad_date"))
         .when(
-            typed["test_class"].isNull() | typed["test_type"].isNull() | typed["test_result"].isNull() | ~mileage_ok,
+            c["test_class"].isNull() | c["test_type"].isNull() | c["test_result"].isNull()
+            | (c["test_mileage"].isNull() & ~F.col("_no_mileage")),
             F.lit("bad_value"),
         )
     )
-    return lines.select("*", *[v.alias(k) for k, v in typed.items()], reason.alias("reason")).withColumn(
-        "valid", F.col("reason").isNull()
-    )
+    return converted.select(*base, *typed, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
 
 
 def classify(feed: DataFrame) -> DataFrame:
@@ -84,7 +98,7 @@ def classify(feed: DataFrame) -> DataFrame:
     line (all after removing one trailing carriage return). The header table
     has one row per file; it is broadcast only when its size is checked small.
     """
-    with_text = feed.withColumn("text", strip_carriage_return(F.col("line")))
+    with_text = spread(feed).withColumn("text", strip_carriage_return(F.col("line")))
     headers = with_text.filter(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hdr_file"), F.col("text").alias("_header")
     )

@@ -20,3 +20,16 @@ def route(df: DataFrame, n: int, buckets: Column, name: str = "bucket") -> DataF
     in [0, n).
     """
     return df.withColumn(name, F.explode(F.array_distinct(buckets))).repartitionById(n, F.col(name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism if it arrives in fewer partitions.
+
+    For a costly per-row stage (parsing, Python functions) read from a few
+    unsplittable files. Inputs already split into enough partitions, as large
+    inputs are, pass through without a shuffle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
