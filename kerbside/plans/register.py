@@ -123,14 +123,10 @@ WHERE vehicle_id IN (SELECT vehicle_id FROM vehicle_updates WHERE change_type =
 
 
 def tests_of_deleted_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    deleted = (
-        read_input(spark, data_dir, "vehicle_updates")
-        .filter(F.col("change_type") == "D")
-        .select("vehicle_id")
-        .distinct()
-    )
+    """Tests whose vehicle was deleted at some point: an IN subquery (a semi join)."""
+    deleted = read_input(spark, data_dir, "vehicle_updates").filter(F.col("change_type") == "D").select("vehicle_id")
     tests = read_input(spark, data_dir, "tests")
-    return tests.join(deleted, "vehicle_id", "left_semi").select("test_id", "vehicle_id", "test_date", "test_result")
+    return tests.filter(F.col("vehicle_id").isin(deleted)).select("test_id", "vehicle_id", "test_date", "test_result")
 
 
 def history_versions(vehicles: DataFrame, updates: DataFrame) -> DataFrame:

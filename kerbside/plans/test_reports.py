@@ -14,7 +14,6 @@ from kerbside.config import read_input
 from kerbside.functions import dates
 from kerbside.functions.text import area_key
 from kerbside.operators.aggregates import distinct_rows
-from kerbside.operators.joins import checked_broadcast
 from kerbside.sources.files import values
 
 
@@ -373,7 +372,8 @@ def top_mileage_per_area(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     rank = 1 + tests with strictly greater mileage. Tests are first counted per
     (area, reading); the ranking window runs over those counts, whose number per
     area is bounded by the distinct readings. The few qualifying (area, reading)
-    pairs are then joined back to the tests.
+    pairs are then joined back to the tests; adaptive execution broadcasts
+    them when their measured size is small.
     """
     t = _distinct_tests(spark, data_dir).filter(F.col("test_mileage").isNotNull())
     per_value = t.groupBy("postcode_area", "test_mileage").agg(F.count(F.lit(1)).alias("n"))
@@ -381,7 +381,7 @@ def top_mileage_per_area(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     ranked = per_value.withColumn("rank", (F.sum("n").over(w) - F.col("n") + 1).cast("int")).filter(
         F.col("rank") <= top
     )
-    keep = checked_broadcast(ranked.select(F.col("postcode_area").alias("_a"), F.col("test_mileage").alias("_m"), "rank"))
+    keep = ranked.select(F.col("postcode_area").alias("_a"), F.col("test_mileage").alias("_m"), "rank")
     joined = t.join(keep, t["postcode_area"].eqNullSafe(keep["_a"]) & (t["test_mileage"] == keep["_m"]), "inner")
     return joined.select("postcode_area", "test_id", "test_mileage", "rank")
 

@@ -164,13 +164,18 @@ WHERE vehicle_id IN (SELECT vehicle_id FROM tests WHERE test_result = 'F' AND te
 
 
 def vehicles_with_high_mileage_fail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered vehicles with a failure above 100,000 miles: a correlated EXISTS.
+
+    The optimizer turns the subquery into a left semi join.
+    """
     vehicles, tests = _inputs(spark, data_dir)
-    hits = tests.filter((F.col("test_result") == "F") & (F.col("test_mileage") > 100000))
-    return (
-        register(vehicles)
-        .join(tested_ids(hits), "vehicle_id", "left_semi")
-        .select("vehicle_id", "make", "model", "colour")
+    v = register(vehicles).alias("v")
+    hit = tests.alias("t").where(
+        (F.col("t.vehicle_id") == F.col("v.vehicle_id").outer())
+        & (F.col("t.test_result") == "F")
+        & (F.col("t.test_mileage") > 100000)
     )
+    return v.filter(hit.exists()).select("vehicle_id", "make", "model", "colour")
 
 
 # (make, model) pairs of interest; a null never matches.

@@ -105,6 +105,14 @@ def remove_leftovers(spark: SparkSession, database: str) -> list[str]:
     return dropped
 
 
+def create_table(spark: SparkSession, name: str, schema) -> DataFrame:
+    """Create an empty managed Parquet table from a schema; fails if the name is taken."""
+    if table_exists(spark, name):
+        raise ValueError(f"table {name} already exists")
+    spark.catalog.createTable(name, source="parquet", schema=schema)
+    return spark.table(name)
+
+
 def create_table_as(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Create a new stored table from a query; fails if the name is taken."""
     if table_exists(spark, name):
