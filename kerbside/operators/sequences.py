@@ -48,9 +48,16 @@ def prefix_before(
         "*",
         *[AGGREGATES[kind](F.col(f"{tmp[name]}_v")).over(inner).alias(f"{tmp[name]}_in") for name, (kind, _) in outputs.items()],
     )
-    groups = staged.groupBy(key, split).agg(
-        *[AGGREGATES[kind](F.col(f"{tmp[name]}_v")).alias(f"{tmp[name]}_g") for name, (kind, _) in outputs.items()]
-    )
+    # Each split's total is read off its last row (value so far plus its own),
+    # so the summary is computed from the windowed rows, which are already
+    # partitioned by (key, split): the big input is shuffled once.
+    last = F.struct(*[F.col(c) for c in order])
+    totals = []
+    for name, (kind, _) in outputs.items():
+        before, own = F.col(f"{tmp[name]}_in"), F.col(f"{tmp[name]}_v")
+        through = F.greatest(before, own) if kind == "max" else F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0))
+        totals.append(F.max_by(through, last).alias(f"{tmp[name]}_g"))
+    groups = within.groupBy(key, split).agg(*totals)
     outer = Window.partitionBy(key).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
     earlier = groups.select(
         key, split,
@@ -72,3 +79,19 @@ def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], na
     """Add ``name``: a struct of the ``order`` and ``carry`` columns of the preceding row of the key."""
     fields = list(dict.fromkeys(order + carry))
     return prefix_before(df, key, order, {name: ("max", F.struct(*[F.col(c) for c in fields]))})
+
+
+def next_by_time(df: DataFrame, key: str, ts: str, carry: list[str], name: str = "next") -> DataFrame:
+    """Add ``name``: the ``ts`` and ``carry`` columns of the key's next row in time order.
+
+    ``ts`` is a timestamp, unique within a key; a null ``ts`` sorts first. The
+    next row is the previous one in reversed time, so this is ``previous_row``
+    over negated time, split by negated day.
+    """
+    first = F.lit(2**62)
+    rev_day = F.coalesce(-F.unix_date(F.to_date(F.col(ts))), first)
+    rev_time = F.coalesce(-F.unix_micros(F.col(ts).cast("timestamp")), first)
+    staged = df.withColumn("_rev_day", rev_day).withColumn("_rev_time", rev_time)
+    payload = F.struct(F.col("_rev_day"), F.col("_rev_time"), *[F.col(c) for c in [ts] + carry])
+    out = prefix_before(staged, key, ["_rev_day", "_rev_time"], {name: ("max", payload)})
+    return out.drop("_rev_day", "_rev_time")

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import new_database, read_input
 from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.custom import map_cogroups
+from kerbside.operators.sequences import next_by_time
 from kerbside.plans.flagship import passes_by_colour_of
 from kerbside.warehouse import tables
 
@@ -124,7 +125,9 @@ WHERE vehicle_id IN (SELECT vehicle_id FROM vehicle_updates WHERE change_type =
 
 def tests_of_deleted_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tests whose vehicle was deleted at some point: an IN subquery (a semi join)."""
-    deleted = read_input(spark, data_dir, "vehicle_updates").filter(F.col("change_type") == "D").select("vehicle_id")
+    deleted = (
+        read_input(spark, data_dir, "vehicle_updates").filter(F.col("change_type") == "D").select("vehicle_id").distinct()
+    )
     tests = read_input(spark, data_dir, "tests")
     return tests.filter(F.col("vehicle_id").isin(deleted)).select("test_id", "vehicle_id", "test_date", "test_result")
 
@@ -134,7 +137,8 @@ def history_versions(vehicles: DataFrame, updates: DataFrame) -> DataFrame:
 
     The register row is the first version (valid_from null). Counted events are
     the winners per (vehicle, instant); each U or I opens a version, a D only
-    closes one. A version is valid until the vehicle's next counted event.
+    closes one. A version is valid until the vehicle's next counted event,
+    found by a prefix aggregate in reversed time (no window per vehicle).
     """
     per_instant = updates.groupBy("vehicle_id", "changed_at").agg(F.max(event_struct(updates)).alias("w"))
     events = per_instant.select(
@@ -148,8 +152,8 @@ def history_versions(vehicles: DataFrame, updates: DataFrame) -> DataFrame:
         *ATTRIBUTES,
     )
     timeline = initial.unionByName(events)
-    w = Window.partitionBy("vehicle_id").orderBy(F.col("valid_from").asc_nulls_first())
-    with_end = timeline.withColumn("valid_to", F.lead("valid_from").over(w))
+    with_next = next_by_time(timeline, "vehicle_id", "valid_from", [])
+    with_end = with_next.withColumn("valid_to", F.col("next.valid_from")).drop("next")
     versions = with_end.filter(F.col("prio") != CHANGE_PRIORITY["D"])
     return versions.select(
         "vehicle_id", "valid_from", "valid_to", *ATTRIBUTES, F.col("valid_to").isNull().alias("is_current")

@@ -168,4 +168,6 @@ def department_members(spark: SparkSession, csv_path: str, department: str = "En
     df.show()
     print(f"records read: {df.count()}")
     typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in STAFF_COLUMNS.items()])
-    return typed.filter(F.col("department") == department)
+    members = typed.filter(F.col("department") == department)
+    members.show()
+    return members

@@ -166,15 +166,13 @@ WHERE vehicle_id IN (SELECT vehicle_id FROM tests WHERE test_result = 'F' AND te
 def vehicles_with_high_mileage_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered vehicles with a failure above 100,000 miles: a correlated EXISTS.
 
-    The optimizer turns the subquery into a left semi join.
+    The optimizer turns the subquery into a left semi join; the failing
+    vehicles are deduplicated first, so a vehicle with many such tests is one row.
     """
     vehicles, tests = _inputs(spark, data_dir)
     v = register(vehicles).alias("v")
-    hit = tests.alias("t").where(
-        (F.col("t.vehicle_id") == F.col("v.vehicle_id").outer())
-        & (F.col("t.test_result") == "F")
-        & (F.col("t.test_mileage") > 100000)
-    )
+    failed_high = tested_ids(tests.filter((F.col("test_result") == "F") & (F.col("test_mileage") > 100000)))
+    hit = failed_high.alias("t").where(F.col("t.vehicle_id") == F.col("v.vehicle_id").outer())
     return v.filter(hit.exists()).select("vehicle_id", "make", "model", "colour")
 
 

@@ -47,3 +47,24 @@ def test_prefix_sum_and_last_match(spark):
     )
     got = prefix_before(df, "k", ["d", "id"], {"s": ("sum", F.col("x")), "lf": ("max", fail)}).select("id", "s", "lf")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_next_by_time_equals_lead(spark):
+    rnd = random.Random(3)
+    rows = []
+    for k in range(1, 5):
+        rows.append((k, None, -1))
+        for i in range(rnd.randint(0, 30) if k > 1 else 300):
+            ts = datetime.datetime(2023, 1, 1) + datetime.timedelta(minutes=rnd.randint(0, 60 * 24 * 90))
+            rows.append((k, ts, i))
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, v int").dropDuplicates(["k", "ts"])
+    w = Window.partitionBy("k").orderBy(F.col("ts").asc_nulls_first())
+    want = df.select("k", "ts", F.lead("ts").over(w).alias("n"), F.lead("v").over(w).alias("nv"))
+    from kerbside.operators.sequences import next_by_time
+
+    got = next_by_time(df, "k", "ts", ["v"]).select("k", "ts", F.col("next.ts").alias("n"), F.col("next.v").alias("nv"))
+    assert sorted(map(_text, got.collect())) == sorted(map(_text, want.collect()))
+
+
+def _text(row):
+    return tuple(str(x) for x in row)
