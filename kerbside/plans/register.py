@@ -55,6 +55,95 @@ def winning_events(updates: DataFrame) -> DataFrame:
     return updates.groupBy("vehicle_id").agg(F.max(event_struct(updates)).alias("w"))
 
 
+def _winning_event_sql(where: str = "") -> str:
+    return f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY vehicle_id
+      ORDER BY changed_at DESC, CASE change_type WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END DESC,
+               make DESC NULLS LAST, model DESC NULLS LAST, colour DESC NULLS LAST, fuel_type DESC NULLS LAST,
+               cylinder_capacity DESC NULLS LAST, first_use_date DESC NULLS LAST) AS rn
+    FROM vehicle_updates {where})
+  WHERE rn = 1"""
+
+
+def _applied_sql(where: str = "") -> str:
+    return f"""
+WITH w AS ({_winning_event_sql(where)}),
+v AS (SELECT DISTINCT * FROM vehicles)
+SELECT coalesce(w.vehicle_id, v.vehicle_id) AS vehicle_id,
+       CASE WHEN w.vehicle_id IS NULL THEN v.make ELSE w.make END AS make,
+       CASE WHEN w.vehicle_id IS NULL THEN v.model ELSE w.model END AS model,
+       CASE WHEN w.vehicle_id IS NULL THEN v.colour ELSE w.colour END AS colour,
+       CASE WHEN w.vehicle_id IS NULL THEN v.fuel_type ELSE w.fuel_type END AS fuel_type,
+       CASE WHEN w.vehicle_id IS NULL THEN v.cylinder_capacity ELSE w.cylinder_capacity END AS cylinder_capacity,
+       CASE WHEN w.vehicle_id IS NULL THEN v.first_use_date ELSE w.first_use_date END AS first_use_date
+FROM v FULL JOIN w ON v.vehicle_id = w.vehicle_id
+WHERE w.vehicle_id IS NULL OR w.change_type <> 'D'
+"""
+
+
+# The register after the change feed, as DuckDB SQL.
+APPLY_VEHICLE_UPDATES_SQL = _applied_sql()
+VEHICLES_AS_OF_SQL = _applied_sql("WHERE changed_at <= TIMESTAMP '2023-07-01 00:00:00'")
+
+CURRENT_PASSES_BY_COLOUR_SQL = f"""
+WITH r AS ({APPLY_VEHICLE_UPDATES_SQL})
+SELECT r.colour, count(*) AS count
+FROM r JOIN tests t ON r.vehicle_id = t.vehicle_id
+WHERE t.test_result = 'P'
+GROUP BY r.colour
+ORDER BY count, r.colour NULLS FIRST
+"""
+
+REGISTER_CHANGES_DIFF_SQL = f"""
+WITH a AS ({APPLY_VEHICLE_UPDATES_SQL}),
+b AS (SELECT DISTINCT * FROM vehicles),
+j AS (
+  SELECT coalesce(a.vehicle_id, b.vehicle_id) AS vehicle_id, a.vehicle_id IS NULL AS gone, b.vehicle_id IS NULL AS new,
+         list_filter([
+           CASE WHEN a.make IS DISTINCT FROM b.make THEN 'make' END,
+           CASE WHEN a.model IS DISTINCT FROM b.model THEN 'model' END,
+           CASE WHEN a.colour IS DISTINCT FROM b.colour THEN 'colour' END,
+           CASE WHEN a.fuel_type IS DISTINCT FROM b.fuel_type THEN 'fuel_type' END,
+           CASE WHEN a.cylinder_capacity IS DISTINCT FROM b.cylinder_capacity THEN 'cylinder_capacity' END,
+           CASE WHEN a.first_use_date IS DISTINCT FROM b.first_use_date THEN 'first_use_date' END], lambda x: x IS NOT NULL) AS cols
+  FROM a FULL JOIN b ON a.vehicle_id = b.vehicle_id)
+SELECT vehicle_id,
+       CASE WHEN new THEN 'added' WHEN gone THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN new OR gone THEN []::VARCHAR[] ELSE cols END AS changed_columns
+FROM j WHERE new OR gone OR len(cols) > 0
+"""
+
+
+REGISTER_COGROUP_MERGE_SQL = f"""
+WITH r AS ({APPLY_VEHICLE_UPDATES_SQL}),
+n AS (SELECT vehicle_id, count(*) AS n_events FROM (SELECT DISTINCT * FROM vehicle_updates) GROUP BY vehicle_id)
+SELECT r.*, coalesce(n.n_events, 0) AS n_events FROM r LEFT JOIN n ON r.vehicle_id = n.vehicle_id
+"""
+
+_PRIORITY_SQL = "CASE change_type WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END"
+
+VEHICLE_HISTORY_VERSIONS_SQL = f"""
+WITH e AS (
+  SELECT vehicle_id, changed_at, prio, make, model, colour, fuel_type, cylinder_capacity, first_use_date FROM (
+    SELECT *, {_PRIORITY_SQL} AS prio,
+           row_number() OVER (PARTITION BY vehicle_id, changed_at
+                              ORDER BY {_PRIORITY_SQL} DESC, make DESC NULLS LAST, model DESC NULLS LAST,
+                                       colour DESC NULLS LAST, fuel_type DESC NULLS LAST,
+                                       cylinder_capacity DESC NULLS LAST, first_use_date DESC NULLS LAST) AS rn
+    FROM vehicle_updates)
+  WHERE rn = 1),
+i AS (SELECT DISTINCT vehicle_id, CAST(NULL AS TIMESTAMP) AS changed_at, 0 AS prio, make, model, colour, fuel_type,
+             cylinder_capacity, first_use_date FROM vehicles),
+x AS (SELECT *, lead(changed_at) OVER (PARTITION BY vehicle_id ORDER BY changed_at NULLS FIRST) AS valid_to
+      FROM (SELECT * FROM i UNION ALL SELECT * FROM e))
+SELECT vehicle_id, changed_at AS valid_from, valid_to, make, model, colour, fuel_type, cylinder_capacity,
+       first_use_date, valid_to IS NULL AS is_current
+FROM x WHERE prio <> 3
+"""
+
+
 def apply_updates(vehicles: DataFrame, updates: DataFrame) -> DataFrame:
     """The register after the change feed: latest event wins, deletes remove."""
     reg = distinct_rows(vehicles, "vehicle_id").select(*REGISTER_COLUMNS)

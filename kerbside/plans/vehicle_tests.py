@@ -461,6 +461,15 @@ def vehicle_attributes_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.unpivot(["vehicle_id"], ["make", "model", "colour", "fuel_type"], "attribute", "value")
 
 
+MAKE_KEY_SQL = "strip_accents(upper(regexp_replace(trim(make), ' {2,}', ' ', 'g')))"
+
+MAKE_SPELLING_VARIANTS_SQL = f"""
+SELECT {MAKE_KEY_SQL} AS make_key, CAST(count(DISTINCT make) AS INTEGER) AS n_variants,
+       list_sort(list(DISTINCT make)) AS variants, count(DISTINCT vehicle_id) AS n_vehicles
+FROM vehicles WHERE make IS NOT NULL GROUP BY 1
+"""
+
+
 def make_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of each maker that differ only in case, spacing or accents."""
     v = read_input(spark, data_dir, "vehicles").filter(F.col("make").isNotNull())
@@ -474,6 +483,37 @@ def make_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- age of vehicles at their tests ---------------------------------------------
 
+FIRST_USE_SQL = """
+CASE WHEN regexp_matches(trim(first_use_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+     THEN try_strptime(trim(first_use_date), '%Y-%m-%d')::DATE
+     WHEN regexp_matches(trim(first_use_date), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+     THEN try_strptime(trim(first_use_date), '%d/%m/%Y')::DATE END
+"""
+
+ANNUAL_MILEAGE_SQL = f"""
+WITH v AS (SELECT DISTINCT vehicle_id, {FIRST_USE_SQL} AS first_use FROM vehicles),
+t AS (SELECT DISTINCT * FROM tests WHERE test_mileage IS NOT NULL AND test_mileage NOT IN (0, 999999))
+SELECT t.test_id, t.vehicle_id, (t.test_date - v.first_use) / 365.25 AS age_years,
+       CASE WHEN t.test_date - v.first_use > 0 THEN t.test_mileage / ((t.test_date - v.first_use) / 365.25) END
+         AS annual_mileage
+FROM t JOIN v ON t.vehicle_id = v.vehicle_id WHERE v.first_use IS NOT NULL
+"""
+
+FIRST_TIME_PASS_RATE_BY_MAKE_AGE_SQL = f"""
+WITH v AS (SELECT DISTINCT vehicle_id, coalesce({MAKE_KEY_SQL}, 'UNKNOWN') AS make_key,
+                  {FIRST_USE_SQL} AS first_use FROM vehicles),
+t AS (SELECT DISTINCT * FROM tests WHERE test_type = 'NT'),
+j AS (SELECT v.make_key, (t.test_date - v.first_use) / 365.25 AS age, t.test_result
+      FROM t JOIN v ON t.vehicle_id = v.vehicle_id)
+SELECT make_key,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 3 THEN '0-3' WHEN age < 5 THEN '3-5'
+            WHEN age < 10 THEN '5-10' WHEN age < 15 THEN '10-15' ELSE '15+' END AS age_band,
+       count(*) AS n_tests, count(*) FILTER (WHERE test_result IN ('P', 'PRS')) AS n_first_pass,
+       (count(*) FILTER (WHERE test_result IN ('P', 'PRS')))::DOUBLE / count(*) AS pass_rate
+FROM j GROUP BY 1, 2
+"""
+
+
 def annual_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miles per year of age at each test, for vehicles with a parseable first use."""
     vehicles, tests = _inputs(spark, data_dir)

@@ -27,6 +27,16 @@ TESTS_SCHEMA = (
 )
 
 
+# Row counts of the five warehouse tables, as DuckDB SQL.
+WAREHOUSE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in WAREHOUSE_TABLES
+)
+PARQUET_CHECK_SQL = " UNION ALL ".join(f"SELECT '{t}' AS name, count(*) AS row_count FROM {t}" for t in WAREHOUSE_TABLES)
+STORED_TESTS_SQL = "SELECT * FROM tests"
+FEED_LINES_SQL = "SELECT file_name, line_no, line FROM test_feed"
+DECLARED_VEHICLES_SQL = "SELECT * FROM vehicles WHERE vehicle_id IS NOT NULL AND cylinder_capacity IS NOT NULL"
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five warehouse tables into a new database and report stored row counts."""
     db = new_database(spark, "warehouse")

@@ -138,6 +138,9 @@ def stream_daily_area_counts(
     return daily_counts_so_far(spark, work)
 
 
+DAILY_AREA_COUNTS_SQL = "SELECT test_date AS day, postcode_area, count(*) AS n_tests FROM tests GROUP BY ALL"
+
+
 def daily_counts_so_far(spark: SparkSession, work: str) -> DataFrame:
     updates = spark.read.parquet(f"{work}/updates")
     latest = updates.groupBy("day", "postcode_area").agg(F.max(F.struct("batch_id", "n_tests")).alias("v"))

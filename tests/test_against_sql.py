@@ -68,6 +68,22 @@ CASES = {
     "normalize_colour_update": (warehouse_jobs.normalize_colour_update, warehouse_jobs.NORMALIZE_COLOUR_UPDATE_SQL),
     "write_tests_by_month": (warehouse_jobs.write_tests_by_month, warehouse_jobs.WRITE_TESTS_BY_MONTH_SQL),
     "tests_routed_by_area": (warehouse_jobs.tests_routed_by_area, warehouse_jobs.TESTS_ROUTED_BY_AREA_SQL),
+    "apply_vehicle_updates": (register.apply_vehicle_updates, register.APPLY_VEHICLE_UPDATES_SQL),
+    "vehicles_as_of": (register.vehicles_as_of, register.VEHICLES_AS_OF_SQL),
+    "current_passes_by_colour": (register.current_passes_by_colour, register.CURRENT_PASSES_BY_COLOUR_SQL),
+    "register_changes_diff": (register.register_changes_diff, register.REGISTER_CHANGES_DIFF_SQL),
+    "make_spelling_variants": (vehicle_tests.make_spelling_variants, vehicle_tests.MAKE_SPELLING_VARIANTS_SQL),
+    "annual_mileage": (vehicle_tests.annual_mileage, vehicle_tests.ANNUAL_MILEAGE_SQL),
+    "first_time_pass_rate_by_make_age": (
+        vehicle_tests.first_time_pass_rate_by_make_age, vehicle_tests.FIRST_TIME_PASS_RATE_BY_MAKE_AGE_SQL),
+    "load_warehouse": (warehouse_jobs.load_warehouse, warehouse_jobs.WAREHOUSE_COUNTS_SQL),
+    "parquet_check": (warehouse_jobs.parquet_check, warehouse_jobs.PARQUET_CHECK_SQL),
+    "qualified_table_read": (warehouse_jobs.qualified_table_read, warehouse_jobs.STORED_TESTS_SQL),
+    "custom_sink_write": (warehouse_jobs.custom_sink_write, warehouse_jobs.STORED_TESTS_SQL),
+    "feed_custom_source": (warehouse_jobs.feed_custom_source, warehouse_jobs.FEED_LINES_SQL),
+    "declared_schema_read": (warehouse_jobs.declared_schema_read, warehouse_jobs.DECLARED_VEHICLES_SQL),
+    "register_cogroup_merge": (register.register_cogroup_merge, register.REGISTER_COGROUP_MERGE_SQL),
+    "vehicle_history_versions": (register.vehicle_history_versions, register.VEHICLE_HISTORY_VERSIONS_SQL),
 }
 
 
