@@ -52,6 +52,44 @@ def staff_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Walk every employee's chain one step at a time, stopping before a revisit.
+_STAFF_WALK_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT employee_id, manager_id, salary FROM staff),
+walk(emp, cur, mgr, steps, path) AS (
+  SELECT employee_id, employee_id, manager_id, 0, [employee_id] FROM s
+  UNION ALL
+  SELECT w.emp, s.employee_id, s.manager_id, w.steps + 1, list_append(w.path, s.employee_id)
+  FROM walk w JOIN s ON s.employee_id = w.mgr
+  WHERE NOT list_contains(w.path, s.employee_id)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY emp ORDER BY steps DESC) AS rn FROM walk)
+         WHERE rn = 1),
+status AS (
+  SELECT l.emp AS employee_id,
+         CASE WHEN l.mgr IS NULL THEN 'ok'
+              WHEN l.mgr NOT IN (SELECT employee_id FROM s) THEN 'broken' ELSE 'cycle' END AS status,
+         l.steps, l.cur
+  FROM last l)
+"""
+
+STAFF_REPORTING_DEPTH_SQL = _STAFF_WALK_SQL + """
+SELECT s.employee_id, s.manager_id,
+       CAST(CASE WHEN st.status = 'ok' THEN st.steps END AS INTEGER) AS depth,
+       CASE WHEN st.status = 'ok' THEN st.cur END AS top_id, st.status
+FROM s JOIN status st ON s.employee_id = st.employee_id
+"""
+
+STAFF_HEADCOUNT_ROLLUP_SQL = _STAFF_WALK_SQL + """,
+ok AS (SELECT s.* FROM s JOIN status st ON s.employee_id = st.employee_id WHERE st.status = 'ok'),
+below AS (SELECT w.cur AS boss, w.emp FROM walk w JOIN ok ON ok.employee_id = w.emp WHERE w.steps > 0)
+SELECT ok.employee_id,
+       (SELECT count(*) FROM ok c WHERE c.manager_id = ok.employee_id) AS n_direct,
+       (SELECT count(*) FROM below b WHERE b.boss = ok.employee_id) AS n_total,
+       (SELECT sum(x.salary) FROM ok x WHERE x.employee_id = ok.employee_id
+           OR x.employee_id IN (SELECT b.emp FROM below b WHERE b.boss = ok.employee_id)) AS team_salary
+FROM ok
+"""
+
+
 def reporting_depth(spark: SparkSession, staff: DataFrame, max_rounds: int = 64) -> DataFrame:
     """employee_id, manager_id, depth, top_id, status for every employee."""
     people = staff.select("employee_id", "manager_id")

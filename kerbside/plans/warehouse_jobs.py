@@ -37,6 +37,60 @@ FEED_LINES_SQL = "SELECT file_name, line_no, line FROM test_feed"
 DECLARED_VEHICLES_SQL = "SELECT * FROM vehicles WHERE vehicle_id IS NOT NULL AND cylinder_capacity IS NOT NULL"
 
 
+TESTS_BUCKETED_BY_VEHICLE_SQL = "SELECT vehicle_id, count(*) AS n_tests, 1 AS n_files FROM tests GROUP BY vehicle_id"
+
+DROP_TABLES_SQL = "SELECT * FROM (VALUES ('vehicles', true), ('tests', true), ('no_such_table', false)) t(table_name, existed)"
+
+# Column types of the tests table as stored, in order.
+TESTS_COLUMN_TYPES = [
+    ("test_id", "bigint"), ("vehicle_id", "bigint"), ("test_date", "date"), ("test_class", "int"),
+    ("test_type", "string"), ("test_result", "string"), ("test_mileage", "int"), ("postcode_area", "string"),
+]
+
+TABLE_REPORT_SQL = "SELECT c.*, (SELECT count(*) FROM tests) AS row_count FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{name}', '{kind}', true)" for i, (name, kind) in enumerate(TESTS_COLUMN_TYPES)
+) + ") c(position, column_name, data_type, nullable)"
+
+WAREHOUSE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM information_schema.columns "
+    f"WHERE table_name = '{t}')::INTEGER AS column_count, count(*) AS row_count, NULL AS error FROM {t}"
+    for t in WAREHOUSE_TABLES
+)
+
+
+def null_profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """DuckDB SQL of ``null_profile`` for a table with the given (name, type) columns."""
+    parts = []
+    for name, kind in columns:
+        text = kind == "string"
+        empty = f"count(*) FILTER (WHERE {name} = '')" if text else "NULL::BIGINT"
+        padded = (f"count(*) FILTER (WHERE {name} <> '' AND ({name} LIKE ' %' OR {name} LIKE '% '))"
+                  if text else "NULL::BIGINT")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, "
+            f"count(*) - count({name}) AS n_null, (count(*) - count({name}))::DOUBLE / count(*) AS null_fraction, "
+            f"{empty} AS n_empty, {padded} AS n_padded FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Columns of the five warehouse tables, as delivered.
+WAREHOUSE_COLUMNS = {
+    "vehicles": [("vehicle_id", "bigint"), ("make", "string"), ("model", "string"), ("colour", "string"),
+                 ("fuel_type", "string"), ("cylinder_capacity", "int"), ("first_use_date", "string")],
+    "tests": TESTS_COLUMN_TYPES,
+    "vehicle_updates": [("vehicle_id", "bigint"), ("change_type", "string"), ("changed_at", "timestamp_ntz"),
+                        ("make", "string"), ("model", "string"), ("colour", "string"), ("fuel_type", "string"),
+                        ("cylinder_capacity", "int"), ("first_use_date", "string")],
+    "test_feed": [("file_name", "string"), ("line_no", "bigint"), ("line", "string")],
+    "staff": [("employee_id", "bigint"), ("full_name", "string"), ("department", "string"),
+              ("job_title", "string"), ("salary", "int"), ("hire_date", "date"), ("manager_id", "bigint"),
+              ("email", "string")],
+}
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(null_profile_sql(t, cols) for t, cols in WAREHOUSE_COLUMNS.items())
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five warehouse tables into a new database and report stored row counts."""
     db = new_database(spark, "warehouse")

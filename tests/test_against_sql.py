@@ -84,6 +84,13 @@ CASES = {
     "declared_schema_read": (warehouse_jobs.declared_schema_read, warehouse_jobs.DECLARED_VEHICLES_SQL),
     "register_cogroup_merge": (register.register_cogroup_merge, register.REGISTER_COGROUP_MERGE_SQL),
     "vehicle_history_versions": (register.vehicle_history_versions, register.VEHICLE_HISTORY_VERSIONS_SQL),
+    "staff_reporting_depth": (staff.staff_reporting_depth, staff.STAFF_REPORTING_DEPTH_SQL),
+    "staff_headcount_rollup": (staff.staff_headcount_rollup, staff.STAFF_HEADCOUNT_ROLLUP_SQL),
+    "tests_bucketed_by_vehicle": (warehouse_jobs.tests_bucketed_by_vehicle, warehouse_jobs.TESTS_BUCKETED_BY_VEHICLE_SQL),
+    "drop_tables": (warehouse_jobs.drop_tables, warehouse_jobs.DROP_TABLES_SQL),
+    "table_report": (warehouse_jobs.table_report, warehouse_jobs.TABLE_REPORT_SQL),
+    "warehouse_report": (warehouse_jobs.warehouse_report, warehouse_jobs.WAREHOUSE_REPORT_SQL),
+    "column_null_profile": (warehouse_jobs.column_null_profile, warehouse_jobs.COLUMN_NULL_PROFILE_SQL),
 }
 
 
