@@ -47,6 +47,11 @@ ORDER BY count ASC, v.colour ASC NULLS FIRST
 
 JOIN_STRATEGIES = ("broadcast", "shuffle_hash", "sort_merge")
 
+# Every strategy gives the flagship rows.
+JOIN_STRATEGY_PASSES_BY_COLOUR_SQL = " UNION ALL ".join(
+    f"SELECT '{s}' AS strategy, * FROM ({PASSES_BY_COLOUR_PLAIN_SQL})" for s in JOIN_STRATEGIES
+)
+
 
 def passes_by_colour_of(vehicles: DataFrame, tests: DataFrame, count_name: str = "count") -> DataFrame:
     """Passed tests per colour for any register and tests frames."""

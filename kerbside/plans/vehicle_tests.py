@@ -369,6 +369,23 @@ def longest_run(values, target: str):
     return F.aggregate(values, start, step, lambda acc: acc["best"])
 
 
+RESULT_HISTORY_MEASURES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tests),
+o AS (SELECT vehicle_id, test_result,
+             row_number() OVER (PARTITION BY vehicle_id ORDER BY test_date, test_id) AS rn FROM t),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY vehicle_id, test_result = 'F' ORDER BY rn) AS grp FROM o),
+runs AS (SELECT vehicle_id, max(c) AS longest
+         FROM (SELECT vehicle_id, grp, count(*) AS c FROM g WHERE test_result = 'F' GROUP BY vehicle_id, grp)
+         GROUP BY vehicle_id),
+l AS (SELECT vehicle_id, list(test_result ORDER BY rn) AS results FROM o GROUP BY vehicle_id)
+SELECT l.vehicle_id, CAST(len(list_filter(results, lambda x: x = 'F')) AS INTEGER) AS n_fail,
+       list_contains(results, 'ABA') AS any_abandoned,
+       CAST(coalesce(runs.longest, 0) AS INTEGER) AS longest_fail_streak,
+       list_transform(results, lambda x: lower(x)) AS results_lower
+FROM l LEFT JOIN runs ON l.vehicle_id = runs.vehicle_id
+"""
+
+
 def result_history_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each result list, computed with array functions and lambdas."""
     lists = result_lists(read_input(spark, data_dir, "tests"))

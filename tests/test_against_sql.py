@@ -91,6 +91,11 @@ CASES = {
     "table_report": (warehouse_jobs.table_report, warehouse_jobs.TABLE_REPORT_SQL),
     "warehouse_report": (warehouse_jobs.warehouse_report, warehouse_jobs.WAREHOUSE_REPORT_SQL),
     "column_null_profile": (warehouse_jobs.column_null_profile, warehouse_jobs.COLUMN_NULL_PROFILE_SQL),
+    "join_strategy_passes_by_colour": (
+        flagship.join_strategy_passes_by_colour, flagship.JOIN_STRATEGY_PASSES_BY_COLOUR_SQL),
+    "query_with_aliases": (flagship.query_with_aliases, flagship.PASSES_BY_COLOUR_SQL),
+    "saved_query_run": (flagship.saved_query_run, flagship.PASSES_BY_COLOUR_SQL),
+    "result_history_measures": (vehicle_tests.result_history_measures, vehicle_tests.RESULT_HISTORY_MEASURES_SQL),
 }
 
 
