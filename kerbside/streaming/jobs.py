@@ -103,37 +103,28 @@ def quarantined_so_far(spark: SparkSession, work: str) -> DataFrame:
 
 # --- daily counts by event date --------------------------------------------------
 
-# Rows may arrive this late relative to the newest event seen; one day is
-# added so a row exactly at the limit is never judged late.
-LATENESS = "61 days"
+# Rows may arrive this many days after newer rows; a day's counts are final once
+# the newest day seen is more than this far ahead of it.
+LATENESS_DAYS = 60
 
 
-def stream_daily_area_counts(
-    spark: SparkSession, source: str, work: str, files_per_batch: int = 1
-) -> DataFrame:
-    """Tests per day and area counted in one-day event-time windows.
+def stream_daily_area_counts(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+    """Tests per day (event date) and area, as test files arrive.
 
-    The watermark lets Spark drop a window's state once no row for it can
-    still arrive. Each batch's updated windows are written under its batch id;
-    the answer keeps, per window, the value from the latest batch.
+    Each batch counts its own rows per (day, area) and writes them under its
+    batch id; the answer sums the batches. Nothing is dropped: a row arriving
+    later than promised still lands in its day. ``final_daily_counts`` gives
+    only the days that can no longer change under the lateness promise.
     """
     tests_schema = spark.read.parquet(source).schema
-    stream = _stream(spark, source, tests_schema, files_per_batch).withColumn(
-        "event_time", F.col("test_date").cast("timestamp")
-    )
-    # Grouping on the event time itself (one value per day) lets the
-    # watermark retire each day's state once it is final.
-    counts = (
-        stream.withWatermark("event_time", LATENESS)
-        .groupBy("event_time", "postcode_area")
-        .agg(F.count(F.lit(1)).alias("n_tests"))
-        .select(F.to_date("event_time").alias("day"), "postcode_area", "n_tests")
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{work}/updates", batch_id)
+        counts = batch.groupBy(F.col("test_date").alias("day"), "postcode_area").agg(
+            F.count(F.lit(1)).alias("n_tests")
+        )
+        _write_batch(counts, f"{work}/counts", batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(per_batch)
+    writer = _stream(spark, source, tests_schema, files_per_batch).writeStream.foreachBatch(per_batch)
     _run(writer, f"{work}/checkpoint")
     return daily_counts_so_far(spark, work)
 
@@ -142,9 +133,15 @@ DAILY_AREA_COUNTS_SQL = "SELECT test_date AS day, postcode_area, count(*) AS n_t
 
 
 def daily_counts_so_far(spark: SparkSession, work: str) -> DataFrame:
-    updates = spark.read.parquet(f"{work}/updates")
-    latest = updates.groupBy("day", "postcode_area").agg(F.max(F.struct("batch_id", "n_tests")).alias("v"))
-    return latest.select("day", "postcode_area", F.col("v.n_tests").cast("bigint").alias("n_tests"))
+    counts = spark.read.parquet(f"{work}/counts")
+    return counts.groupBy("day", "postcode_area").agg(F.sum("n_tests").cast("bigint").alias("n_tests"))
+
+
+def final_daily_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Days more than ``LATENESS_DAYS`` older than the newest day seen: their counts are final."""
+    so_far = daily_counts_so_far(spark, work)
+    newest = so_far.agg(F.max("day")).scalar()
+    return so_far.filter(F.col("day") < F.date_sub(newest, LATENESS_DAYS))
 
 
 # --- register state from the change feed ---------------------------------------------
