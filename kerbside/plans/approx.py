@@ -39,9 +39,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_mileage_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicles = register(read_input(spark, data_dir, "vehicles")).select("vehicle_id", "make")
-    tests = distinct_rows(read_input(spark, data_dir, "tests"), "test_id").filter(
-        F.col("test_mileage").isNotNull()
-    )
+    tests = distinct_rows(read_input(spark, data_dir, "tests").filter(F.col("test_mileage").isNotNull()), "test_id")
     readings = tests.select("vehicle_id", "test_mileage")
     joined = salted_join(readings, vehicles, "vehicle_id", "inner")
     expanded = joined.withColumn("make_key", make_key_or_unknown(F.col("make")))

@@ -59,9 +59,8 @@ FROM p WHERE test_mileage < prev GROUP BY vehicle_id
 
 
 def odometer_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _distinct_tests(spark, data_dir).filter(
-        F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
-    )
+    usable = F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
+    t = distinct_rows(read_input(spark, data_dir, "tests").filter(usable), "test_id")
     p = previous_row(t, "vehicle_id", ORDER, ["test_mileage"])
     drops = p.filter(F.col("test_mileage") < F.col("prev.test_mileage")).select(
         "vehicle_id", "test_date", (F.col("prev.test_mileage") - F.col("test_mileage")).alias("drop")

@@ -28,8 +28,8 @@ CUTOFF = "2023-10-01"
 def failure_examples(vehicles: DataFrame, tests: DataFrame) -> DataFrame:
     """Normal tests with a pass/fail outcome, joined to their registered vehicle, with features."""
     reg = with_first_use(register(vehicles)).select("vehicle_id", "fuel_type", "cylinder_capacity", "first_use")
-    t = distinct_rows(tests, "test_id").filter(
-        (F.col("test_type") == "NT") & F.col("test_result").isin("P", "F", "PRS")
+    t = distinct_rows(
+        tests.filter((F.col("test_type") == "NT") & F.col("test_result").isin("P", "F", "PRS")), "test_id"
     )
     joined = salted_join(
         t.select("test_id", "vehicle_id", "test_date", "test_class", "test_mileage", "test_result"),

@@ -375,7 +375,7 @@ def top_mileage_per_area(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     pairs are then joined back to the tests; adaptive execution broadcasts
     them when their measured size is small.
     """
-    t = _distinct_tests(spark, data_dir).filter(F.col("test_mileage").isNotNull())
+    t = distinct_rows(_tests(spark, data_dir).filter(F.col("test_mileage").isNotNull()), "test_id")
     per_value = t.groupBy("postcode_area", "test_mileage").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("postcode_area").orderBy(F.col("test_mileage").desc())
     ranked = per_value.withColumn("rank", (F.sum("n").over(w) - F.col("n") + 1).cast("int")).filter(

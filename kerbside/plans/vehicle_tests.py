@@ -537,9 +537,8 @@ def annual_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = with_first_use(register(vehicles).select("vehicle_id", "first_use_date")).filter(
         F.col("status").isin("iso", "dmy")
     ).select("vehicle_id", "first_use")
-    t = distinct_rows(tests, "test_id").filter(
-        F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
-    ).select("test_id", "vehicle_id", "test_date", "test_mileage")
+    usable = F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
+    t = distinct_rows(tests.filter(usable), "test_id").select("test_id", "vehicle_id", "test_date", "test_mileage")
     joined = salted_join(t, parsed, "vehicle_id", "inner")
     age_days = F.datediff("test_date", "first_use")
     return joined.select(
@@ -568,8 +567,7 @@ def first_time_pass_rate_by_make_age(spark: SparkSession, data_dir: str) -> Data
     vehicles, tests = _inputs(spark, data_dir)
     reg = with_first_use(register(vehicles)).select("vehicle_id", "make", "first_use")
     per_day = (
-        distinct_rows(tests, "test_id")
-        .filter(F.col("test_type") == "NT")
+        distinct_rows(tests.filter(F.col("test_type") == "NT"), "test_id")
         .groupBy("vehicle_id", "test_date")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("test_result").isin("P", "PRS")).alias("np"))
     )
