@@ -60,10 +60,13 @@ def prefix_before(
     groups = within.groupBy(key, split).agg(*totals)
     outer = Window.partitionBy(key).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
     earlier = groups.select(
-        key, split,
+        F.col(key).alias("_pb_key"), F.col(split).alias("_pb_split"),
         *[AGGREGATES[kind](F.col(f"{tmp[name]}_g")).over(outer).alias(f"{tmp[name]}_out") for name, (kind, _) in outputs.items()],
     )
-    joined = within.join(earlier, [key, split], "left")
+    # Null-safe keys: null keys keep their prefixes, and both branches read the
+    # same input plan, so its shuffle is shared.
+    on = within[key].eqNullSafe(earlier["_pb_key"]) & within[split].eqNullSafe(earlier["_pb_split"])
+    joined = within.join(earlier, on, "left")
     combined = []
     for name, (kind, _) in outputs.items():
         a, b = F.col(f"{tmp[name]}_in"), F.col(f"{tmp[name]}_out")

@@ -18,8 +18,19 @@ from kerbside.operators.sequences import prefix_before, previous_row
 ORDER = ["test_date", "test_id"]
 
 
+def by_vehicle_day(tests: DataFrame) -> DataFrame:
+    """Tests placed by (vehicle, test date), with repeats collapsed.
+
+    A test's copies share vehicle and date, so collapsing them within this
+    placement needs no further shuffle, and the day-split prefix windows
+    downstream run on the same placement: the tests are shuffled once.
+    """
+    placed = tests.repartition("vehicle_id", "test_date")
+    return distinct_rows(placed, ["vehicle_id", "test_date", "test_id"])
+
+
 def _distinct_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_rows(read_input(spark, data_dir, "tests"), "test_id")
+    return by_vehicle_day(read_input(spark, data_dir, "tests"))
 
 
 MILEAGE_BETWEEN_TESTS_SQL = """
@@ -60,7 +71,7 @@ FROM p WHERE test_mileage < prev GROUP BY vehicle_id
 
 def odometer_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
-    t = distinct_rows(read_input(spark, data_dir, "tests").filter(usable), "test_id")
+    t = by_vehicle_day(read_input(spark, data_dir, "tests").filter(usable))
     p = previous_row(t, "vehicle_id", ORDER, ["test_mileage"])
     drops = p.filter(F.col("test_mileage") < F.col("prev.test_mileage")).select(
         "vehicle_id", "test_date", (F.col("prev.test_mileage") - F.col("test_mileage")).alias("drop")
