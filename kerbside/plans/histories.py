@@ -195,3 +195,43 @@ def retest_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
             F.datediff("_last.test_date", "_first.test_date").alias("days_to_resolution"),
         )
     )
+
+
+AREA_RETEST_RATE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tests),
+n AS (SELECT *, lead(test_type) OVER w AS next_type, lead(test_date) OVER w AS next_date
+      FROM t WINDOW w AS (PARTITION BY vehicle_id ORDER BY test_date, test_id)),
+f AS (SELECT postcode_area,
+             next_type = 'RT' AND next_date - test_date <= 30 AS retested
+      FROM n WHERE test_type = 'NT' AND test_result = 'F')
+SELECT postcode_area, count(*) AS n_failures, count(*) FILTER (WHERE retested) AS n_retested,
+       (count(*) FILTER (WHERE retested))::DOUBLE / count(*) AS retest_rate
+FROM f GROUP BY postcode_area
+"""
+
+
+def area_retest_rate(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Per postcode area (as stored) of failed normal tests: how many were retested in time.
+
+    A failure counts as retested when the vehicle's next test is a retest
+    within ``within_days``. Each retest finds its preceding test with the
+    prefix operator; the failures it follows are counted by their own area.
+    """
+    t = _distinct_tests(spark, data_dir)
+    p = previous_row(t, "vehicle_id", ORDER, ["test_type", "test_result", "postcode_area"])
+    retests = p.filter(
+        (F.col("test_type") == "RT")
+        & (F.col("prev.test_type") == "NT")
+        & (F.col("prev.test_result") == "F")
+        & (F.datediff("test_date", "prev.test_date") <= within_days)
+    ).groupBy(F.col("prev.postcode_area").alias("postcode_area")).agg(F.count(F.lit(1)).alias("n_retested"))
+    failures = t.filter((F.col("test_type") == "NT") & (F.col("test_result") == "F")).groupBy("postcode_area").agg(
+        F.count(F.lit(1)).alias("n_failures")
+    )
+    on = failures["postcode_area"].eqNullSafe(retests["postcode_area"])
+    return failures.join(retests, on, "left").select(
+        failures["postcode_area"],
+        "n_failures",
+        F.coalesce("n_retested", F.lit(0)).cast("bigint").alias("n_retested"),
+        (F.coalesce("n_retested", F.lit(0)) / F.col("n_failures")).alias("retest_rate"),
+    )

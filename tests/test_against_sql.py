@@ -96,6 +96,7 @@ CASES = {
     "query_with_aliases": (flagship.query_with_aliases, flagship.PASSES_BY_COLOUR_SQL),
     "saved_query_run": (flagship.saved_query_run, flagship.PASSES_BY_COLOUR_SQL),
     "result_history_measures": (vehicle_tests.result_history_measures, vehicle_tests.RESULT_HISTORY_MEASURES_SQL),
+    "area_retest_rate": (histories.area_retest_rate, histories.AREA_RETEST_RATE_SQL),
 }
 
 
