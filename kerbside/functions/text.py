@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -43,6 +43,23 @@ def make_key_or_unknown(make: Column) -> Column:
     return F.coalesce(make_key(make), F.lit("UNKNOWN"))
 
 
+def with_make_key(df: DataFrame, unknown: str | None = None, make: str = "make", out: str = "make_key") -> DataFrame:
+    """Add the normalised maker ``out`` to ``df``.
+
+    The Python accent folding runs once per distinct spelling, not once per
+    row: spellings are few, so their keys are computed on the distinct values
+    and joined back (broadcast when the checked count is small).
+    """
+    from kerbside.operators.joins import checked_broadcast
+
+    spellings = df.select(F.col(make).alias("_spelling")).distinct().filter(F.col("_spelling").isNotNull())
+    keys = spellings.select("_spelling", make_key(F.col("_spelling")).alias(out))
+    joined = df.join(checked_broadcast(keys), df[make] == keys["_spelling"], "left").drop("_spelling")
+    if unknown is not None:
+        joined = joined.withColumn(out, F.coalesce(F.col(out), F.lit(unknown)))
+    return joined
+
+
 def clean_code(c: Column) -> Column:
     """A code value with outer spaces removed and upper-cased (colour, area)."""
     return F.upper(F.trim(c))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import read_input
-from kerbside.functions.text import make_key_or_unknown
+from kerbside.functions.text import with_make_key
 from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.custom import map_table
 from kerbside.operators.joins import salted_join
@@ -38,11 +38,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_mileage_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    vehicles = register(read_input(spark, data_dir, "vehicles")).select("vehicle_id", "make")
+    vehicles = with_make_key(register(read_input(spark, data_dir, "vehicles")).select("vehicle_id", "make"), "UNKNOWN")
     tests = distinct_rows(read_input(spark, data_dir, "tests").filter(F.col("test_mileage").isNotNull()), "test_id")
     readings = tests.select("vehicle_id", "test_mileage")
-    joined = salted_join(readings, vehicles, "vehicle_id", "inner")
-    expanded = joined.withColumn("make_key", make_key_or_unknown(F.col("make")))
+    expanded = salted_join(readings, vehicles.select("vehicle_id", "make_key"), "vehicle_id", "inner")
     q = F.percentile_approx("test_mileage", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return expanded.groupBy("make_key").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).select(
         "make_key", "n",

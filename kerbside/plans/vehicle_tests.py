@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.config import read_input
 from kerbside.functions import dates
-from kerbside.functions.text import clean_code, make_key, make_key_or_unknown
+from kerbside.functions.text import clean_code, with_make_key
 from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.joins import checked_broadcast, in_values, salted_join
 
@@ -489,8 +489,8 @@ FROM vehicles WHERE make IS NOT NULL GROUP BY 1
 
 def make_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of each maker that differ only in case, spacing or accents."""
-    v = read_input(spark, data_dir, "vehicles").filter(F.col("make").isNotNull())
-    keyed = v.select("vehicle_id", "make", make_key(F.col("make")).alias("make_key"))
+    v = read_input(spark, data_dir, "vehicles").filter(F.col("make").isNotNull()).select("vehicle_id", "make")
+    keyed = with_make_key(v)
     return keyed.groupBy("make_key").agg(
         F.count_distinct("make").cast("int").alias("n_variants"),
         F.array_sort(F.collect_set("make")).alias("variants"),
@@ -565,7 +565,7 @@ def first_time_pass_rate_by_make_age(spark: SparkSession, data_dir: str) -> Data
     reaches the register join as at most one row per calendar day.
     """
     vehicles, tests = _inputs(spark, data_dir)
-    reg = with_first_use(register(vehicles)).select("vehicle_id", "make", "first_use")
+    reg = with_make_key(with_first_use(register(vehicles)).select("vehicle_id", "make", "first_use"), "UNKNOWN")
     per_day = (
         distinct_rows(tests.filter(F.col("test_type") == "NT"), "test_id")
         .groupBy("vehicle_id", "test_date")
@@ -573,7 +573,7 @@ def first_time_pass_rate_by_make_age(spark: SparkSession, data_dir: str) -> Data
     )
     joined = per_day.join(reg, "vehicle_id")
     banded = joined.select(
-        make_key_or_unknown(F.col("make")).alias("make_key"),
+        "make_key",
         age_band(dates.age_years(F.col("test_date"), F.col("first_use"))).alias("age_band"),
         "n", "np",
     )

@@ -1,9 +1,9 @@
 """A user-defined Spark data sink that commits all of a write or none of it.
 
 Each write task streams its Arrow batches into one Parquet piece in a staging
-folder of its job. When every task has succeeded, Spark calls ``commit`` on the driver,
-which publishes the job by renaming its staging folder into ``data/`` in one
-step. If any task fails, ``abort`` removes the job's own staging folder, so
+folder of its job. When every task has succeeded, Spark calls ``commit`` on the
+driver with the successful tasks' messages; it gathers exactly those pieces and
+publishes them by renaming one folder into ``data/`` in one step. If any task fails, ``abort`` removes the job's own staging folder, so
 readers of ``data/`` never see a partial write and a rerun writes every row
 exactly once.
 """
@@ -65,11 +65,17 @@ class AtomicWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         filesystem, base = _fs(self.target)
-        filesystem.create_dir(f"{base}/data", recursive=True)
         staged = f"{base}/_staging/{self.job}"
-        info = filesystem.get_file_info(staged)
-        if info.type.name != "NotFound":
-            filesystem.move(staged, f"{base}/data/job={self.job}")
+        ready = f"{staged}/_ready"
+        filesystem.create_dir(ready, recursive=True)
+        # Only pieces named by successful tasks are published; pieces left by
+        # failed or retried attempts stay behind and are removed below.
+        for message in messages:
+            if message is not None and message.piece:
+                filesystem.move(message.piece, f"{ready}/{message.piece.rsplit('/', 1)[-1]}")
+        filesystem.create_dir(f"{base}/data", recursive=True)
+        filesystem.move(ready, f"{base}/data/job={self.job}")
+        filesystem.delete_dir(staged)
 
     def abort(self, messages):
         filesystem, base = _fs(self.target)

@@ -56,3 +56,20 @@ def test_even_split_and_buckets(spark, mid_dir):
     buckets = warehouse_jobs.tests_bucketed_by_vehicle(spark, mid_dir)
     assert buckets.agg(F.max("n_files")).collect()[0][0] == 1
     assert buckets.agg(F.sum("n_tests")).collect()[0][0] == total
+
+
+def test_commit_publishes_only_successful_pieces(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    target = str(tmp_path / "target")
+    writer = custom_sink.AtomicWriter({"path": target, "job_id": "j1"}, overwrite=False)
+    staging = tmp_path / "target" / "_staging" / "j1"
+    staging.mkdir(parents=True)
+    good, stale = staging / "part-00000-1.parquet", staging / "part-00000-0.parquet"
+    pq.write_table(pa.table({"x": [1, 2]}), good)
+    pq.write_table(pa.table({"x": [1]}), stale)  # left by a failed first attempt
+    writer.commit([custom_sink.PieceWritten(piece=str(good), rows=2)])
+    published = sorted(p.name for p in (tmp_path / "target" / "data" / "job=j1").iterdir())
+    assert published == ["part-00000-1.parquet"]
+    assert not staging.exists()
