@@ -120,3 +120,43 @@ def valid_rows(classified: DataFrame) -> DataFrame:
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "invalid").select("file_name", "line_no", "line", "reason")
+
+
+# The same rules in DuckDB SQL: CTEs ``data`` (every line, with ``skipped``)
+# and ``judged`` (data lines, typed, with ``reason`` null when valid). Fields
+# are extracted with a comma put before the line, so every field is a match
+# that starts with its separator.
+FEED_RULES_SQL = r"""
+WITH raw AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS text FROM test_feed),
+hdr AS (SELECT file_name AS hf, text AS header FROM raw WHERE line_no = 1),
+data AS (
+  SELECT r.*, (r.line_no = 1 OR r.text = '' OR r.text = h.header) AS skipped
+  FROM raw r LEFT JOIN hdr h ON r.file_name = h.hf),
+split AS (
+  SELECT *, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw_fields FROM data WHERE NOT skipped),
+clean AS (
+  SELECT *, len(raw_fields) AS n,
+         list_transform(raw_fields, lambda f: trim(CASE WHEN length(trim(f)) >= 2 AND starts_with(trim(f), '"') AND ends_with(trim(f), '"')
+                                             THEN replace(trim(f)[2:-2], '""', '"') ELSE trim(f) END)) AS f
+  FROM split),
+typed AS (
+  SELECT file_name, line_no, line, n,
+    CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS test_id,
+    CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS vehicle_id,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(try_strptime(f[3], '%Y-%m-%d') AS DATE) END AS test_date,
+    CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS test_class,
+    CASE WHEN f[5] IN ('NT', 'RT') THEN f[5] END AS test_type,
+    CASE WHEN upper(f[6]) IN ('P', 'F', 'PRS', 'ABA') THEN upper(f[6]) END AS test_result,
+    f[7] = '' AS no_mileage,
+    CASE WHEN regexp_full_match(f[7], '[0-9]+|[0-9]{1,3}(,[0-9]{3})+') THEN TRY_CAST(replace(f[7], ',', '') AS INTEGER) END AS test_mileage,
+    CASE WHEN f[8] <> '' THEN f[8] END AS postcode_area
+  FROM clean),
+judged AS (
+  SELECT *, CASE WHEN n <> 8 THEN 'field_count'
+                 WHEN test_id IS NULL OR vehicle_id IS NULL THEN 'bad_id'
+                 WHEN test_date IS NULL THEN 'bad_date'
+                 WHEN test_class IS NULL OR test_type IS NULL OR test_result IS NULL
+                      OR (test_mileage IS NULL AND NOT no_mileage) THEN 'bad_value' END AS reason
+  FROM typed)
+"""

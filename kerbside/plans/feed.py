@@ -19,6 +19,51 @@ from kerbside.warehouse import tables
 
 TEST_COLUMNS = list(rules.FEED_COLUMNS)
 
+_VALID_COLUMNS_SQL = ", ".join(rules.VALID_COLUMNS)
+_TEST_COLUMNS_SQL = ", ".join(rules.FEED_COLUMNS)
+
+INGEST_TEST_FEED_SQL = rules.FEED_RULES_SQL + f"SELECT {_VALID_COLUMNS_SQL} FROM judged WHERE reason IS NULL"
+TEST_FEED_QUARANTINE_SQL = rules.FEED_RULES_SQL + "SELECT file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL"
+FEED_FILE_PROFILE_SQL = rules.FEED_RULES_SQL + """
+SELECT d.file_name, count(*) AS n_lines, count(*) FILTER (WHERE d.skipped) AS n_skipped,
+       count(*) FILTER (WHERE NOT d.skipped AND j.reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE NOT d.skipped AND j.reason IS NOT NULL) AS n_invalid
+FROM data d LEFT JOIN judged j ON d.file_name = j.file_name AND d.line_no = j.line_no
+GROUP BY d.file_name
+"""
+FEED_REPEATED_LINES_SQL = rules.FEED_RULES_SQL + """
+SELECT file_name, line, count(*) AS n_times, list(line_no ORDER BY line_no) AS line_nos
+FROM data WHERE NOT skipped GROUP BY file_name, line HAVING count(*) >= 2
+"""
+FEED_RESENT_CONFLICTS_SQL = rules.FEED_RULES_SQL + """,
+v AS (SELECT * FROM judged WHERE reason IS NULL),
+t AS (SELECT DISTINCT * FROM tests)
+SELECT * FROM (
+  SELECT v.test_id, v.file_name, v.line_no, list_filter([
+      CASE WHEN v.vehicle_id IS DISTINCT FROM t.vehicle_id THEN 'vehicle_id' END,
+      CASE WHEN v.test_date IS DISTINCT FROM t.test_date THEN 'test_date' END,
+      CASE WHEN v.test_class IS DISTINCT FROM t.test_class THEN 'test_class' END,
+      CASE WHEN v.test_type IS DISTINCT FROM t.test_type THEN 'test_type' END,
+      CASE WHEN v.test_result IS DISTINCT FROM t.test_result THEN 'test_result' END,
+      CASE WHEN v.test_mileage IS DISTINCT FROM t.test_mileage THEN 'test_mileage' END,
+      CASE WHEN v.postcode_area IS DISTINCT FROM t.postcode_area THEN 'postcode_area' END],
+      lambda x: x IS NOT NULL) AS differing
+  FROM v JOIN t ON v.test_id = t.test_id)
+WHERE len(differing) > 0
+"""
+UPSERT_TESTS_FROM_FEED_SQL = rules.FEED_RULES_SQL + f""",
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY file_name DESC, line_no DESC) AS rn
+                     FROM judged WHERE reason IS NULL) WHERE rn = 1)
+SELECT {_TEST_COLUMNS_SQL} FROM w
+UNION ALL
+SELECT DISTINCT {_TEST_COLUMNS_SQL} FROM tests WHERE test_id NOT IN (SELECT test_id FROM w)
+"""
+APPEND_FEED_FILES_SQL = rules.FEED_RULES_SQL + f"""
+SELECT {_TEST_COLUMNS_SQL} FROM tests
+UNION ALL
+SELECT {_TEST_COLUMNS_SQL} FROM judged WHERE reason IS NULL
+"""
+
 
 def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, rejected lines with reasons) of a feed frame."""

@@ -7,7 +7,7 @@ from conftest import duck_for
 from helpers import assert_same_rows
 
 from kerbside.config import WAREHOUSE_TABLES
-from kerbside.plans import flagship, histories, register, staff, test_reports, vehicle_tests, warehouse_jobs
+from kerbside.plans import feed, flagship, histories, register, staff, test_reports, vehicle_tests, warehouse_jobs
 
 CASES = {
     "passes_by_colour": (flagship.passes_by_colour, flagship.PASSES_BY_COLOUR_PLAIN_SQL),
@@ -97,6 +97,13 @@ CASES = {
     "saved_query_run": (flagship.saved_query_run, flagship.PASSES_BY_COLOUR_SQL),
     "result_history_measures": (vehicle_tests.result_history_measures, vehicle_tests.RESULT_HISTORY_MEASURES_SQL),
     "area_retest_rate": (histories.area_retest_rate, histories.AREA_RETEST_RATE_SQL),
+    "ingest_test_feed": (feed.ingest_test_feed, feed.INGEST_TEST_FEED_SQL),
+    "test_feed_quarantine": (feed.test_feed_quarantine, feed.TEST_FEED_QUARANTINE_SQL),
+    "feed_file_profile": (feed.feed_file_profile, feed.FEED_FILE_PROFILE_SQL),
+    "feed_repeated_lines": (feed.feed_repeated_lines, feed.FEED_REPEATED_LINES_SQL),
+    "feed_resent_conflicts": (feed.feed_resent_conflicts, feed.FEED_RESENT_CONFLICTS_SQL),
+    "upsert_tests_from_feed": (feed.upsert_tests_from_feed, feed.UPSERT_TESTS_FROM_FEED_SQL),
+    "append_feed_files": (feed.append_feed_files, feed.APPEND_FEED_FILES_SQL),
 }
 
 
