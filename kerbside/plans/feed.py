@@ -8,6 +8,7 @@ the first rule it breaks. Headers and empty lines are neither.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +73,18 @@ def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_test_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the feed; store valid rows and the quarantine as tables; return the valid rows."""
-    valid, rejected = ingest(read_input(spark, data_dir, "test_feed"))
-    db = new_database(spark, "ingest")
-    tables.save_table(valid, f"{db}.feed_tests")
-    tables.save_table(rejected, f"{db}.feed_quarantine")
+    """Parse the feed; store valid rows and the quarantine as tables; return the valid rows.
+
+    The lines are classified once and kept (memory, spilling to disk) for the
+    two writes; the answer is read back from the stored table.
+    """
+    classified = rules.classify(read_input(spark, data_dir, "test_feed")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        db = new_database(spark, "ingest")
+        tables.save_table(rules.valid_rows(classified), f"{db}.feed_tests")
+        tables.save_table(rules.rejected_rows(classified), f"{db}.feed_quarantine")
+    finally:
+        classified.unpersist()
     return spark.table(f"{db}.feed_tests")
 
 
