@@ -76,3 +76,21 @@ def test_create_table_from_schema(spark):
     assert created.count() == 0 and created.schema.simpleString() == schema.simpleString()
     tables.save_table(spark.createDataFrame([(1, "x")], schema), f"{db}.notes", mode="append")
     assert spark.table(f"{db}.notes").count() == 1
+
+
+def test_broadcast_only_within_checked_size(spark):
+    from helpers import plan_text
+
+    from kerbside.operators.joins import checked_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(50).withColumnRenamed("id", "k")
+        assert "BroadcastHashJoin" in plan_text(big.join(checked_broadcast(small, max_rows=100), "k"))
+        assert "BroadcastHashJoin" not in plan_text(big.join(checked_broadcast(small, max_rows=10), "k"))
+        strategy = join(big, small, "k", "inner", "broadcast", max_broadcast_rows=10)
+        assert "SortMergeJoin" in plan_text(strategy)
+        assert strategy.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -65,6 +65,9 @@ def test_daily_counts_keep_late_rows(spark, small_dir):
         got = jobs.stream_daily_area_counts(spark, f"{base}/in", f"{base}/work")
     want = tests.groupBy(F.col("test_date").alias("day"), "postcode_area").agg(F.count(F.lit(1)).alias("n_tests"))
     assert _rows(got) == _rows(want)
+    final = jobs.final_daily_counts(spark, f"{base}/work")
+    newest = tests.agg(F.max("test_date")).collect()[0][0]
+    assert final.count() > 0 and all((newest - r.day).days > jobs.LATENESS_DAYS for r in final.collect())
 
 
 def test_register_stream_equals_batch_apply(spark, small_dir):
