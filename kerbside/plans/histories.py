@@ -171,14 +171,45 @@ def retest_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A retest whose preceding test failed continues that test's chain; any
     other test starts a chain. Chains are numbered by a running count of
-    starts, both steps done as prefix aggregates.
+    starts in one pass over the (vehicle, day) placement: inside a day the
+    predecessor and the running count come from a window over that day's
+    tests; across days, one summary row per day carries the day's last result
+    and its number of starts, and a window over those rows gives each day the
+    previous day's last result and the starts before it.
     """
     t = _distinct_tests(spark, data_dir)
-    p = previous_row(t, "vehicle_id", ORDER, ["test_result"])
-    has_parent = (F.col("test_type") == "RT") & F.coalesce(F.col("prev.test_result") == "F", F.lit(False))
-    roots = p.withColumn("_root", F.when(has_parent, 0).otherwise(1)).drop("prev")
-    numbered = prefix_before(roots, "vehicle_id", ORDER, {"_before": ("sum", F.col("_root"))})
-    chained = numbered.withColumn("_chain", F.col("_before") + F.col("_root"))
+    in_day = Window.partitionBy("vehicle_id", "test_date").orderBy("test_id")
+    rows = t.select(
+        "test_id", "vehicle_id", "test_date", "test_type", "test_result",
+        F.row_number().over(in_day).alias("_pos"),
+        F.lag("test_result").over(in_day).alias("_prev_in_day"),
+    )
+    is_retest = F.col("test_type") == "RT"
+    rows = rows.withColumn(
+        "_root_in", ~(is_retest & F.coalesce(F.col("_prev_in_day") == "F", F.lit(False)))
+    )
+    days = rows.groupBy("vehicle_id", "test_date").agg(
+        F.max_by("test_result", "test_id").alias("_last_result"),
+        F.min_by("test_type", "test_id").alias("_first_type"),
+        F.count_if((F.col("_pos") > 1) & F.col("_root_in")).alias("_inner_roots"),
+    )
+    by_day = Window.partitionBy("vehicle_id").orderBy("test_date")
+    prev_last = F.lag("_last_result").over(by_day)
+    days = days.withColumn(
+        "_root_first", ~((F.col("_first_type") == "RT") & F.coalesce(prev_last == "F", F.lit(False)))
+    ).withColumn("_day_roots", F.col("_inner_roots") + F.col("_root_first").cast("long"))
+    days = days.select(
+        F.col("vehicle_id").alias("_v"), F.col("test_date").alias("_d"), "_root_first",
+        F.coalesce(F.sum("_day_roots").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_roots_before"
+        ),
+    )
+    on = rows["vehicle_id"].eqNullSafe(days["_v"]) & rows["test_date"].eqNullSafe(days["_d"])
+    joined = rows.join(days, on, "left")
+    root = F.when(F.col("_pos") == 1, F.col("_root_first")).otherwise(F.col("_root_in")).cast("long")
+    chained = joined.withColumn("_root", root).withColumn(
+        "_chain", F.col("_roots_before") + F.sum("_root").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    )
     return (
         chained.groupBy("vehicle_id", "_chain")
         .agg(
