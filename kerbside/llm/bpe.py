@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library
 from kerbside.llm.words import TextValues
 
 _NEVER = 1 << 62
@@ -93,7 +93,7 @@ class Vocabulary:
         """Whether b can follow a in an encoding."""
         found = self._adjoin.get((a, b))
         if found is None:
-            found = self._adjoin[a, b] = self.apart(a, b)
+            found = self._adjoin[a, b] = self.whole(b) and self.apart(a, b)
         return found
 
     def whole(self, token: int) -> bool:
@@ -156,9 +156,9 @@ class PrefixTrie:
 
     def _last_token(self, word: bytes, n: int, last: list[int]) -> int:
         v = self.vocabulary
-        for start in range(max(0, n - v.longest), n):
+        for start in range(n - 1, max(0, n - v.longest) - 1, -1):  # only one token fits, and most are short
             token = v.token.get(word[start:n])
-            if token is not None and v.whole(token) and (not start or v.adjoins(last[start], token)):
+            if token is not None and (v.adjoins(last[start], token) if start else v.whole(token)):
                 return token
         raise ValueError(f"the vocabulary has no token for the byte {word[n - 1]}")
 
@@ -173,7 +173,10 @@ class Encoder:
         added = added_tokens(text)
         self.added = {t: self.library.token_to_id(t) for t in added}
         self.split = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
-        self.encode = TextValues(self._chunk, lambda found: list(chain.from_iterable(found)), added)
+        self.encode = TextValues(
+            self._chunk, lambda found: list(chain.from_iterable(found)), added,
+            word=lambda word: self.trie.encode(word.encode()),
+        )
 
     def _chunk(self, chunk: str) -> list[int]:
         ids: list[int] = []
@@ -201,7 +204,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = kept_by_worker(shared, Encoder)
         for batch in batches:
             yield pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.list_(pa.int32()))
 
@@ -214,7 +217,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_c
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = kept_by_worker(shared, Encoder)
         for batch in batches:
             yield pa.array([None if not x.is_valid else encoder.decode(x.as_py()) for x in batch], pa.string())
 
@@ -234,7 +237,7 @@ def round_trip(
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = kept_by_worker(shared, Encoder)
         for batch in batches:
             rows = []
             for item in batch:

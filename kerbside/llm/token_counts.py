@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import new_run_dir
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library
 from kerbside.llm.words import TextValues
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -27,17 +27,21 @@ def content(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _lengths(tokenizer_text: str) -> TextValues:
+    library = load_library(tokenizer_text)
+    return TextValues(
+        lambda text: len(library.encode_batch_fast([text], add_special_tokens=False)[0]),
+        sum,
+        added_tokens(tokenizer_text),
+    )
+
+
 def _counter(tokenizer: TokenizerFile):
     shared = tokenizer.shared
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = load_library(shared.value)
-        tokens = TextValues(
-            lambda text: len(library.encode_batch_fast([text], add_special_tokens=False)[0]),
-            sum,
-            added_tokens(shared.value),
-        )
+        tokens = kept_by_worker(shared, _lengths)
         for batch in batches:
             yield pa.array([tokens(t.as_py()) for t in batch], pa.int64())
 

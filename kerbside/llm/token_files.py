@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library
 from kerbside.llm.words import TextValues
 
 _MARK = 0x31534449_4E454B54  # "TKENIDS1"
@@ -189,6 +189,16 @@ class _ShardWriter:
         self._clear()
 
 
+def _id_bytes(tokenizer_text: str) -> TextValues:
+    library = load_library(tokenizer_text)
+    return TextValues(
+        lambda text: array("I", library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes(),
+        b"".join,
+        added_tokens(tokenizer_text),
+        drops_spaces=not library.encode(" ", add_special_tokens=False).ids,
+    )
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer_path: str,
@@ -211,13 +221,7 @@ def write_token_files(
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = load_library(shared.value)
-        encode = TextValues(
-            lambda text: array("I", library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes(),
-            b"".join,
-            added_tokens(shared.value),
-            drops_spaces=not library.encode(" ", add_special_tokens=False).ids,
-        )
+        encode = kept_by_worker(shared, _id_bytes)
         out = _ShardWriter(address, TaskContext.get().partitionId(), shard_bytes, shard_docs)
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1), strict=True):

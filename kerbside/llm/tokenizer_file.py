@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
+from typing import Any
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -20,7 +22,18 @@ class TokenizerFile:
         with open(path, encoding="utf-8") as f:
             self.text = f.read()
         self.version = hashlib.sha256(self.text.encode()).hexdigest()
-        self.shared: Broadcast[str] = spark.sparkContext.broadcast(self.text)
+        self.shared: Broadcast[dict] = spark.sparkContext.broadcast({"text": self.text})
+
+
+def kept_by_worker(shared: Broadcast[dict], make: Callable[[str], Any]) -> Any:
+    """What ``make`` builds from the tokenizer's text, made once in each Python worker.
+
+    A worker keeps a broadcast value from one task to the next, and what earlier
+    tasks have learned about words with it.
+    """
+    if "made" not in shared.value:
+        shared.value["made"] = make(shared.value["text"])
+    return shared.value["made"]
 
 
 def default_folder() -> str:

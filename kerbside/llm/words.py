@@ -23,9 +23,11 @@ _SPACE_RUN = re.compile(r" (?<=\s )")
 class WordMemory(dict):
     """Chunk to value; a missing chunk is valued on its first look-up."""
 
-    def __init__(self, value: Callable[[str], Any], join: Callable[[Iterable], Any], lead: str):
+    def __init__(
+        self, value: Callable[[str], Any], join: Callable[[Iterable], Any], lead: str, word: Callable[[str], Any]
+    ):
         super().__init__()
-        self.value, self.join, self.lead = value, join, lead
+        self.value, self.join, self.lead, self.word = value, join, lead, word
         self.parts: dict[str, Any] = {}
 
     def __missing__(self, chunk: str) -> Any:
@@ -39,7 +41,7 @@ class WordMemory(dict):
 
     def _part(self, part: str) -> Any:
         if part not in self.parts:
-            self.parts[part] = self.value(part)
+            self.parts[part] = self.word(part)
         return self.parts[part]
 
 
@@ -48,7 +50,8 @@ class TextValues:
 
     ``drops_spaces`` says that the tokenizer ignores white space; else a space
     belongs to the word after it. ``added`` are strings taken as one token. The
-    memory is emptied beyond ``limit`` words, which changes no result.
+    memory is emptied beyond ``limit`` words, which changes no result. ``word`` may
+    be a quicker ``value`` for single words and marks, which are never split further.
     """
 
     def __init__(
@@ -58,10 +61,11 @@ class TextValues:
         added: list[str],
         drops_spaces: bool = False,
         limit: int = 600_000,
+        word: Callable[[str], Any] | None = None,
     ):
         self.value, self.join, self.drops_spaces, self.limit = value, join, drops_spaces, limit
         self.unsplit = any(c.isspace() for t in added for c in t)
-        self.memory = WordMemory(value, join, "" if drops_spaces else " ")
+        self.memory = WordMemory(value, join, "" if drops_spaces else " ", word or value)
 
     def __call__(self, text: str) -> Any:
         if self.unsplit or (not self.drops_spaces and _SPACE_RUN.search(text)):
