@@ -23,23 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, byte_letters, kept_by_worker, load_library
 from kerbside.llm.words import TextValues
 
 _NEVER = 1 << 62
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary, to that byte.
-
-    Visible Latin-1 characters stand for their own byte; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
 class Vocabulary:
     """Tokens as bytes, and which of them can stand side by side in an encoding."""
 

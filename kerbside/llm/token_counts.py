@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import new_run_dir
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library, word_encoder
 from kerbside.llm.words import TextValues
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -29,10 +29,12 @@ def content(text: Column) -> Column:
 
 def _lengths(tokenizer_text: str) -> TextValues:
     library = load_library(tokenizer_text)
+    word_ids = word_encoder(library)
     return TextValues(
         lambda text: len(library.encode_batch_fast([text], add_special_tokens=False)[0]),
         sum,
         added_tokens(tokenizer_text),
+        word=lambda word: len(word_ids(word)),
     )
 
 

@@ -3,13 +3,13 @@
 A folder holds shard files and, in ``shards/``, a Parquet table that lists the
 valid ones in order. Documents lie in ascending id order. A shard file is
 
-    ids of all its documents, little-endian unsigned 32-bit
+    ids of all its documents, little-endian unsigned, of 2 or 4 bytes each
     uint64 end of each document, in ids from the file's start
     int64  key of each document (0 where it is null; null keys come first)
     int32  displacement of each hash bucket    } minimal perfect hash of the
     uint32 fingerprint of each slot            } file's distinct keys to the
     uint32 document number of each slot        } first document of each key
-    uint64 documents, null keys, buckets, slots, and the format's mark
+    uint64 documents, null keys, buckets, slots, bytes of an id, and the format's mark
 
 A task that runs again writes new files under new names; only files named by the
 listing are ever read.
@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, kept_by_worker, load_library, word_encoder
 from kerbside.llm.words import TextValues
 
 _MARK = 0x31534449_4E454B54  # "TKENIDS1"
@@ -118,11 +118,11 @@ class Shard:
     def __init__(self, file: pa.NativeFile):
         self.file = file
         size = file.size()
-        file.seek(size - 40)
-        self.n_docs, self.n_null, buckets, slots, mark = map(int, np.frombuffer(file.read(40), "<u8"))
+        file.seek(size - 48)
+        self.n_docs, self.n_null, buckets, slots, self.width, mark = map(int, np.frombuffer(file.read(48), "<u8"))
         if mark != _MARK:
             raise ValueError("not a token file")
-        file.seek(size - 40 - 16 * self.n_docs - 4 * buckets - 8 * slots)
+        file.seek(size - 48 - 16 * self.n_docs - 4 * buckets - 8 * slots)
         self.ends = np.frombuffer(file.read(8 * self.n_docs), "<u8").astype(np.int64)
         self.keys = np.frombuffer(file.read(8 * self.n_docs), "<i8")
         displacement = np.frombuffer(file.read(4 * buckets), "<i4")
@@ -139,16 +139,16 @@ class Shard:
 
     def ids(self, doc: int) -> np.ndarray:
         start = int(self.ends[doc - 1]) if doc else 0
-        self.file.seek(4 * start)
-        return np.frombuffer(self.file.read(4 * (int(self.ends[doc]) - start)), "<u4")
+        self.file.seek(self.width * start)
+        return np.frombuffer(self.file.read(self.width * (int(self.ends[doc]) - start)), f"<u{self.width}")
 
 
 class _ShardWriter:
     """Collects documents in order and writes a file whenever one is full."""
 
-    def __init__(self, folder: str, part: int, max_bytes: int, max_docs: int):
+    def __init__(self, folder: str, width: int, part: int, max_bytes: int, max_docs: int):
         self.fs, self.folder = pyarrow.fs.FileSystem.from_uri(folder)
-        self.part, self.max_bytes, self.max_docs = part, max_bytes, max_docs
+        self.width, self.part, self.max_bytes, self.max_docs = width, part, max_bytes, max_docs
         self.listing: list[dict] = []
         self._clear()
 
@@ -173,14 +173,14 @@ class _ShardWriter:
         index = PerfectHash.build(distinct)
         doc_of_slot = np.zeros(len(distinct), "<u4")
         doc_of_slot[index.find(distinct)] = first + n_null
-        ends = np.cumsum([len(x) // 4 for x in self.ids], dtype="<u8")
+        ends = np.cumsum([len(x) // self.width for x in self.ids], dtype="<u8")
         name = f"{self.part:06d}-{len(self.listing):04d}-{uuid.uuid4().hex[:12]}.ids"
         with self.fs.open_output_stream(f"{self.folder}/{name}") as out:
             for block in self.ids:
                 out.write(block)
             for table in (ends, keys, index.displacement, index.fingerprint, doc_of_slot):
                 out.write(table.tobytes())
-            last = [len(keys), n_null, len(index.displacement), len(distinct), _MARK]
+            last = [len(keys), n_null, len(index.displacement), len(distinct), self.width, _MARK]
             out.write(np.array(last, "<u8").tobytes())
         self.listing.append({
             "part": self.part, "number": len(self.listing), "file": name, "first_key": self.keys[0],
@@ -189,14 +189,19 @@ class _ShardWriter:
         self._clear()
 
 
-def _id_bytes(tokenizer_text: str) -> TextValues:
+def _id_bytes(tokenizer_text: str) -> tuple[TextValues, str]:
+    """Text to its ids' bytes, and the type of an id: two bytes where the vocabulary allows."""
     library = load_library(tokenizer_text)
-    return TextValues(
-        lambda text: array("I", library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes(),
+    word_ids = word_encoder(library)
+    kind = "H" if library.get_vocab_size() <= 1 << 16 else "I"
+    encode = TextValues(
+        lambda text: array(kind, library.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes(),
         b"".join,
         added_tokens(tokenizer_text),
         drops_spaces=not library.encode(" ", add_special_tokens=False).ids,
+        word=lambda word: array(kind, word_ids(word)).tobytes(),
     )
+    return encode, kind
 
 
 def write_token_files(
@@ -218,11 +223,11 @@ def write_token_files(
     spark = docs.sparkSession
     shared = TokenizerFile(spark, tokenizer_path).shared
     address = full_address(spark, folder)
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = kept_by_worker(shared, _id_bytes)
-        out = _ShardWriter(address, TaskContext.get().partitionId(), shard_bytes, shard_docs)
+        encode, kind = kept_by_worker(shared, _id_bytes)
+        end = array(kind, [end_id]).tobytes()
+        out = _ShardWriter(address, len(end), TaskContext.get().partitionId(), shard_bytes, shard_docs)
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1), strict=True):
                 out.add(key.as_py(), encode(text.as_py() or "") + end)
@@ -244,8 +249,8 @@ def write_token_files(
 def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document, read from the files through their index.
 
-    key, start (ids before it in the whole folder), n_tokens and ids_crc32 (of
-    its ids' bytes). Each task reads whole shard files, one after another.
+    key, start (ids before it in the whole folder), n_tokens and ids_crc32 (of its
+    ids as little-endian unsigned 32-bit integers). Each task reads whole shard files, one after another.
     """
     address = full_address(spark, folder)
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -273,7 +278,7 @@ def _contents(shard: Shard, before: int) -> pa.RecordBatch:
     # A repeated key's further documents follow its first.
     run = np.searchsorted(keyed, keyed) + shard.n_null
     docs[shard.n_null :] = first + docs[shard.n_null :] - run
-    sums = [zlib.crc32(shard.ids(int(d)).tobytes()) for d in docs]
+    sums = [zlib.crc32(shard.ids(int(d)).astype("<u4").tobytes()) for d in docs]
     starts = np.concatenate([[0], shard.ends[:-1]])[docs]
     return pa.RecordBatch.from_arrays(
         [

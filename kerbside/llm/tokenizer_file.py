@@ -52,6 +52,35 @@ def load_library(text: str):
     return found
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary, to that byte.
+
+    Visible Latin-1 characters stand for their own byte; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in set(visible)]
+    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
+def word_encoder(library) -> Callable[[str], list[int]]:
+    """Ids of a single word or mark of a byte-level tokenizer, without the cost of encoding a text.
+
+    A space before the word counts unless the tokenizer ignores white space.
+    """
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    drops_spaces = not library.encode(" ", add_special_tokens=False).ids
+
+    def ids(word: str) -> list[int]:
+        if library.normalizer:
+            word = library.normalizer.normalize_str(word)
+        if drops_spaces:
+            word = word.strip()
+        return [t.id for t in library.model.tokenize(word.encode().decode("latin-1").translate(letters))] if word else []
+
+    return ids
+
+
 def added_tokens(text: str) -> list[str]:
     """Strings that the tokenizer takes as one token wherever they occur."""
     return [t["content"] for t in json.loads(text)["added_tokens"]]
