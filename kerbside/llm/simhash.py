@@ -78,7 +78,8 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3, segments: int = 2) ->
         "e.segment", own.alias("value"), F.col("fingerprint").alias("b")
     )
     return (
-        probes.join(table, ["segment", "value"])
+        # Spark expects no more rows than fingerprints here, and would broadcast far too many.
+        probes.hint("merge").join(table, ["segment", "value"])
         .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
         .filter("not same or a < b")
         .select("a", "b")
