@@ -70,9 +70,11 @@ def word_encoder(library) -> Callable[[str], list[int]]:
     """
     letters = {byte: letter for letter, byte in byte_letters().items()}
     drops_spaces = not library.encode(" ", add_special_tokens=False).ids
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    keeps_lower = not library.normalizer or library.normalizer.normalize_str(lower) == lower
 
     def ids(word: str) -> list[int]:
-        if library.normalizer:
+        if library.normalizer and not (keeps_lower and word.isascii() and word.isalpha() and word.islower()):
             word = library.normalizer.normalize_str(word)
         if drops_spaces:
             word = word.strip()

@@ -13,9 +13,11 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-# Words of common letters with sentence marks: every subword tokenizer splits these alike.
-_PLAIN = re.compile(f" ?+(?:[{_LETTERS}]++[.,;:!?]*+\n?+)++")
-_PARTS = re.compile(f" ?[{_LETTERS}]+|[.,;:!?]+|\n")
+# ASCII marks but for the apostrophe, which starts contractions, and "<", which starts added tokens.
+_MARKS = r"!\"#$%&()*+,\-./:;=>?@\[\\\]^_`{|}~"
+# Common letters, marks and single line ends: every subword tokenizer splits these alike.
+_PLAIN = re.compile(f" ?+(?:(?:[{_LETTERS}]++|[{_MARKS}]++)++\n?+)++")
+_PARTS = re.compile(f" ?[{_LETTERS}]+| ?[{_MARKS}]+|\n")
 # A space after other white space: such a run may form one token.
 _SPACE_RUN = re.compile(r" (?<=\s )")
 
@@ -65,6 +67,8 @@ class TextValues:
     ):
         self.value, self.join, self.drops_spaces, self.limit = value, join, drops_spaces, limit
         self.unsplit = any(c.isspace() for t in added for c in t)
+        if not all(t.startswith("<") for t in added):
+            self.unsplit = True
         self.memory = WordMemory(value, join, "" if drops_spaces else " ", word or value)
 
     def __call__(self, text: str) -> Any:
