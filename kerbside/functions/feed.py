@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.distribute import spread
-from kerbside.operators.joins import checked_broadcast
 
 # Column names of a delivered test file, as its header line lists them.
 FEED_COLUMNS = (
@@ -20,7 +19,8 @@ FEED_COLUMNS = (
 )
 
 # Split on commas that are followed by an even number of quotes, i.e. outside quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The possessive group keeps the matcher from recursing once per quote.
+SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*+[^"]*$)'
 
 TEST_TYPES = ("NT", "RT")
 TEST_RESULTS = ("P", "F", "PRS", "ABA")
@@ -94,21 +94,14 @@ def parse(lines: DataFrame, text: str = "text") -> DataFrame:
 def classify(feed: DataFrame) -> DataFrame:
     """Sort every delivered line into 'skip', 'valid' or 'invalid'.
 
-    Skipped: line 1 of its file, a line equal to that file's header, an empty
-    line (all after removing one trailing carriage return). The header table
-    has one row per file; it is broadcast only when its size is checked small.
+    Skipped: line 1 of its file, a repeated header, an empty line (all after
+    removing one trailing carriage return).
     """
     with_text = spread(feed).withColumn("text", strip_carriage_return(F.col("line")))
-    headers = with_text.filter(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_hdr_file"), F.col("text").alias("_header")
-    )
-    joined = with_text.join(
-        checked_broadcast(headers), with_text["file_name"] == F.col("_hdr_file"), "left"
-    ).drop("_hdr_file")
-    skip = (F.col("line_no") == 1) | (F.col("text") == "") | F.coalesce(F.col("text") == F.col("_header"), F.lit(False))
-    parsed = parse(joined.withColumn("_skip", skip))
+    skip = (F.col("line_no") == 1) | (F.col("text") == "") | (F.col("text") == ",".join(FEED_COLUMNS))
+    parsed = parse(with_text.withColumn("_skip", skip))
     kind = F.when(F.col("_skip"), F.lit("skip")).when(F.col("valid"), F.lit("valid")).otherwise(F.lit("invalid"))
-    return parsed.withColumn("kind", kind).drop("_skip", "_header")
+    return parsed.withColumn("kind", kind).drop("_skip")
 
 
 VALID_COLUMNS = list(FEED_COLUMNS) + ["file_name", "line_no"]

@@ -10,6 +10,7 @@ so one hot key cannot pin a large share of the input on a single task.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,18 +52,21 @@ def join(
     """Join ``left`` to ``right`` with an optional strategy for the right side.
 
     ``strategy`` is None (Spark chooses), 'broadcast', 'shuffle_hash' or
-    'sort_merge'. A broadcast request is honoured only when the right side
-    holds at most ``max_broadcast_rows`` rows; otherwise a sort-merge join runs.
+    'sort_merge'. To broadcast a right side of over ``max_broadcast_rows`` rows, both
+    sides are cut into slices by a hash of the key columns ``on``, and each slice is
+    joined by broadcast; the right side must hold few rows per key.
     """
     if strategy is None:
         return left.join(right, on, how)
     if strategy not in STRATEGY_HINTS:
         raise ValueError(f"unknown join strategy {strategy!r}; use one of {sorted(STRATEGY_HINTS)}")
-    hint = STRATEGY_HINTS[strategy]
     if strategy == "broadcast" and not fits_broadcast(right, max_broadcast_rows):
-        log.warning("broadcast side is over %d rows; using sort_merge", max_broadcast_rows)
-        hint = STRATEGY_HINTS["sort_merge"]
-    return left.join(right.hint(hint), on, how)
+        keys = [on] if isinstance(on, str) else list(on)
+        slices = -(-2 * right.count() // max_broadcast_rows)  # half full on average, as hashes are uneven
+        place = F.pmod(F.xxhash64(*keys), F.lit(slices))
+        parts = [left.filter(place == i).join(F.broadcast(right.filter(place == i)), on, how) for i in range(slices)]
+        return reduce(DataFrame.union, parts)
+    return left.join(right.hint(STRATEGY_HINTS[strategy]), on, how)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:

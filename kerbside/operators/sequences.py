@@ -93,7 +93,13 @@ def next_by_time(df: DataFrame, key: str, ts: str, carry: list[str], name: str =
     """
     first = F.lit(2**62)
     rev_day = F.coalesce(-F.unix_date(F.to_date(F.col(ts))), first)
-    rev_time = F.coalesce(-F.unix_micros(F.col(ts).cast("timestamp")), first)
+    # From the clock fields, so that the session's time zone cannot reorder a zone-free time.
+    micros = (
+        (F.hour(ts) * 60 + F.minute(ts)).cast("bigint") * 60_000_000
+        + (F.extract(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("bigint")
+        + F.unix_date(F.to_date(F.col(ts))).cast("bigint") * 86_400_000_000
+    )
+    rev_time = F.coalesce(-micros, first)
     staged = df.withColumn("_rev_day", rev_day).withColumn("_rev_time", rev_time)
     payload = F.struct(F.col("_rev_day"), F.col("_rev_time"), *[F.col(c) for c in [ts] + carry])
     out = prefix_before(staged, key, ["_rev_day", "_rev_time"], {name: ("max", payload)})

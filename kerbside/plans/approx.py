@@ -1,28 +1,24 @@
 """Approximate answers in one bounded-memory pass.
 
 Distinct counts use Spark's HyperLogLog++ sketch, quantiles its Greenwald-Khanna
-summary; both merge partial sketches across tasks. Heavy vehicles are found
-with Misra-Gries summaries: each task keeps at most k counters, and summing
-the task summaries undercounts any vehicle by at most N / (k + 1).
+summary, heavy vehicles its frequent-items sketch; all merge partial sketches
+across tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.config import read_input
 from kerbside.functions.text import with_make_key
 from kerbside.operators.aggregates import distinct_rows
-from kerbside.operators.custom import map_table
 from kerbside.operators.joins import salted_join
 from kerbside.plans.vehicle_tests import register
 
 # Relative standard deviation asked of the distinct-count sketch. Errors beyond
-# about 2.5 standard deviations are rare, so 2% keeps estimates within 5%.
-DISTINCT_RSD = 0.02
+# five standard deviations do not occur in practice, so 1% keeps estimates within 5%.
+DISTINCT_RSD = 0.01
 
 
 def approx_distinct_vehicles_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,54 +47,17 @@ def approx_mileage_quantiles_by_make(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def misra_gries(values: np.ndarray, counts: np.ndarray, summary: dict, k: int) -> dict:
-    """Merge weighted values into a Misra-Gries summary of at most ``k`` counters."""
-    for v, c in zip(values.tolist(), counts.tolist()):
-        summary[v] = summary.get(v, 0) + c
-    if len(summary) > k:
-        cut = sorted(summary.values(), reverse=True)[k]
-        summary = {v: c - cut for v, c in summary.items() if c > cut}
-    return summary
-
-
-def heavy_hitter_summaries(k: int):
-    """An Arrow operator that emits one Misra-Gries summary per task, plus the task's row count."""
-
-    def run(batches):
-        summary: dict = {}
-        seen = 0
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            seen += len(ids)
-            values, counts = np.unique(ids, return_counts=True)
-            summary = misra_gries(values, counts, summary, k)
-        keys = list(summary.keys())
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(keys + [None], pa.int64()),
-                pa.array([summary[x] for x in keys] + [seen], pa.int64()),
-            ],
-            names=["vehicle_id", "count"],
-        )
-
-    return run
-
-
-def heavy_vehicles(tests: DataFrame, min_share: float = 0.002, error_share: float = 0.0005) -> DataFrame:
-    """Vehicles holding at least ``min_share`` of rows, counts within ``error_share`` of N.
-
-    With k = 2 / error_share counters per task, the summed summaries undercount
-    by at most N * error_share / 2; adding half of that bound centres the error.
-    Reported: every vehicle whose estimate reaches min_share minus the bound.
+def heavy_vehicles(tests: DataFrame, min_share: float = 0.002, tracked: int = 10_000) -> DataFrame:
+    """Vehicles holding at least ``min_share`` of the rows, with their approximate counts.
+
+    One aggregation tracks up to ``tracked`` vehicles per task and counts all rows;
+    at most 1 / ``min_share`` vehicles can qualify.
     """
-    k = int(2 / error_share)
-    parts = map_table(tests.select("vehicle_id"), heavy_hitter_summaries(k), "vehicle_id bigint, count bigint")
-    merged = parts.groupBy("vehicle_id").agg(F.sum("count").alias("est"))
-    n_rows = merged.filter(F.col("vehicle_id").isNull()).agg(F.sum("est")).scalar()
-    bound = n_rows / F.lit(k + 1)
-    return merged.filter(
-        F.col("vehicle_id").isNotNull() & (F.col("est") >= n_rows * F.lit(min_share) - bound)
-    ).select("vehicle_id", F.round(F.col("est") + bound / 2).cast("bigint").alias("approx_count"))
+    top = F.expr(f"approx_top_k(vehicle_id, {round(1 / min_share)}, {tracked})")
+    found = tests.agg(top.alias("top"), F.count("*").alias("n_rows"))
+    return found.select("n_rows", F.inline("top")).filter(F.col("count") >= F.col("n_rows") * min_share).select(
+        F.col("item").alias("vehicle_id"), F.col("count").alias("approx_count")
+    )
 
 
 def approx_heavy_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ the catalog and run later, and with table names bound at run time.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,13 +113,11 @@ def bind_tables(spark: SparkSession, sql_text: str, tables_by_alias: dict[str, s
         f"`{alias}` AS (SELECT * FROM {tables.quote_name(physical)})"
         for alias, physical in tables_by_alias.items()
     )
-    text = sql_text.strip()
-    if text.upper().startswith("WITH "):
-        bound = f"WITH {ctes}, {text[5:]}"
-    else:
-        bound = f"WITH {ctes} {text}"
-    with tables.empty_current_database(spark):
-        return spark.sql(bound)
+    own = re.match(r"(?i)\s*WITH\s+", sql_text)
+    bound = f"WITH {ctes}, {sql_text[own.end():]}" if own else f"WITH {ctes} {sql_text}"
+    apart = spark.newSession()  # it has none of the caller's temporary views
+    with tables.empty_current_database(apart):
+        return apart.sql(bound)
 
 
 def query_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,10 +213,12 @@ WHERE vehicle_id IN (SELECT vehicle_id FROM vehicle_updates WHERE change_type =
 
 
 def tests_of_deleted_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tests whose vehicle was deleted at some point: an IN subquery (a semi join)."""
-    deleted = (
-        read_input(spark, data_dir, "vehicle_updates").filter(F.col("change_type") == "D").select("vehicle_id").distinct()
-    )
+    """Tests whose vehicle was deleted at some point: an IN subquery (a semi join).
+
+    Repeated deletions do not matter to it, and left as they are they let adaptive
+    execution split a hot vehicle's tests.
+    """
+    deleted = read_input(spark, data_dir, "vehicle_updates").filter(F.col("change_type") == "D").select("vehicle_id")
     tests = read_input(spark, data_dir, "tests")
     return tests.filter(F.col("vehicle_id").isin(deleted)).select("test_id", "vehicle_id", "test_date", "test_result")
 

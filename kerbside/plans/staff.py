@@ -90,7 +90,7 @@ FROM ok
 """
 
 
-def reporting_depth(spark: SparkSession, staff: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reporting_depth(spark: SparkSession, staff: DataFrame) -> DataFrame:
     """employee_id, manager_id, depth, top_id, status for every employee."""
     people = staff.select("employee_id", "manager_id")
     n = people.count()
@@ -107,9 +107,8 @@ def reporting_depth(spark: SparkSession, staff: DataFrame, max_rounds: int = 64)
         F.when(status == "ok", F.lit(0)).alias("depth"),
     )
     state = cut_lineage(spark, state)
-    for _ in range(max_rounds):
-        if state.filter(F.col("status") == "active").limit(1).count() == 0:
-            break
+    # Distances double each round and a walk longer than the file is a cycle, so this ends.
+    while state.filter(F.col("status") == "active").limit(1).count():
         look = state.select(
             F.col("employee_id").alias("_p"), F.col("status").alias("_ps"), F.col("ptr").alias("_pp"),
             F.col("dist").alias("_pd"), F.col("top_id").alias("_pt"), F.col("depth").alias("_pdep"),

@@ -378,10 +378,10 @@ def top_mileage_per_area(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     t = distinct_rows(_tests(spark, data_dir).filter(F.col("test_mileage").isNotNull()), "test_id")
     per_value = t.groupBy("postcode_area", "test_mileage").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("postcode_area").orderBy(F.col("test_mileage").desc())
-    ranked = per_value.withColumn("rank", (F.sum("n").over(w) - F.col("n") + 1).cast("int")).filter(
-        F.col("rank") <= top
+    ranked = per_value.withColumn("rank", F.sum("n").over(w) - F.col("n") + 1).filter(F.col("rank") <= top)
+    keep = ranked.select(
+        F.col("postcode_area").alias("_a"), F.col("test_mileage").alias("_m"), F.col("rank").cast("int").alias("rank")
     )
-    keep = ranked.select(F.col("postcode_area").alias("_a"), F.col("test_mileage").alias("_m"), "rank")
     joined = t.join(keep, t["postcode_area"].eqNullSafe(keep["_a"]) & (t["test_mileage"] == keep["_m"]), "inner")
     return joined.select("postcode_area", "test_id", "test_mileage", "rank")
 

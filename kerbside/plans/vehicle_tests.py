@@ -127,10 +127,13 @@ ORPHAN_TESTS_SQL = "SELECT * FROM tests WHERE vehicle_id NOT IN (SELECT vehicle_
 
 
 def orphan_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tests of unregistered vehicles. Keys of the register are deduplicated first;
-    adaptive execution splits the hot vehicle's share of tests over several tasks."""
+    """Tests of unregistered vehicles.
+
+    The register's keys are not deduplicated: repeats do not matter to an anti join,
+    and only in a plain join can adaptive execution split a hot vehicle's tests.
+    """
     vehicles, tests = _inputs(spark, data_dir)
-    return tests.join(vehicles.select("vehicle_id").distinct(), "vehicle_id", "left_anti").select(*tests.columns)
+    return tests.join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti").select(*tests.columns)
 
 
 VEHICLE_TEST_COVERAGE_SQL = """
@@ -242,7 +245,7 @@ def vehicles_failed_and_passed(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_input(spark, data_dir, "tests")
     failed = t.filter(F.col("test_result") == "F").select("vehicle_id")
     passed = t.filter(F.col("test_result") == "P").select("vehicle_id")
-    return failed.intersect(passed)
+    return failed.distinct().intersect(passed.distinct())  # one row per vehicle before the shuffle
 
 
 VEHICLES_FAILED_NEVER_PASSED_SQL = """
@@ -256,7 +259,7 @@ def vehicles_failed_never_passed(spark: SparkSession, data_dir: str) -> DataFram
     t = read_input(spark, data_dir, "tests")
     failed = t.filter(F.col("test_result") == "F").select("vehicle_id")
     passed = t.filter(F.col("test_result").isin("P", "PRS")).select("vehicle_id")
-    return failed.subtract(passed)
+    return failed.distinct().subtract(passed.distinct())  # one row per vehicle before the shuffle
 
 
 UNMATCHED_FAILURES_SQL = """
@@ -584,6 +587,67 @@ def first_time_pass_rate_by_make_age(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+_TESTS_BY_AGE_SQL = f"""
+WITH v AS (SELECT DISTINCT vehicle_id, {FIRST_USE_SQL} AS first_use FROM vehicles),
+t AS (SELECT DISTINCT * FROM tests WHERE test_type = 'NT' AND test_result IN ('P', 'F', 'PRS')),
+j AS (SELECT coalesce(nullif(upper(trim(postcode_area)), ''), 'UNKNOWN') AS area, t.test_result = 'F' AS failed,
+             (t.test_date - v.first_use) / 365.25 AS age FROM t JOIN v ON t.vehicle_id = v.vehicle_id),
+b AS (SELECT *, CASE WHEN age IS NULL THEN 'unknown' WHEN age < 3 THEN '0-3' WHEN age < 5 THEN '3-5'
+                     WHEN age < 10 THEN '5-10' WHEN age < 15 THEN '10-15' ELSE '15+' END AS age_band FROM j),
+r AS (SELECT age_band, count(*) AS n_tests, count(*) FILTER (WHERE failed) AS n_fail,
+             (count(*) FILTER (WHERE failed))::DOUBLE / count(*) AS fail_rate FROM b GROUP BY 1)
+"""
+TESTS_PER_VEHICLE_AGE_BAND_SQL = _TESTS_BY_AGE_SQL + "SELECT * FROM r"
+AREA_FAILURES_VS_EXPECTED_SQL = _TESTS_BY_AGE_SQL + """
+SELECT area, count(*) AS n_tests, count(*) FILTER (WHERE failed) AS n_fail, sum(fail_rate) AS expected_fail,
+       (count(*) FILTER (WHERE failed)) / nullif(sum(fail_rate), 0) AS fail_ratio
+FROM b JOIN r ON b.age_band = r.age_band GROUP BY area
+"""
+
+
+def _judged_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal tests with a verdict, counted by (area, age band), from counts per vehicle and day."""
+    vehicles, tests = _inputs(spark, data_dir)
+    area = F.coalesce(F.nullif(F.upper(F.trim("postcode_area")), F.lit("")), F.lit("UNKNOWN"))
+    per_day = (
+        tests.filter("test_type = 'NT' AND test_result IN ('P', 'F', 'PRS')")
+        .select("test_id", "vehicle_id", "test_date", "test_result", area.alias("area"))
+        .distinct()
+        .groupBy("vehicle_id", "test_date", "area")
+        .agg(F.count("*").alias("n_tests"), F.count_if(F.col("test_result") == "F").alias("n_fail"))
+    )
+    first_use = with_first_use(register(vehicles)).select("vehicle_id", "first_use")
+    band = age_band(dates.age_years(F.col("test_date"), F.col("first_use")))
+    return (
+        per_day.join(first_use, "vehicle_id")
+        .groupBy("area", band.alias("age_band"))
+        .agg(F.sum("n_tests").alias("n_tests"), F.sum("n_fail").alias("n_fail"))
+    )
+
+
+def _fail_rates(by_age: DataFrame) -> DataFrame:
+    found = by_age.groupBy("age_band").agg(F.sum("n_tests").alias("n_tests"), F.sum("n_fail").alias("n_fail"))
+    return found.withColumn("fail_rate", F.col("n_fail") / F.col("n_tests"))
+
+
+def tests_per_vehicle_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests, failures and failure rate by the vehicle's age, over all makes."""
+    return _fail_rates(_judged_by_age(spark, data_dir))
+
+
+def area_failures_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's failures beside those expected from the ages of the vehicles tested there."""
+    by_age = _judged_by_age(spark, data_dir)
+    rates = _fail_rates(by_age).select("age_band", "fail_rate")
+    expected = F.sum(F.col("n_tests") * F.col("fail_rate"))
+    return (
+        by_age.join(rates, "age_band")
+        .groupBy("area")
+        .agg(F.sum("n_tests").alias("n_tests"), F.sum("n_fail").alias("n_fail"), expected.alias("expected_fail"))
+        .withColumn("fail_ratio", F.try_divide("n_fail", "expected_fail"))
+    )
+
+
 NEXT_TEST_DUE_SQL = """
 WITH v AS (SELECT DISTINCT vehicle_id, trim(first_use_date) AS s FROM vehicles),
 p AS (SELECT vehicle_id,

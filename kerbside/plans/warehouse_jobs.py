@@ -6,6 +6,7 @@ disturb each other or tables they did not create.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from kerbside.operators.distribute import distribute, route
 from kerbside.sources.declared import VEHICLES_DECLARED, conform
 from kerbside.sources.catalog import read_table
 from kerbside.sources.feed_source import read_feed_files
-from kerbside.sources.files import read_parquet
 from kerbside.warehouse import custom_sink, reports, tables
 
 TESTS_SCHEMA = (
@@ -248,7 +248,9 @@ def tests_routed_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared_schema_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = conform(read_input(spark, data_dir, "vehicles"), VEHICLES_DECLARED)
+    """The register under its declared schema; rows that break it are stored as a quarantine table."""
+    good, rejected = conform(read_input(spark, data_dir, "vehicles"), VEHICLES_DECLARED)
+    tables.save_table(rejected, f"{new_database(spark, 'declared')}.vehicles_quarantine")
     return good
 
 
@@ -267,8 +269,9 @@ def file_list_summary(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Rows, least and greatest test id per listed Parquet file of tests."""
     from kerbside.sources.files import read_files, summarise_files
 
-    return summarise_files(read_files(spark, paths), "test_id")
-
-
-def read_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return read_parquet(spark, paths)
+    found = summarise_files(read_files(spark, paths), "test_id")
+    # Local files are written file:///x in lists and file:/x in the metadata.
+    files = [(re.sub("^file:/+", "file:/", f),) for f in spark.read.parquet(*set(paths)).inputFiles()]
+    listed = spark.createDataFrame(files, "file_path string")
+    # A listed file without rows still has its row.
+    return listed.join(found, "file_path", "left").fillna(0, "row_count")

@@ -97,8 +97,7 @@ def warehouse_report(spark: SparkSession, database: str, names: list[str] | None
             rows = count.collect()[0][0]
             frames.append((n, len(df.columns), rows, None))
         except Exception as exc:  # any read failure becomes a report row
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            errors.append((n, None, None, message[:500]))
+            errors.append((n, None, None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(
         frames + errors, "table_name string, column_count int, row_count bigint, error string"
     )
@@ -124,7 +123,11 @@ def inventory(spark: SparkSession, catalog: str | None = None, database: str | N
     temps = set()
     for cat in catalogs:
         if cat != current_catalog:
-            # Only the session catalog lists tables through this interface.
+            spaces = [r[0] for r in spark.sql(f"SHOW NAMESPACES IN `{cat}`").collect()]
+            for space in spaces:
+                if database is None or space.lower() == database.lower():
+                    shown = spark.sql(f"SHOW TABLES IN `{cat}`.{space}").collect()
+                    rows |= {(cat, space, t.tableName.lower(), False) for t in shown if not t.isTemporary}
             continue
         dbs = [d.name for d in spark.catalog.listDatabases()]
         if database is not None:

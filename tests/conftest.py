@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbside.config import WAREHOUSE_TABLES
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -47,11 +44,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck_for(data_dir: str, names=WAREHOUSE_TABLES):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for n in names:
-        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{data_dir}/{n}.parquet')")
-    return con

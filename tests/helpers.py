@@ -6,6 +6,10 @@ import datetime
 import decimal
 import math
 
+import duckdb
+
+from kerbside.config import WAREHOUSE_TABLES
+
 
 def _norm(v):
     from pyspark.sql import Row
@@ -56,3 +60,11 @@ def plan_text(df, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(buf):
         df.explain(mode)
     return buf.getvalue()
+
+
+def duck_for(data_dir: str, names=WAREHOUSE_TABLES):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for n in names:
+        con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{data_dir}/{n}.parquet')")
+    return con

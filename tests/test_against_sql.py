@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_for
+from helpers import duck_for
 from helpers import assert_same_rows
 
 from kerbside.config import WAREHOUSE_TABLES

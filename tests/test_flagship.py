@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck_for
+from helpers import duck_for
 from helpers import assert_same_rows, plan_text, rows_of_spark
 
 from kerbside.plans import flagship

@@ -89,8 +89,9 @@ def test_broadcast_only_within_checked_size(spark):
         small = spark.range(50).withColumnRenamed("id", "k")
         assert "BroadcastHashJoin" in plan_text(big.join(checked_broadcast(small, max_rows=100), "k"))
         assert "BroadcastHashJoin" not in plan_text(big.join(checked_broadcast(small, max_rows=10), "k"))
-        strategy = join(big, small, "k", "inner", "broadcast", max_broadcast_rows=10)
-        assert "SortMergeJoin" in plan_text(strategy)
-        assert strategy.count() == 50
+        sliced = join(big, small, "k", "inner", "broadcast", max_broadcast_rows=10)
+        assert "SortMergeJoin" not in plan_text(sliced) and "BroadcastHashJoin" in plan_text(sliced)
+        assert sliced.count() == 50
+        assert join(big, small, "k", "left_anti", "broadcast", max_broadcast_rows=10).count() == 950
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
