@@ -200,7 +200,7 @@ def _id_bytes(tokenizer_text: str) -> tuple[TextValues, str]:
         added_tokens(tokenizer_text),
         drops_spaces=not library.encode(" ", add_special_tokens=False).ids,
         word=lambda word: array(kind, word_ids(word)).tobytes(),
-        limit=1_200_000,
+        limit=900_000,
     )
     return encode, kind
 
@@ -267,7 +267,9 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
                 with fs.open_input_file(f"{inner}/{row['file']}") as file:
                     yield _contents(Shard(file), row["start"])
 
-    return shards.repartition(F.col("file")).mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of partitions, which Spark does not merge for the listing's small size.
+    tasks = max(1, min(10_000, shards.count()))
+    return shards.repartition(tasks).mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long")
 
 
 def _contents(shard: Shard, before: int) -> pa.RecordBatch:

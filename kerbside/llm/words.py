@@ -52,7 +52,7 @@ class TextValues:
 
     ``drops_spaces`` says that the tokenizer ignores white space; else a space
     belongs to the word after it. ``added`` are strings taken as one token. The
-    memory is emptied beyond ``limit`` words, which changes no result. ``word`` may
+    memories of chunks and of words are emptied beyond ``limit`` entries, which changes no result. ``word`` may
     be a quicker ``value`` for single words and marks, which are never split further.
     """
 
@@ -74,8 +74,10 @@ class TextValues:
     def __call__(self, text: str) -> Any:
         if self.unsplit or (not self.drops_spaces and _SPACE_RUN.search(text)):
             return self.value(text)
-        if len(self.memory) + len(self.memory.parts) > self.limit:
-            self.memory.clear()
-            self.memory.parts.clear()
+        for memory in (self.memory, self.memory.parts):
+            if len(memory) > self.limit:
+                memory.clear()
+        if self.drops_spaces:
+            return self.join(map(self.memory.__getitem__, text.split(" ")))
         first, *rest = text.split(" ")
         return self.join([self.value(first), self.join(map(self.memory.__getitem__, rest))])
