@@ -82,6 +82,8 @@ class Vocabulary:
         """Whether b can follow a in an encoding."""
         found = self._adjoin.get((a, b))
         if found is None:
+            if len(self._adjoin) > 1_000_000:
+                self._adjoin.clear()
             found = self._adjoin[a, b] = self.whole(b) and self.apart(a, b)
         return found
 

@@ -52,8 +52,9 @@ class TextValues:
 
     ``drops_spaces`` says that the tokenizer ignores white space; else a space
     belongs to the word after it. ``added`` are strings taken as one token. The
-    memories of chunks and of words are emptied beyond ``limit`` entries, which changes no result. ``word`` may
-    be a quicker ``value`` for single words and marks, which are never split further.
+    memories of chunks and of words are emptied beyond ``limit`` entries, which
+    changes no result. ``word`` may be a quicker ``value`` for single words and
+    marks, which are never split further.
     """
 
     def __init__(
