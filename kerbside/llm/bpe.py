@@ -16,9 +16,11 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,7 +109,7 @@ class PrefixTrie:
     bounded.
     """
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 1_000_000, longest_kept: int = 64):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 700_000, longest_kept: int = 64):
         self.vocabulary, self.limit, self.longest_kept = vocabulary, limit, longest_kept
         self._reset()
 
@@ -166,7 +168,7 @@ class Encoder:
         self.split = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self.encode = TextValues(
             self._chunk, lambda found: list(chain.from_iterable(found)), added,
-            word=lambda word: self.trie.encode(word.encode()),
+            word=lambda word: self.trie.encode(word.encode()), limit=300_000,
         )
 
     def _chunk(self, chunk: str) -> list[int]:
@@ -197,7 +199,11 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_by_worker(shared, Encoder)
         for batch in batches:
-            yield pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.list_(pa.int32()))
+            found, ends = array("i"), array("i", [0])  # four bytes an id
+            for item in batch:
+                found.extend(encoder.encode(item.as_py() or ""))
+                ends.append(len(found))
+            yield pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, "i4")), pa.array(np.frombuffer(found, "i4")))
 
     return docs.withColumn(ids_col, ids(text_col))
 
