@@ -159,16 +159,16 @@ class PrefixTrie:
 class Encoder:
     """Whole texts to token ids and back, as the tokenizer's own library gives them."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, nodes: int = 700_000, words: int = 300_000):
         self.vocabulary = Vocabulary(text)
-        self.trie = PrefixTrie(self.vocabulary)
+        self.trie = PrefixTrie(self.vocabulary, nodes)
         self.library = load_library(text)
         added = added_tokens(text)
         self.added = {t: self.library.token_to_id(t) for t in added}
         self.split = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self.encode = TextValues(
             self._chunk, lambda found: list(chain.from_iterable(found)), added,
-            word=lambda word: self.trie.encode(word.encode()), limit=300_000,
+            word=lambda word: self.trie.encode(word.encode()), limit=words,
         )
 
     def _chunk(self, chunk: str) -> list[int]:
@@ -197,7 +197,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = kept_by_worker(shared, Encoder)
+        # The ids themselves take much memory here, so fewer words are kept.
+        encoder = kept_by_worker(shared, lambda text: Encoder(text, nodes=250_000, words=100_000))
         for batch in batches:
             found, ends = array("i"), array("i", [0])  # four bytes an id
             for item in batch:
