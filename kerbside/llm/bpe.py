@@ -2,10 +2,10 @@
 
 The encoding of a word ends in one certain token; what precedes that token is the
 encoding of a shorter prefix. So the encodings of all prefixes of a word are known
-from one number per prefix, its last token. Distinct words are inserted into a
-byte trie that keeps this number at each node: the walk down a word computes it
-only for nodes that no earlier word has passed, and the word's tokens are then
-read off by stepping back from its last node.
+from one number per prefix, its last token. The distinct words of a block of texts
+form a byte trie, which their sorted order walks depth-first: the path to the
+current node is all that is kept, the number is computed once at each node, and a
+word's tokens are read off by stepping back from its end.
 
 A token can be last when it is a suffix of the prefix and when merging would never
 join bytes across the boundary between it and the last token before it.
@@ -17,8 +17,7 @@ import hashlib
 import json
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +49,9 @@ class Vocabulary:
             self.rank[pair], self.parts[made] = rank, pair
         self.longest = max(map(len, self.token))
         self.bytes |= {t["id"]: t["content"].encode() for t in file["added_tokens"]}
+        self.size = {i: len(b) for i, b in self.bytes.items()}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        self._adjoin: dict[tuple[int, int], bool] = {}
+        self.known: dict[tuple[int, int], bool] = {}  # what adjoins has found
         self._whole: dict[int, bool] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -81,12 +81,12 @@ class Vocabulary:
             i, j = (i + 1, j) if x_ends <= y_ends else (i, j + 1)
 
     def adjoins(self, a: int, b: int) -> bool:
-        """Whether b can follow a in an encoding."""
-        found = self._adjoin.get((a, b))
+        """Whether b can follow a in an encoding, or start one if a is -1."""
+        found = self.known.get((a, b))
         if found is None:
-            if len(self._adjoin) > 1_000_000:
-                self._adjoin.clear()
-            found = self._adjoin[a, b] = self.whole(b) and self.apart(a, b)
+            if len(self.known) > 500_000:
+                self.known.clear()
+            found = self.known[a, b] = self.whole(b) and (a < 0 or self.apart(a, b))
         return found
 
     def whole(self, token: int) -> bool:
@@ -101,89 +101,84 @@ class Vocabulary:
         return found
 
 
-class PrefixTrie:
-    """Words' encodings from the last tokens of their prefixes, kept at the nodes of a trie.
-
-    Words longer than ``longest_kept`` bytes are encoded the same way without
-    being kept, and the trie starts afresh beyond ``limit`` nodes, so memory is
-    bounded.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, limit: int = 700_000, longest_kept: int = 64):
-        self.vocabulary, self.limit, self.longest_kept = vocabulary, limit, longest_kept
-        self._reset()
-
-    def _reset(self) -> None:
-        self.child: dict[int, int] = {}  # node * 256 + byte to node
-        self.last = [-1]  # by node; the root has no last token
-
-    def encode(self, word: bytes) -> list[int]:
-        last = self._walk(word) if len(word) <= self.longest_kept else self._alone(word)
+def walk_trie(vocabulary: Vocabulary, words: Iterable[bytes]) -> Iterator[list[int]]:
+    """Each word's encoding. Of sorted words, the prefixes that they share are encoded once."""
+    token_of, adjoins, longest = vocabulary.token.get, vocabulary.adjoins, vocabulary.longest
+    known, size = vocabulary.known.get, vocabulary.size
+    before, last = b"", [-1]  # last tokens of the prefixes on the path, by length
+    for word in words:
+        shared, most = 0, min(len(before), len(word))
+        while shared < most and before[shared] == word[shared]:
+            shared += 1
+        del last[shared + 1 :]
+        for n in range(shared + 1, len(word) + 1):
+            for start in range(n - 1, max(0, n - longest) - 1, -1):  # only one token fits, and most are short
+                token = token_of(word[start:n])
+                if token is not None:
+                    pair = (last[start], token)
+                    fits = known(pair)
+                    if adjoins(*pair) if fits is None else fits:
+                        last.append(token)
+                        break
+            else:
+                raise ValueError(f"the vocabulary has no token for the byte {word[n - 1]}")
         ids, n = [], len(word)
         while n:
             ids.append(last[n])
-            n -= len(self.vocabulary.bytes[last[n]])
-        return ids[::-1]
-
-    def _walk(self, word: bytes) -> list[int]:
-        """Last tokens of the word's prefixes by length, computed only at new nodes."""
-        if len(self.last) > self.limit:
-            self._reset()
-        node, last = 0, [-1]
-        for n, byte in enumerate(word, 1):
-            key = node << 8 | byte
-            if key in self.child:
-                node = self.child[key]
-                last.append(self.last[node])
-            else:
-                last.append(self._last_token(word, n, last))
-                node = self.child[key] = len(self.last)
-                self.last.append(last[n])
-        return last
-
-    def _alone(self, word: bytes) -> list[int]:
-        last = [-1]
-        for n in range(1, len(word) + 1):
-            last.append(self._last_token(word, n, last))
-        return last
-
-    def _last_token(self, word: bytes, n: int, last: list[int]) -> int:
-        v = self.vocabulary
-        for start in range(n - 1, max(0, n - v.longest) - 1, -1):  # only one token fits, and most are short
-            token = v.token.get(word[start:n])
-            if token is not None and (v.adjoins(last[start], token) if start else v.whole(token)):
-                return token
-        raise ValueError(f"the vocabulary has no token for the byte {word[n - 1]}")
+            n -= size[last[n]]
+        yield ids[::-1]
+        before = word
 
 
 class Encoder:
     """Whole texts to token ids and back, as the tokenizer's own library gives them."""
 
-    def __init__(self, text: str, nodes: int = 700_000, words: int = 300_000):
+    def __init__(self, text: str, words: int = 1_000_000):
         self.vocabulary = Vocabulary(text)
-        self.trie = PrefixTrie(self.vocabulary, nodes)
         self.library = load_library(text)
         added = added_tokens(text)
-        self.added = {t: self.library.token_to_id(t) for t in added}
+        self.added = {t: array("i", [self.library.token_to_id(t)]).tobytes() for t in added}
         self.split = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
-        self.encode = TextValues(
-            self._chunk, lambda found: list(chain.from_iterable(found)), added,
-            word=lambda word: self.trie.encode(word.encode()), limit=words,
+        # Ids are joined as bytes, four to an id.
+        self.values = TextValues(
+            self._chunk, b"".join, added, word=lambda word: next(self._words([word])), words=self._words, limit=words
         )
+        pieces = self.vocabulary.bytes
+        self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+        self.decimals = np.array([f"{i}," for i in range(len(self.pieces))], "S")
 
-    def _chunk(self, chunk: str) -> list[int]:
-        ids: list[int] = []
+    def _words(self, words: Iterable[str]) -> Iterator[bytes]:
+        for ids in walk_trie(self.vocabulary, map(str.encode, words)):
+            yield array("i", ids).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        found: list[bytes] = []
         for piece in self.split.split(chunk) if self.split else [chunk]:
             if piece in self.added:
-                ids.append(self.added[piece])
+                found.append(self.added[piece])
             elif piece:
-                for _, (start, end) in self.library.pre_tokenizer.pre_tokenize_str(piece):
-                    ids += self.trie.encode(piece[start:end].encode())
-        return ids
+                found += self._words(piece[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(piece))
+        return b"".join(found)
+
+    def encode(self, text: str) -> list[int]:
+        return np.frombuffer(self.values(text), "i4").tolist()
+
+    def encode_each(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of all ``texts``, in order; quicker than one text at a time."""
+        return (np.frombuffer(found, "i4") for found in self.values.each(texts))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The ids' bytes as text; bytes that are no valid UTF-8 give U+FFFD."""
-        return b"".join(map(self.vocabulary.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+
+    def joined(self, ids: np.ndarray) -> bytes:
+        """The decimal ids, separated by commas."""
+        # Fixed-width entries are padded with zero bytes.
+        return self.decimals[ids].tobytes().replace(b"\0", b"")[:-1]
+
+
+def _texts(batch: pa.Array) -> Iterator[str]:
+    return (item.as_py() or "" for item in batch)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -198,13 +193,13 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # The ids themselves take much memory here, so fewer words are kept.
-        encoder = kept_by_worker(shared, lambda text: Encoder(text, nodes=250_000, words=100_000))
+        encoder = kept_by_worker(shared, lambda text: Encoder(text, words=100_000))
         for batch in batches:
-            found, ends = array("i"), array("i", [0])  # four bytes an id
-            for item in batch:
-                found.extend(encoder.encode(item.as_py() or ""))
-                ends.append(len(found))
-            yield pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, "i4")), pa.array(np.frombuffer(found, "i4")))
+            found, ends = bytearray(), [0]
+            for value in encoder.values.each(_texts(batch)):
+                found += value
+                ends.append(len(found) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, "i4")))
 
     return docs.withColumn(ids_col, ids(text_col))
 
@@ -238,12 +233,11 @@ def round_trip(
         encoder = kept_by_worker(shared, Encoder)
         for batch in batches:
             rows = []
-            for item in batch:
-                ids = encoder.encode(item.as_py() or "")
+            for ids in encoder.encode_each(_texts(batch)):
                 rows.append({
                     "n_tokens": len(ids),
-                    "ids_sha256": hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                    "decoded_sha256": hashlib.sha256(encoder.decode(ids).encode()).hexdigest(),
+                    "ids_sha256": hashlib.sha256(encoder.joined(ids)).hexdigest(),
+                    "decoded_sha256": hashlib.sha256(encoder.decode(ids.tolist()).encode()).hexdigest(),
                 })
             yield pa.array(rows, kind)
 

@@ -35,7 +35,7 @@ def _lengths(tokenizer_text: str) -> TextValues:
         sum,
         added_tokens(tokenizer_text),
         word=lambda word: len(word_ids(word)),
-        limit=900_000,
+        limit=1_500_000,
     )
 
 

@@ -200,7 +200,7 @@ def _id_bytes(tokenizer_text: str) -> tuple[TextValues, str]:
         added_tokens(tokenizer_text),
         drops_spaces=not library.encode(" ", add_special_tokens=False).ids,
         word=lambda word: array(kind, word_ids(word)).tobytes(),
-        limit=900_000,
+        limit=1_500_000,
     )
     return encode, kind
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import string
 from collections.abc import Callable
 from typing import Any
 
@@ -70,14 +71,16 @@ def word_encoder(library) -> Callable[[str], list[int]]:
     """
     letters = {byte: letter for letter, byte in byte_letters().items()}
     drops_spaces = not library.encode(" ", add_special_tokens=False).ids
-    lower = "abcdefghijklmnopqrstuvwxyz"
-    keeps_lower = not library.normalizer or library.normalizer.normalize_str(lower) == lower
+    both = string.ascii_lowercase + string.ascii_uppercase
+    lowers = library.normalizer and library.normalizer.normalize_str(both) == both.lower()
 
     def ids(word: str) -> list[int]:
-        if library.normalizer and not (keeps_lower and word.isascii() and word.isalpha() and word.islower()):
-            word = library.normalizer.normalize_str(word)
         if drops_spaces:
             word = word.strip()
+        if lowers and word.isascii() and word.isalpha():
+            word = word.lower()
+        elif library.normalizer:
+            word = library.normalizer.normalize_str(word)
         return [t.id for t in library.model.tokenize(word.encode().decode("latin-1").translate(letters))] if word else []
 
     return ids

@@ -36,7 +36,8 @@ def _ids(path, text):
 
 def test_trie_encodes_random_strings_like_the_library():
     with open(BYTE_BPE, encoding="utf-8") as f:
-        encoder = bpe.Encoder(f.read())
+        encoder_text = f.read()
+    encoder, texts = bpe.Encoder(encoder_text), []
     library = Tokenizer.from_file(BYTE_BPE)
     letters = ["a", "th", "e", "in", " ", "  ", "\n", "é", "ß", "12", ".", "...", "'s", "漢", "<|endoftext|>", "aaaa", "The"]
     choose = random.Random(5)
@@ -45,6 +46,11 @@ def test_trie_encodes_random_strings_like_the_library():
         ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == ids
         assert encoder.decode(ids) == text == library.decode(ids, skip_special_tokens=False)
+        texts.append(text)
+    encoder = bpe.Encoder(encoder_text)
+    for text, ids in zip(texts, encoder.encode_each(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert encoder.joined(ids).decode() == ",".join(map(str, ids))
 
 
 def test_memory_limits_change_no_result():
@@ -52,8 +58,9 @@ def test_memory_limits_change_no_result():
         encoder = bpe.Encoder(f.read())
     text = "several words of several lengths, and some of them again: several words"
     want = encoder.encode(text)
-    encoder.trie.limit = encoder.encode.limit = 3
+    encoder.values.limit = encoder.values.block_chars = 3
     assert encoder.encode(text) == want == encoder.encode(text)
+    assert [ids.tolist() for ids in encoder.encode_each([text, "", text])] == [want, [], want]
 
 
 def test_encode_decode_and_round_trip(docs):
