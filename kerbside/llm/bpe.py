@@ -28,6 +28,8 @@ from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, byte_letter
 from kerbside.llm.words import TextValues
 
 _NEVER = 1 << 62
+# Ids are handed back to Spark in parts of about this size.
+_PART_BYTES = 4_000_000
 
 
 class Vocabulary:
@@ -133,7 +135,7 @@ def walk_trie(vocabulary: Vocabulary, words: Iterable[bytes]) -> Iterator[list[i
 class Encoder:
     """Whole texts to token ids and back, as the tokenizer's own library gives them."""
 
-    def __init__(self, text: str, words: int = 1_000_000):
+    def __init__(self, text: str, words: int = 1_000_000, block_chars: int = 16_000_000):
         self.vocabulary = Vocabulary(text)
         self.library = load_library(text)
         added = added_tokens(text)
@@ -141,7 +143,8 @@ class Encoder:
         self.split = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         # Ids are joined as bytes, four to an id.
         self.values = TextValues(
-            self._chunk, b"".join, added, word=lambda word: next(self._words([word])), words=self._words, limit=words
+            self._chunk, b"".join, added, word=lambda word: next(self._words([word])), words=self._words,
+            limit=words, block_chars=block_chars,
         )
         pieces = self.vocabulary.bytes
         self.pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
@@ -177,6 +180,10 @@ class Encoder:
         return self.decimals[ids].tobytes().replace(b"\0", b"")[:-1]
 
 
+def _lists(ids: bytearray, ends: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "i4")))
+
+
 def _texts(batch: pa.Array) -> Iterator[str]:
     return (item.as_py() or "" for item in batch)
 
@@ -193,13 +200,16 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # The ids themselves take much memory here, so fewer words are kept.
-        encoder = kept_by_worker(shared, lambda text: Encoder(text, words=100_000))
+        encoder = kept_by_worker(shared, lambda text: Encoder(text, words=250_000, block_chars=2_000_000))
         for batch in batches:
             found, ends = bytearray(), [0]
             for value in encoder.values.each(_texts(batch)):
                 found += value
                 ends.append(len(found) // 4)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, "i4")))
+                if len(found) > _PART_BYTES:
+                    yield _lists(found, ends)
+                    found, ends = bytearray(), [0]
+            yield _lists(found, ends)
 
     return docs.withColumn(ids_col, ids(text_col))
 

@@ -74,6 +74,12 @@ def test_encode_decode_and_round_trip(docs):
     assert [r.decoded_sha256 for r in found] == [hashlib.sha256(t.encode()).hexdigest() for _, _, t in texts]
 
 
+def test_ids_returned_in_several_parts(docs, monkeypatch):
+    monkeypatch.setattr(bpe, "_PART_BYTES", 8)  # read by the tasks, which get this module's code
+    for row in bpe.encode(docs.coalesce(1), BYTE_BPE).collect():
+        assert row.ids == _ids(BYTE_BPE, row.text)
+
+
 def test_counts_and_cache(spark, docs):
     cache = new_run_dir(spark, "test-cache")
     want = sorted(((d.doc_id is None, d.doc_id or 0), len((d.text or "").encode()), len(_ids(BYTE_BPE, d.text))) for d in docs.collect())
