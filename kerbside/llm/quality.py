@@ -3,14 +3,15 @@
 Two multinomials over hashed word n-grams are counted, one over texts that are
 known to be good and one over the whole corpus. A text's score is the mean log
 ratio of its n-grams' probabilities under the two, so that long and short texts
-compare; every text is held against the same threshold. Everything is made of
-DataFrame functions.
+compare; every text is held against the same threshold, set by labelled texts that
+were not counted as good. Everything is made of DataFrame functions.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +78,47 @@ def total_weight(words: Column, table: Column, buckets: int) -> Column:
     return _let(words, total)
 
 
-def trusted_ids(labels: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``most`` ids of good texts, the same ones each time, spread evenly by hash."""
-    ids = labels.filter((F.col("quality") == 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
-    return ids.orderBy(F.xxhash64("id"), "id").limit(most)
+def split_labels(labels: DataFrame, most: int, id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Ids of good texts to count, and ids of other labelled texts to set the threshold by.
+
+    The first has the column id, the second id and good (1 or 0). Of the good texts one
+    in five, and one at least where there are two, is in the second; bad texts all are.
+    Both kinds are bounded by ``most``, the same ids each time, spread evenly by hash.
+    """
+    ids = labels.filter(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull())
+    ids = ids.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").alias("good")).withColumn("place", F.xxhash64("id"))
+    good, bad = ids.filter("good = 1"), ids.filter("good = 0").orderBy("place", "id").limit(most)
+    places = sorted(r.place for r in good.select("place").orderBy("place").limit(most).collect())
+    if len(places) < 2:
+        return good.select("id"), bad.select("id", "good")
+    first_held = places[-max(1, len(places) // 5)]
+    held = good.filter(F.col("place").between(first_held, places[-1]))
+    return good.filter(F.col("place") < first_held).select("id"), held.union(bad).select("id", "good")
+
+
+def bucket_count(chars: int) -> int:
+    """Hash buckets for a corpus of ``chars`` characters: a power of two.
+
+    The number of different words grows about with the square root of a corpus, so that
+    as many of them share a bucket in a large corpus as in a small one.
+    """
+    return 1 << max(12, math.ceil(math.log2(2 * math.sqrt(max(chars, 1)))))
+
+
+def best_threshold(good: list[float], bad: list[float]) -> float:
+    """The least ratio to keep: where the shares of good texts kept and bad texts dropped sum to most.
+
+    It lies halfway between the last text dropped and the first one kept. Without good
+    texts there is no threshold.
+    """
+    if not good:
+        return -math.inf
+    good_, bad_ = np.sort(good), np.sort(bad)
+    kept = 1 - np.searchsorted(good_, good_) / len(good_)
+    dropped = np.searchsorted(bad_, good_) / max(1, len(bad_))
+    first = good_[int(np.argmax(kept + dropped))]
+    below = [x for x in (*good, *bad) if x < first]
+    return float((first + max(below, default=first)) / 2)
 
 
 def ratio_weights(
@@ -106,45 +144,52 @@ def ratio_weights(
     return weights
 
 
-def quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    least_ratio: float = -0.06,
-    buckets: int = 4096,
-    most_trusted: int = 50_000,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """One row per input row: ``id_col``, the rule counts of its whole text, and the verdict.
-
-    n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a
-    word that equal an earlier line), n_repeat_words (words in repeated runs of
-    three), base_failed (under 50 words, or over half of them repeated), ratio (mean
-    log-likelihood ratio of the text's word n-grams) and kept. ``labels`` names good
-    texts by quality = 1; at most ``most_trusted`` of them are used, while the corpus
-    side of the ratio counts every document. Null and empty texts have no words,
-    ratio 0 and fail; repeated rows and null ids are judged like others; without
-    good texts all ratios lie near 0 and only the counts decide.
-    """
-    weights = ratio_weights(docs, trusted_ids(labels, most_trusted, id_col), buckets, id_col, text_col)
-    table = F.expr(f"array({', '.join(f'{w!r}D' for w in weights)})")
+def _measured(docs: DataFrame, weights: list[float], text_col: str, *kept: Column) -> DataFrame:
+    """The columns ``kept`` of ``docs`` with the rule counts, ratio and base_failed of each text."""
+    # One literal, read once when the plan is made, however many buckets there are.
+    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     words = F.col("words")
-    total = total_weight(words, table, buckets)
+    total = total_weight(words, table, len(weights))
     n_words = F.size(words).cast("long")
     return (
-        docs.select(F.col(id_col).alias("id"), text.alias("text"), text_words(text).alias("words"), lines.alias("lines"))
+        docs.select(F.struct(*kept).alias("kept"), text.alias("text"), text_words(text).alias("words"), lines.alias("lines"))
         .select(
-            "id", n_words.alias("n_words"), F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
+            "kept.*", n_words.alias("n_words"), F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
             F.coalesce(F.try_divide(total, 2 * n_words), F.lit(0.0)).alias("ratio"),
         )
         .withColumn("base_failed", (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words")))
-        .select(
-            F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", (~F.col("base_failed") & (F.col("ratio") >= least_ratio)).alias("kept"), "ratio",
-        )
+    )
+
+
+def quality(
+    docs: DataFrame, labels: DataFrame, most_labelled: int = 50_000, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per input row: ``id_col``, the rule counts of its whole text, and the verdict.
+
+    n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a
+    word that equal an earlier line), n_repeat_words (words in repeated runs of
+    three), base_failed (under 50 words, or over half of them repeated), ratio (mean
+    log-likelihood ratio of the text's word n-grams) and kept. ``labels`` names good
+    texts by quality = 1 and bad ones by 0; at most ``most_labelled`` of each are used,
+    while the corpus side of the ratio counts every document. The least ratio that is
+    kept is the one that best parts labelled texts that were not counted as good. Null
+    and empty texts have no words, ratio 0 and fail; repeated rows and null ids are
+    judged like others; with fewer than two good texts only the counts decide.
+    """
+    trusted, held = split_labels(labels, most_labelled, id_col)
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    weights = ratio_weights(docs, trusted, bucket_count(chars), id_col, text_col)
+    judged = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(held), "id")
+    # Filtered here: Spark would apply the filter before the join, to all documents.
+    rows = _measured(judged, weights, "text", F.col("good")).select("good", "ratio", "base_failed").collect()
+    good, bad = ([r.ratio for r in rows if r.good == kind and not r.base_failed] for kind in (1, 0))
+    least = best_threshold(good, bad)
+    return _measured(docs, weights, text_col, F.col(id_col).alias("id")).select(
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", (~F.col("base_failed") & (F.col("ratio") >= least)).alias("kept"), "ratio",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -109,6 +110,22 @@ def test_quality_counts_equal_brute_force(spark):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def test_quality_threshold_comes_from_labelled_texts(spark):
+    # Made-up words; in bad texts one in twelve is junk, so that their ratios lie close to those of good ones.
+    pick = random.Random(5)
+    rows = []
+    for i in range(400):
+        bad = i % 4 == 0
+        rows.append((i, " ".join(f"junk{pick.randrange(9)}" if bad and k % 12 == 0 else f"w{pick.randrange(300)}" for k in range(240))))
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    found = quality.quality(_docs(spark, rows), labels).filter("doc_id >= 200").collect()
+    wrong = [r.doc_id for r in found if r.kept != (r.doc_id % 4 > 0)]
+    assert len(found) == 200 and len(wrong) <= 6
+    assert quality.best_threshold([0.1, 0.3, 0.2], [-0.5, -0.1]) == pytest.approx(0.0)
+    assert quality.best_threshold([], [0.1]) < -1e9 and quality.best_threshold([0.2, 0.1], []) == 0.1
+    assert quality.bucket_count(0) <= quality.bucket_count(10**7) < quality.bucket_count(10**9) < quality.bucket_count(10**12)
+
+
 def test_language_id_on_held_out_texts(spark):
     # Made-up words from two different sets of syllables.
     kinds = {"aa": ["lo", "mi", "ta", "re"], "bb": ["schu", "krz", "ent", "ung"]}
