@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.license_texts import LICENSE_TEXTS
+from kerbside.llm.license_texts import COMMON_WORDS, LICENSE_TEXTS
 
 _WORD = re.compile(r"(?a)[a-z0-9]+")
 
@@ -35,6 +35,8 @@ class LicenseIndex:
     def __init__(self, texts: Mapping[str, Sequence[str]], gram: int = 3, window: int = 4, band: int = 12):
         self.gram, self.band = gram, band
         self.notices = [(name, _WORD.findall(t.lower())) for name, wordings in texts.items() for t in wordings]
+        # In a notice of one line, the words that name the licence must all be there.
+        self.needed = [set(words) - COMMON_WORDS if len(words) < 20 else set() for _, words in self.notices]
         self.codes = _WordCodes()
         places: dict[int, list[tuple[int, int]]] = {}
         for number, (_, words) in enumerate(self.notices):
@@ -76,8 +78,12 @@ class LicenseIndex:
                 continue  # the band of the diagonal before holds this one
             last = (number, diagonal)
             name, notice = self.notices[number]
+            needed = self.needed[number]
+            around = words[max(0, diagonal - self.band) : max(0, diagonal + len(notice) + self.band)]
+            if not needed.issubset(around):
+                continue
             shared, first, end = self._align(notice, words, diagonal)
-            if shared >= least_coverage * len(notice):
+            if shared >= least_coverage * len(notice) and needed.issubset(words[first : end + 1]):
                 found.append((shared, shared / len(notice), name, first, end))
         kept: list[tuple] = []
         for f in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):

@@ -175,7 +175,7 @@ def test_secrets(spark):
 
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person"
-    full = license_scan.LICENSE_TEXTS["MIT"][2]
+    full = license_scan.LICENSE_TEXTS["MIT"][-1]
     changed = full.replace("without restriction", "with no limits")
     docs = spark.createDataFrame(
         [(1, None), (2, ""), (3, "é " * 9 + "Released under the MIT License."), (4, "intro\n" + changed + "\nend"), (5, notice)],
@@ -185,3 +185,22 @@ def test_licenses(spark):
     assert found.keys() == {3, 4}
     assert (found[3].license, found[3].coverage, found[3].start, found[3].end) == ("MIT", 1.0, 18, 48)
     assert found[4].license == "MIT" and 0.9 < found[4].coverage < 1 and found[4].start == 6
+
+
+def test_one_line_notices_of_common_licenses():
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Text: CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.": "CC-BY-NC-ND-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Released under the GNU Affero General Public License v3": "AGPL-3.0",
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause", "Released under the BSD 3-Clause License.": "BSD-3-Clause",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under the Unheard License.": None,
+    }
+    index = license_scan.LicenseIndex(license_scan.LICENSE_TEXTS)
+    found = {line: [f["license"] for f in index.find(f"Some words before. {line} And after.", 0.8)] for line in lines}
+    assert found == {line: [name] if name else [] for line, name in lines.items()}
+    for name, wordings in license_scan.LICENSE_TEXTS.items():
+        assert all([f["license"] for f in index.find(text, 0.8)] == [name] for text in wordings), name
