@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -72,35 +73,35 @@ class LicenseIndex:
             return []
         spans = [m.span() for m in _WORD.finditer(lower)]
         diagonals = sorted({(n, int(i) - at) for i in hits for n, at in self.places[int(hashes[i])]})
-        found, last = [], None
+        found = []
         for number, diagonal in diagonals:
-            if last and last[0] == number and diagonal - last[1] <= self.band:
-                continue  # the band of the diagonal before holds this one
-            last = (number, diagonal)
             name, notice = self.notices[number]
+            # Under half the notice's length, so that no band holds two whole occurrences.
+            band = min(self.band, (len(notice) - 1) // 2)
             needed = self.needed[number]
-            around = words[max(0, diagonal - self.band) : max(0, diagonal + len(notice) + self.band)]
+            around = words[max(0, diagonal - band) : max(0, diagonal + len(notice) + band)]
             if not needed.issubset(around):
                 continue
-            shared, first, end = self._align(notice, words, diagonal)
+            shared, first, end = self._align(notice, words, diagonal, band)
             if shared >= least_coverage * len(notice) and needed.issubset(words[first : end + 1]):
                 found.append((shared, shared / len(notice), name, first, end))
-        kept: list[tuple] = []
+        kept: list[tuple] = []  # in order of their places, none overlapping
         for f in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
-            if all(f[4] < k[3] or f[3] > k[4] for k in kept):
-                kept.append(f)
+            at = bisect(kept, f[3], key=lambda k: k[3])
+            if (at == 0 or kept[at - 1][4] < f[3]) and (at == len(kept) or f[4] < kept[at][3]):
+                kept.insert(at, f)
         return [
             {"license": name, "coverage": coverage, "start": spans[first][0], "end": spans[end][1]}
-            for _, coverage, name, first, end in sorted(kept, key=lambda f: f[3])
+            for _, coverage, name, first, end in kept
         ]
 
-    def _align(self, notice: list[str], words: list[str], diagonal: int) -> tuple[int, int, int]:
+    def _align(self, notice: list[str], words: list[str], diagonal: int, band: int) -> tuple[int, int, int]:
         """Most words in common, in order, within the band; and the first and last such word's place."""
-        width = 2 * self.band + 1
+        width = 2 * band + 1
         # Cell j of row i stands for the word at i + diagonal - band + j: (common words, -first, -last).
         row = [(0, 0, 0)] * (width + 1)
         for i, word in enumerate(notice):
-            start, now = i + diagonal - self.band, []
+            start, now = i + diagonal - band, []
             left = (0, 0, 0)
             for j in range(width):
                 at = start + j

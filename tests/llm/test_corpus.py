@@ -204,3 +204,11 @@ def test_one_line_notices_of_common_licenses():
     assert found == {line: [name] if name else [] for line, name in lines.items()}
     for name, wordings in license_scan.LICENSE_TEXTS.items():
         assert all([f["license"] for f in index.find(text, 0.8)] == [name] for text in wordings), name
+
+
+def test_every_notice_of_a_list_is_found():
+    lines = ["Released under the MIT License.", "Licensed under CC BY 4.0.", "Released under the BSD 3-Clause License."] * 4
+    lines += ["Released under the MIT License."] * 5
+    text = " ".join(f"{chr(97 + i)}: {line}" for i, line in enumerate(lines))
+    found = license_scan.LicenseIndex(license_scan.LICENSE_TEXTS).find(text, 0.8)
+    assert [text[f["start"] : f["end"]] + "." for f in found] == lines
