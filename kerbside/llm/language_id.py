@@ -159,19 +159,20 @@ def fit(
 
     The models are fitted on a sample of whole texts with about
     ``chars_per_language`` characters in each language, chosen by a hash of the id,
-    so that they stay small. One text in five of it is kept out of the counts and
-    shows what texts of its language usually need.
+    so that they stay small; at least one text of each language is always counted.
+    One in five of the others is kept out of the counts and shows what texts of its
+    language usually need.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.filter("text is not null and lang is not null")
-    sizes = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).collect()}
+    rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
+    sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("size"), F.min(place).alias("first")).collect()
     if not sizes:
         return LanguageId(Models([], [], []), {}, {}, 1.0)
-    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    shares = {lang: min(1.0, chars_per_language / max(size, 1)) for lang, size in sizes.items()}
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    sample = rows.filter(place < share * 1_000_000)
-    held = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
+    firsts = F.create_map(*(F.lit(x) for r in sizes for x in (r.lang, r.first)))[F.col("lang")]
+    shares = F.create_map(*(F.lit(x) for r in sizes for x in (r.lang, min(1.0, chars_per_language / r.size))))[F.col("lang")]
+    sample = rows.filter((place < shares * 1_000_000) | (place == firsts))
+    held = (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0) & (place > firsts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}

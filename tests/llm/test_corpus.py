@@ -144,6 +144,16 @@ def test_language_id_on_held_out_texts(spark):
     assert {r.language.lang for r in language_id.with_language(docs, empty).collect()} == {"und"}
 
 
+def test_language_id_knows_languages_with_few_texts(spark):
+    # Made-up words; each language has a single text, longer than its share of the sample.
+    parts = ["lo", "schu", "krz", "mi", "vay", "ptu", "eng", "oxo", "dje", "fir"]
+    rows = [(i, " ".join(p + q for q in (p, "a", "e", "u")) * 50, f"l{i}") for i, p in enumerate(parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for chars in (4_000_000, 10):
+        found = language_id.with_language(docs, language_id.fit(docs, chars_per_language=chars)).collect()
+        assert all(r.language.lang == r.lang and r.language.accepted for r in found)
+
+
 def test_url_verdicts(spark):
     rules = [("org", "/", "allow"), ("bad.org", "/x", "block"), ("bad.org", "/x/ok", "allow")]
     urls = [
