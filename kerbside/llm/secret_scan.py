@@ -25,11 +25,16 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# name = "literal", "name": 'literal', name := other_name, export NAME=value
+# name = "literal", name: 'literal', name := other_name, export NAME=value, name: type = "literal".
+# Only the name is consumed, so that an assignment inside a value is found as well; a bare
+# value is found by its start.
 _PAIR = re.compile(
-    r"""(?a)(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|=(?!=)|:)[ \t]*"""
-    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>[^\s"',;(){}\[\]]{1,4096}))"""
+    r"""(?a)(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,80})(?=["']?"""
+    r"""(?:\??[ \t]*+:[ \t]*+[A-Za-z_][\w.]*+(?:[\[<|][\w., \t|<>\[\]]*+|[ \t]++(?:\|[\w., \t|<>\[\]]*+)?)?+=(?![=>])[ \t]*+"""
+    r"""(?=["'])|[ \t]*+(?::=|=>|=(?!=)|:)[ \t]*+)"""
+    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>)[^\s"',;(){}\[\]]))"""
 )
+_BARE = re.compile(r"""[^\s"',;(){}\[\]]{1,4096}""")
 _IDENTIFIER = re.compile(r"(?a)\$?\{?([A-Za-z_][\w.-]*)\}?")
 # Words in a name, and how strongly each tells of a secret.
 _SENSITIVE = {
@@ -70,18 +75,26 @@ def find_secrets(text: str, least_score: float = 0.5) -> list[tuple[int, int, in
 def _named(text: str, least_score: float) -> Iterator[tuple[int, int]]:
     literals: dict[str, tuple[int, int]] = {}  # name to the latest literal that it holds
     best: dict[tuple[int, int], float] = {}
+    bare_end = 0
     for m in _PAIR.finditer(text):
-        part = m.lastgroup or "bare"
-        span, value = m.span(part), m[part]
-        other = _IDENTIFIER.fullmatch(value)
-        if other and other[1] in literals and (part == "bare" or value.startswith("$")):
+        part = next(p for p in ("double", "single", "bare") if m[p] is not None)
+        span = m.span(part)
+        if part == "bare":
+            if span[0] >= bare_end:
+                bare_end = _BARE.match(text, span[0]).end()
+            span = span[0], bare_end
+        other = _IDENTIFIER.fullmatch(text, *span)
+        if other and other[1] in literals and (part == "bare" or text[span[0]] == "$"):
             span = literals[other[1]]
         literals[m["name"]] = span
         if score := name_score(m["name"]):
             best[span] = max(best.get(span, 0.0), score)
-    for (start, end), score in best.items():
-        if score * literal_score(text[start:end]) >= least_score:
+    done = 0
+    for (start, end), score in sorted(best.items(), key=lambda b: (b[0][0], -b[0][1])):
+        # What lies inside a secret is reported with it.
+        if end > done and score >= least_score and score * literal_score(text[start:end]) >= least_score:
             yield start, end
+            done = end
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:

@@ -183,6 +183,20 @@ def test_secrets(spark):
     assert secret_scan.redact_secrets(docs, text_col="spans").filter("spans is null").count() == 1
 
 
+def _named(text):
+    return [text[a:b] for a, k, b in secret_scan.find_secrets(text) if secret_scan.KINDS[k] == "named"]
+
+
+@pytest.mark.parametrize("line", [
+    'db_pwd: str = "{}"', 'password: str | None = "{}"', "const apiKey: string = '{}';", 'token?: Map<string, string> = "{}"',
+    "Config: pwd={}", 'Config: pwd = "{}"', 'url = "host=db;pwd={}"', 'pwd: Optional[str]="{}"', "pwd={}",
+])
+def test_secrets_in_typed_and_labelled_lines(line):
+    secret = "Zk3jf92hLq0sXp"  # made up for the test
+    assert _named(line.format(secret)) == [secret]
+    assert secret not in secret_scan.redacted(line.format(secret), "[S]")
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person"
     full = license_scan.LICENSE_TEXTS["MIT"][-1]
