@@ -3,7 +3,8 @@
 The text is read as source code or configuration: pairs of a name and what is
 assigned to it. A name assigned to another passes its literal on, so a harmless name
 that ends up as a password is found where the literal stands. Literals are scored
-by the names they reach and by how random they look. Three fixed shapes are always
+by the names they reach and by how random they look; private keys in PEM form are found
+under any name. Three fixed shapes are always
 reported: assignments to a few well-known names, access key ids, and long hex runs.
 """
 
@@ -41,6 +42,11 @@ _SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.8, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "bearer": 0.8, "auth": 0.6, "private": 0.6, "signing": 0.5, "key": 0.4,
 }
+# A private key up to its end line, or as far as lines of key characters go.
+_PEM = re.compile(
+    r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]{0,40}-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{40,}+)*+)"
+)
 _PLACEHOLDER = re.compile(r"(?ai)(?:your|example|change_?me|placeholder|dummy|xxx|todo|null|none|true|false|<)")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -52,14 +58,14 @@ def name_score(name: str) -> float:
     return min(1.0, sum(_SENSITIVE.get(w, 0.0) for w in words))
 
 
-def literal_score(literal: str) -> float:
-    """From 0 to 1: how much a literal looks like generated characters."""
-    if len(literal) < 8 or " " in literal or _PLACEHOLDER.match(literal):
+def literal_score(literal: str, phrase: bool = False) -> float:
+    """From 0 to 1: how much a literal looks like generated characters, or like several words if a ``phrase`` may be."""
+    if len(literal) < 8 or (" " in literal and not phrase) or _PLACEHOLDER.match(literal):
         return 0.0
     n = len(literal)
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
     kinds = sum(any(test(c) for c in literal) for test in (str.isdigit, str.islower, str.isupper))
-    return min(1.0, entropy / 4) * (1.0 if kinds > 1 else 0.5)
+    return min(1.0, entropy / 4) * (1.0 if kinds > 1 or " " in literal else 0.5)
 
 
 def find_secrets(text: str, least_score: float = 0.5) -> list[tuple[int, int, int]]:
@@ -69,6 +75,10 @@ def find_secrets(text: str, least_score: float = 0.5) -> list[tuple[int, int, in
     found |= {(m.start(), 2, m.end()) for m in _HEX.finditer(text)}
     if "=" in text or ":" in text:
         found |= {(start, 3, end) for start, end in _named(text, least_score)}
+    if "PRIVATE KEY" in text:
+        named = [s for s in found if s[1] == 3]
+        keys = [m.span() for m in _PEM.finditer(text)]
+        found |= {(a, 3, b) for a, b in keys if not any(start <= a and b <= end for start, _, end in named)}
     return sorted(found)
 
 
@@ -92,7 +102,7 @@ def _named(text: str, least_score: float) -> Iterator[tuple[int, int]]:
     done = 0
     for (start, end), score in sorted(best.items(), key=lambda b: (b[0][0], -b[0][1])):
         # What lies inside a secret is reported with it.
-        if end > done and score >= least_score and score * literal_score(text[start:end]) >= least_score:
+        if end > done and score >= least_score and score * literal_score(text[start:end], score >= 0.9) >= least_score:
             yield start, end
             done = end
 

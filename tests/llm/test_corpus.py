@@ -197,6 +197,17 @@ def test_secrets_in_typed_and_labelled_lines(line):
     assert secret not in secret_scan.redacted(line.format(secret), "[S]")
 
 
+def test_secrets_of_several_words_and_private_keys():
+    # All credentials here are made up for the test.
+    phrase, body = "correct horse battery staple", "MIIabc+/" * 8
+    key = f"-----BEGIN PRIVATE KEY-----\\n{body}\\n-----END PRIVATE KEY-----"
+    lines = key.replace("\\n", "\n").replace("PRIVATE", "RSA PRIVATE")
+    assert _named(f'passphrase = "{phrase}"\ntitle = "{phrase}"') == [phrase]
+    assert _named(f'{{"private_key": "{key}\\n", "colour": "red"}}') == [key + "\\n"]
+    assert _named(f'colour = "{key}"') == [key] and _named(f"text\n{lines}\ntext") == [lines]
+    assert body not in secret_scan.redacted(f"x {lines[:-30]} and more", "[S]")
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person"
     full = license_scan.LICENSE_TEXTS["MIT"][-1]
