@@ -30,12 +30,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Only the name is consumed, so that an assignment inside a value is found as well; a bare
 # value is found by its start.
 _PAIR = re.compile(
-    r"""(?a)(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,80})(?=["']?"""
+    r"""(?a)(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)(?=["']?"""
     r"""(?:\??[ \t]*+:[ \t]*+[A-Za-z_][\w.]*+(?:[\[<|][\w., \t|<>\[\]]*+|[ \t]++(?:\|[\w., \t|<>\[\]]*+)?)?+=(?![=>])[ \t]*+"""
     r"""(?=["'])|[ \t]*+(?::=|=>|=(?!=)|:)[ \t]*+)"""
-    r"""(?:"(?P<double>[^"\n]{1,4096})"|'(?P<single>[^'\n]{1,4096})'|(?P<bare>)[^\s"',;(){}\[\]]))"""
+    r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>)[^\s"',;(){}\[\]]))"""
 )
-_BARE = re.compile(r"""[^\s"',;(){}\[\]]{1,4096}""")
+_BARE = re.compile(r"""[^\s"',;(){}\[\]]++""")
 _IDENTIFIER = re.compile(r"(?a)\$?\{?([A-Za-z_][\w.-]*)\}?")
 # Words in a name, and how strongly each tells of a secret.
 _SENSITIVE = {

@@ -208,6 +208,13 @@ def test_secrets_of_several_words_and_private_keys():
     assert body not in secret_scan.redacted(f"x {lines[:-30]} and more", "[S]")
 
 
+def test_secrets_of_any_length():
+    secret = "Zk3jf92hLq0sXp+/" * 1000  # made up for the test
+    for line in ('key_store_pwd = "{}"', "key_store_pwd={}", "n" * 100 + "_pwd: '{}'"):
+        assert _named(line.format(secret)) == [secret]
+        assert secret_scan.redacted(line.format(secret), "[S]") == line.format("[S]")
+
+
 def test_licenses(spark):
     notice = "Permission is hereby granted, free of charge, to any person"
     full = license_scan.LICENSE_TEXTS["MIT"][-1]
