@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from kerbside.config import new_run_dir, read_input
 from kerbside.llm import (
     bpe,
     decontamination,
+    filter_audit,
     language_id,
     license_scan,
+    merkle,
     quality,
     secret_scan,
     simhash,
@@ -106,3 +109,28 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(default_folder(), "word_bpe_49k.json")
     token_files.write_token_files(read_input(spark, data_dir, "documents"), path, folder, end_id=1)
     return token_files.stored_documents(spark, folder).withColumnRenamed("key", "doc_id")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document, and whether it exposes a text that was put into lower case.
+
+    One document in five, chosen by its id, is presented with such a text; its proof
+    must then lead to another root.
+    """
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    digest = merkle.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    rows = docs.select(
+        "doc_id", "source", digest.alias("leaf"), "lang", "n_chars", F.when(altered, lower).alias("text"), altered.alias("altered")
+    ).select("doc_id", "source", "leaf", F.when(F.col("altered"), digest).otherwise(F.col("leaf")).alias("presented"))
+    found = merkle.with_proofs(rows, "source", "doc_id")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded_root(F.col("presented"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and in all their orders."""
+    return filter_audit.audit_text_filters(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
