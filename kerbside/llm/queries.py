@@ -22,6 +22,7 @@ from kerbside.llm import (
     token_counts,
     token_files,
     url_filter,
+    vector_dedup,
 )
 from kerbside.llm.tokenizer_file import default_folder
 
@@ -134,3 +135,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each source, alone and in all their orders."""
     return filter_audit.audit_text_filters(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group; the first of each group is kept."""
+    found = vector_dedup.near_vectors(read_input(spark, data_dir, "embeddings"), least_cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
