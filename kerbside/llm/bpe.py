@@ -24,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, byte_letters, kept_by_worker, load_library
+from kerbside.llm.tokenizer_file import TokenizerFile, added_tokens, byte_letters, kept_by_worker, load_splitter
 from kerbside.llm.words import TextValues
 
 _NEVER = 1 << 62
+# Pairs of tokens whose fit is remembered.
+_KNOWN_PAIRS = 150_000
 # Ids are handed back to Spark in parts of about this size.
 _PART_BYTES = 4_000_000
 
@@ -86,7 +88,7 @@ class Vocabulary:
         """Whether b can follow a in an encoding, or start one if a is -1."""
         found = self.known.get((a, b))
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > _KNOWN_PAIRS:
                 self.known.clear()
             found = self.known[a, b] = self.whole(b) and (a < 0 or self.apart(a, b))
         return found
@@ -137,13 +139,13 @@ class Encoder:
 
     def __init__(self, text: str, words: int = 1_000_000, block_chars: int = 16_000_000):
         self.vocabulary = Vocabulary(text)
-        self.library = load_library(text)
+        self.splitter = load_splitter(text)
         added = added_tokens(text)
-        self.added = {t: array("i", [self.library.token_to_id(t)]).tobytes() for t in added}
+        self.added = {t: array("i", [i]).tobytes() for t, i in added.items()}
         self.split = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         # Ids are joined as bytes, four to an id.
         self.values = TextValues(
-            self._chunk, b"".join, added, word=lambda word: next(self._words([word])), words=self._words,
+            self._chunk, b"".join, list(added), word=lambda word: next(self._words([word])), words=self._words,
             limit=words, block_chars=block_chars,
         )
         pieces = self.vocabulary.bytes
@@ -160,7 +162,7 @@ class Encoder:
             if piece in self.added:
                 found.append(self.added[piece])
             elif piece:
-                found += self._words(piece[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(piece))
+                found += self._words(piece[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(piece))
         return b"".join(found)
 
     def encode(self, text: str) -> list[int]:

@@ -53,6 +53,15 @@ def load_library(text: str):
     return found
 
 
+def load_splitter(text: str):
+    """The file's pre-tokenizer alone, without the memory that its vocabulary takes."""
+    from tokenizers import Tokenizer
+
+    file = json.loads(text)
+    model = file["model"] | {"vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps(file | {"model": model, "added_tokens": [], "post_processor": None})).pre_tokenizer
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary, to that byte.
 
@@ -86,6 +95,6 @@ def word_encoder(library) -> Callable[[str], list[int]]:
     return ids
 
 
-def added_tokens(text: str) -> list[str]:
-    """Strings that the tokenizer takes as one token wherever they occur."""
-    return [t["content"] for t in json.loads(text)["added_tokens"]]
+def added_tokens(text: str) -> dict[str, int]:
+    """Strings that the tokenizer takes as one token wherever they occur, and their ids."""
+    return {t["content"]: t["id"] for t in json.loads(text)["added_tokens"]}

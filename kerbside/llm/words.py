@@ -9,7 +9,7 @@ most of the tokenizer's work.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import Any
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -85,7 +85,7 @@ class TextValues:
         self,
         value: Callable[[str], Any],
         join: Callable[[Iterable], Any],
-        added: list[str],
+        added: Collection[str],
         drops_spaces: bool = False,
         limit: int = 600_000,
         word: Callable[[str], Any] | None = None,
