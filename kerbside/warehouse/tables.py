@@ -1,17 +1,18 @@
-"""Managed Parquet tables: replace, append, create, update, drop, saved queries.
-
-A table is never emptied before its new contents exist. ``replace_table`` first
-writes the new rows to a staging table, then swaps names, then drops the old
-copy, so a stopped job leaves either the old or the new complete table plus, at
-worst, a staging leftover that the next run removes. Staging names carry the
-marker ``__kerbside_`` so they can never be confused with user tables.
+"""Managed Parquet tables: publish, append, create, update, drop, saved queries.
+
+A table is never emptied before its new contents exist. ``publish_tables`` first
+writes the new rows of all its tables to staging tables, then marks them complete in
+the database's properties, and only then points each table at its new folder, a
+single catalog step. A run stopped before the mark changes nothing; one stopped
+after it is finished by the next ``remove_leftovers``. Staging names carry the marker
+``__kerbside_`` so they can never be confused with user tables.
 """
 
 from __future__ import annotations
 
 import contextlib
+import json
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from kerbside.config import new_database
 
 STAGING_MARK = "__kerbside_"
+# Database property naming the last publication whose new tables were all complete.
+_COMPLETE = "kerbside.complete"
+# Property of a staging table: the folder that its table leaves.
+_LEAVES = "kerbside.leaves"
 
 
 def quote_name(name: str) -> str:
@@ -41,68 +46,141 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a managed Parquet table."""
+    """Write ``df`` as a managed Parquet table.
+
+    Partitions are found by their folders, not listed in the catalog, so pointing the
+    table at another folder changes all of them in one step.
+    """
     writer = df.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with session_conf(df.sparkSession, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        writer.saveAsTable(name)
+
+
+def described(spark: SparkSession, table: str) -> dict:
+    """What the catalog holds about ``table`` (quoted): location, columns, properties."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
 
 
 def replace_table(
     spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None
 ) -> None:
     """Replace table ``name`` with ``df``, keeping the old table until the new one is complete."""
-    db, table = split_name(name)
-    prefix = f"{quote_name(db)}." if db else ""
-    run = uuid.uuid4().hex[:10]
-    staging = f"{table}{STAGING_MARK}new_{run}"
-    retired = f"{table}{STAGING_MARK}old_{run}"
-    save_table(df, f"{prefix}`{staging}`", mode="errorifexists", partition_by=partition_by)
-    if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {prefix}`{table}` RENAME TO {prefix}`{retired}`")
-        spark.sql(f"ALTER TABLE {prefix}`{staging}` RENAME TO {prefix}`{table}`")
-        spark.sql(f"DROP TABLE IF EXISTS {prefix}`{retired}` PURGE")
-    else:
-        spark.sql(f"ALTER TABLE {prefix}`{staging}` RENAME TO {prefix}`{table}`")
-    if partition_by:
-        repoint_partitions(spark, f"{prefix}`{table}`")
+    database, table = split_name(name)
+    publish_tables(spark, database or spark.catalog.currentDatabase(), {table: df}, {table: partition_by or []})
 
 
-def repoint_partitions(spark: SparkSession, table: str) -> None:
-    """Point each partition of a renamed table at the table's own directory.
+def publish_tables(
+    spark: SparkSession,
+    database: str,
+    frames: dict[str, DataFrame],
+    partition_by: dict[str, list[str]] | None = None,
+) -> None:
+    """Replace or create the tables ``frames`` of ``database``, all or none.
 
-    Renaming a managed table moves its directory, but the catalog keeps the
-    old directory as each partition's location.
+    All contents are written before any table changes, so ``frames`` may read the tables
+    that they replace, and a failure leaves every table as it was. A reader finds each
+    table's old or new contents at any time, unless its columns change: then the table is
+    missing between two renames. Queries that still read old files when they are removed
+    must be run again.
     """
-    location = (
-        spark.sql(f"DESCRIBE FORMATTED {table}").filter(F.col("col_name") == "Location").collect()[0][1]
-    )
-    for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        pairs = [part.split("=", 1) for part in spec.split("/")]
-        clause = ", ".join(f"`{k}` = '{unquote(v)}'" for k, v in pairs)
-        spark.sql(f"ALTER TABLE {table} PARTITION ({clause}) SET LOCATION '{location}/{spec}'")
+    staging = stage_tables(spark, database, frames, partition_by)
+    publish_staged(spark, database, staging)
+
+
+def stage_tables(
+    spark: SparkSession,
+    database: str,
+    frames: dict[str, DataFrame],
+    partition_by: dict[str, list[str]] | None = None,
+) -> dict[str, str]:
+    """Write ``frames`` to staging tables of one publication; return their names by table."""
+    run = uuid.uuid4().hex[:10]
+    staging = {table: f"{table}{STAGING_MARK}new_{run}" for table in frames}
+    try:
+        for table, df in frames.items():
+            target = quote_name(f"{quote_name(database)}.{staging[table]}")
+            save_table(df, target, "errorifexists", (partition_by or {}).get(table))
+    except BaseException:
+        discard_staged(spark, database, staging)
+        raise
+    return staging
+
+
+def discard_staged(spark: SparkSession, database: str, staging: dict[str, str]) -> None:
+    """Drop the staging tables of a publication that shall not happen."""
+    for name in staging.values():
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(database)}.`{name}` PURGE")
+
+
+def publish_staged(spark: SparkSession, database: str, staging: dict[str, str]) -> None:
+    """Put complete staging tables in place of their tables. If stopped, ``remove_leftovers`` ends it."""
+    for name in list(staging.values())[:1]:
+        run = name.rpartition("_")[2]
+        spark.sql(f"ALTER DATABASE {quote_name(database)} SET DBPROPERTIES ('{_COMPLETE}' = '{run}')")
+    for table, name in staging.items():
+        _put_in_place(spark, quote_name(database), table, name)
+
+
+def _put_in_place(spark: SparkSession, database: str, table: str, staging: str) -> None:
+    target, new = f"{database}.`{table}`", f"{database}.`{staging}`"
+    if not spark.catalog.tableExists(target):
+        spark.sql(f"ALTER TABLE {new} RENAME TO {target}")
+        return
+    old, made = described(spark, target), described(spark, new)
+    alike = all(old.get(k) == made.get(k) for k in ("columns", "partition_columns", "partition_provider", "type"))
+    # A stopped run may have pointed the table at the new folder already, or the staging table at the old one.
+    swapped = made["location"] in (old["location"], made.get("table_properties", {}).get(_LEAVES))
+    if alike and not swapped:
+        _set(spark, new, f"TBLPROPERTIES ('{_LEAVES}' = {_text(old['location'])})")
+        _set(spark, target, f"LOCATION {_text(made['location'])}")
+    elif not swapped:
+        retired = f"{database}.`{staging.replace(STAGING_MARK + 'new_', STAGING_MARK + 'old_')}`"
+        spark.sql(f"ALTER TABLE {target} RENAME TO {retired}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {target}")
+        new = retired
+    _drop_staging(spark, new, target)
+
+
+def _set(spark: SparkSession, table: str, what: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET {what}")
+
+
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _drop_staging(spark: SparkSession, staging: str, target: str) -> None:
+    """Drop a staging table with its files; if ``target`` uses these, with the files that it left."""
+    made = described(spark, staging)
+    if spark.catalog.tableExists(target) and described(spark, target).get("location") == made["location"]:
+        _set(spark, staging, f"LOCATION {_text(made['table_properties'][_LEAVES])}")
+    spark.sql(f"DROP TABLE IF EXISTS {staging} PURGE")
 
 
 def remove_leftovers(spark: SparkSession, database: str) -> list[str]:
-    """Finish or undo swaps a stopped run left in ``database``; return what was dropped.
+    """End the publications that a stopped run left in ``database``; return the staging tables found.
 
-    A retired copy whose table is missing is renamed back (the swap stopped
-    between its two renames); every other staging table is dropped.
+    Staging tables of a publication that was complete are put in place; others are
+    dropped. A retired copy whose table is missing gets its name back.
     """
-    names = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
-    present = set(names)
-    dropped = []
-    for n in names:
-        if STAGING_MARK not in n:
-            continue
-        base, _, tail = n.partition(STAGING_MARK)
-        if tail.startswith("old_") and base not in present:
-            spark.sql(f"ALTER TABLE `{database}`.`{n}` RENAME TO `{database}`.`{base}`")
-            present.add(base)
-            continue
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{n}` PURGE")
-        dropped.append(n)
-    return dropped
+    found = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary and STAGING_MARK in t.name)
+    if not found:
+        return []
+    quoted = quote_name(database)
+    properties = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED {quoted}").collect()}.get("Properties", "")
+    for name in found:  # new tables come before old ones
+        table, _, kind = name.partition(STAGING_MARK)
+        target = f"{quoted}.`{table}`"
+        if kind.startswith("new_") and f"({_COMPLETE},{kind[4:]})" in properties:
+            _put_in_place(spark, quoted, table, name)
+        elif kind.startswith("old_") and not spark.catalog.tableExists(target):
+            spark.sql(f"ALTER TABLE {quoted}.`{name}` RENAME TO {target}")
+        else:
+            _drop_staging(spark, f"{quoted}.`{name}`", target)
+    return found
 
 
 def create_table(spark: SparkSession, name: str, schema) -> DataFrame:
