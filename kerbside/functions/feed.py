@@ -88,7 +88,9 @@ def parse(lines: DataFrame, text: str = "text") -> DataFrame:
             F.lit("bad_value"),
         )
     )
-    return converted.select(*base, *typed, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
+    # Filters on what a generator returns stay above it, so no filter repeats the parsing.
+    found = F.struct(*typed, reason.alias("reason"), reason.isNull().alias("valid"))
+    return converted.select(*base, F.inline(F.array(found)))
 
 
 def classify(feed: DataFrame) -> DataFrame:

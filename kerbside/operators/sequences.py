@@ -104,3 +104,20 @@ def next_by_time(df: DataFrame, key: str, ts: str, carry: list[str], name: str =
     payload = F.struct(F.col("_rev_day"), F.col("_rev_time"), *[F.col(c) for c in [ts] + carry])
     out = prefix_before(staged, key, ["_rev_day", "_rev_time"], {name: ("max", payload)})
     return out.drop("_rev_day", "_rev_time")
+
+
+def state_at(moments: DataFrame, changes: DataFrame, key: str, at: str, change: str) -> DataFrame:
+    """For each distinct (``key``, ``at``) of ``moments``, the latest change up to then.
+
+    ``changes`` holds ``key``, ``at`` and a struct ``change``, of which the greatest of a
+    moment wins; null if there is none yet. Both tables become one stream of a row per key
+    and moment, over which the greatest struct is carried forward. So ``change`` must
+    start with its time, and ``at`` should be coarse, such as a day: a key then has few
+    rows, however many changes or uses it has.
+    """
+    kind = changes.schema[change].dataType
+    asked = moments.select(key, at, F.lit(None).cast(kind).alias(change), F.lit(True).alias("_asked")).distinct()
+    stream = asked.unionByName(changes.select(key, at, change, F.lit(False).alias("_asked")))
+    steps = stream.groupBy(key, at).agg(F.max(change).alias(change), F.max("_asked").alias("_asked"))
+    so_far = Window.partitionBy(key).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+    return steps.withColumn(change, F.max(change).over(so_far)).filter("_asked").drop("_asked")

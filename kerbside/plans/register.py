@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from kerbside.config import new_database, read_input
 from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.custom import map_cogroups
-from kerbside.operators.sequences import next_by_time
+from kerbside.operators.sequences import next_by_time, state_at
 from kerbside.plans.flagship import passes_by_colour_of
+from kerbside.plans.histories import by_vehicle_day
 from kerbside.warehouse import tables
 
 ATTRIBUTES = ["make", "model", "colour", "fuel_type", "cylinder_capacity", "first_use_date"]
@@ -55,7 +56,7 @@ def winning_events(updates: DataFrame) -> DataFrame:
     return updates.groupBy("vehicle_id").agg(F.max(event_struct(updates)).alias("w"))
 
 
-def _winning_event_sql(where: str = "") -> str:
+def winning_event_sql(where: str = "") -> str:
     return f"""
   SELECT * FROM (
     SELECT *, row_number() OVER (
@@ -69,7 +70,7 @@ def _winning_event_sql(where: str = "") -> str:
 
 def _applied_sql(where: str = "") -> str:
     return f"""
-WITH w AS ({_winning_event_sql(where)}),
+WITH w AS ({winning_event_sql(where)}),
 v AS (SELECT DISTINCT * FROM vehicles)
 SELECT coalesce(w.vehicle_id, v.vehicle_id) AS vehicle_id,
        CASE WHEN w.vehicle_id IS NULL THEN v.make ELSE w.make END AS make,
@@ -290,3 +291,54 @@ def register_cogroup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(event_struct(updates)).alias("w"), F.count(F.lit(1)).alias("n_events")
     ).select("vehicle_id", F.col("w.prio").alias("prio"), *[F.col(f"w.{c}").alias(c) for c in ATTRIBUTES], "n_events")
     return map_cogroups(reg, reduced, ["vehicle_id"], merge_vehicle, MERGED_SCHEMA)
+
+
+_AT_TEST_SQL = ", ".join(
+    f"CASE WHEN e.vehicle_id IS NULL THEN v.{c} WHEN e.change_type <> 'D' THEN e.{c} END AS {c}" for c in ATTRIBUTES
+)
+
+TESTS_WITH_DETAILS_AT_TEST_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM tests),
+v AS (SELECT DISTINCT * FROM vehicles),
+e AS (
+  SELECT * FROM (
+    SELECT u.*, d.test_date, row_number() OVER (
+      PARTITION BY d.vehicle_id, d.test_date
+      ORDER BY changed_at DESC, {_PRIORITY_SQL} DESC, make DESC NULLS LAST, model DESC NULLS LAST,
+               colour DESC NULLS LAST, fuel_type DESC NULLS LAST, cylinder_capacity DESC NULLS LAST,
+               first_use_date DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT vehicle_id, test_date FROM t) d
+    JOIN vehicle_updates u ON u.vehicle_id = d.vehicle_id AND u.changed_at <= CAST(d.test_date AS TIMESTAMP))
+  WHERE rn = 1)
+SELECT t.test_id, t.vehicle_id, t.test_date, t.test_result,
+       coalesce(e.change_type <> 'D', v.vehicle_id IS NOT NULL) AS registered, {_AT_TEST_SQL}
+FROM t LEFT JOIN v ON v.vehicle_id = t.vehicle_id
+LEFT JOIN e ON e.vehicle_id = t.vehicle_id AND e.test_date = t.test_date
+"""
+
+
+def details_at_test(tests: DataFrame, vehicles: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each test with its vehicle's register row as it stood when the test day began.
+
+    An event counts from the first day that begins at or after it. Tests and events meet
+    as one row per vehicle and day, and the tests then join these rows by both, so a
+    vehicle with very many tests is spread over its days.
+    """
+    placed = by_vehicle_day(tests)
+    day = F.to_date("changed_at")
+    counts_from = F.when(F.col("changed_at") > day.cast("timestamp_ntz"), F.date_add(day, 1)).otherwise(day)
+    events = updates.select("vehicle_id", counts_from.alias("test_date"), event_struct(updates).alias("w"))
+    state = state_at(placed, events, "vehicle_id", "test_date", "w")
+    reg = distinct_rows(vehicles, "vehicle_id").select("vehicle_id", F.lit(True).alias("_stored"), *ATTRIBUTES)
+    deleted = F.col("w.prio") == CHANGE_PRIORITY["D"]
+    details = state.join(reg, "vehicle_id", "left").select(
+        "vehicle_id", "test_date", F.coalesce(~deleted, "_stored", F.lit(False)).alias("registered"),
+        *[F.when(F.col("w").isNull(), F.col(c)).when(~deleted, F.col(f"w.{c}")).alias(c) for c in ATTRIBUTES],
+    )
+    return placed.select("test_id", "vehicle_id", "test_date", "test_result").join(details, ["vehicle_id", "test_date"]).select(
+        "test_id", "vehicle_id", "test_date", "test_result", "registered", *ATTRIBUTES
+    )
+
+
+def tests_with_details_at_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return details_at_test(*(read_input(spark, data_dir, name) for name in ("tests", "vehicles", "vehicle_updates")))

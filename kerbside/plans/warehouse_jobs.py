@@ -183,7 +183,6 @@ def write_tests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{db}.tests_by_month"
     rows = read_input(spark, data_dir, "tests").withColumn("test_month", dates.month_label(F.col("test_date")))
     tables.replace_table(spark, rows, target, partition_by=["test_month"])
-    tables.replace_table(spark, rows, target, partition_by=["test_month"])
     return spark.table(target)
 
 

@@ -32,6 +32,11 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{p}`" for p in parts)
 
 
+def quote_column(name: str) -> str:
+    """Quote a column name as a whole, dots and back quotes included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def split_name(name: str) -> tuple[str | None, str]:
     parts = name.split(".")
     return (".".join(parts[:-1]) or None, parts[-1])
@@ -85,33 +90,33 @@ def publish_tables(
     missing between two renames. Queries that still read old files when they are removed
     must be run again.
     """
-    staging = stage_tables(spark, database, frames, partition_by)
-    publish_staged(spark, database, staging)
+    with publication(spark, database) as stage:
+        for table, df in frames.items():
+            stage(table, df, (partition_by or {}).get(table))
 
 
-def stage_tables(
-    spark: SparkSession,
-    database: str,
-    frames: dict[str, DataFrame],
-    partition_by: dict[str, list[str]] | None = None,
-) -> dict[str, str]:
-    """Write ``frames`` to staging tables of one publication; return their names by table."""
-    run = uuid.uuid4().hex[:10]
-    staging = {table: f"{table}{STAGING_MARK}new_{run}" for table in frames}
-    try:
-        for table, df in frames.items():
-            target = quote_name(f"{quote_name(database)}.{staging[table]}")
-            save_table(df, target, "errorifexists", (partition_by or {}).get(table))
-    except BaseException:
-        discard_staged(spark, database, staging)
-        raise
-    return staging
+@contextlib.contextmanager
+def publication(spark: SparkSession, database: str):
+    """Publish the tables that the block stages, all at its end, or none if it fails.
+
+    The block's value is a function of (table, df, partition_by=None). It stores ``df`` as
+    the table's new contents and returns them, so later tables can be made from them.
+    """
+    run, staging = uuid.uuid4().hex[:10], {}
 
+    def stage(table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        staging[table] = f"{table}{STAGING_MARK}new_{run}"
+        target = f"{quote_name(database)}.`{staging[table]}`"
+        save_table(df, target, "errorifexists", partition_by)
+        return spark.table(target)
 
-def discard_staged(spark: SparkSession, database: str, staging: dict[str, str]) -> None:
-    """Drop the staging tables of a publication that shall not happen."""
-    for name in staging.values():
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(database)}.`{name}` PURGE")
+    try:
+        yield stage
+    except Exception:
+        for name in staging.values():
+            spark.sql(f"DROP TABLE IF EXISTS {quote_name(database)}.`{name}` PURGE")
+        raise
+    publish_staged(spark, database, staging)
 
 
 def publish_staged(spark: SparkSession, database: str, staging: dict[str, str]) -> None:
