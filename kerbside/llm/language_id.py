@@ -198,7 +198,8 @@ def fit(
             texts = [folded(t.as_py()) for t in batch]
             yield pa.array([[*own.nats(t), len(t)] if t else None for t in texts], pa.list_(pa.float64()))
 
-    shown = sample.filter(held).select("lang", needed("text").alias("nats")).filter("nats is not null").collect()
+    # A filter on the result would compute it twice, in a second Python worker for each task.
+    shown = [r for r in sample.filter(held).select("lang", needed("text").alias("nats")).collect() if r.nats]
     usual, spread = {}, {}
     for place, lang in enumerate(models.languages):
         own = np.array([(r.nats[place], r.nats[-1]) for r in shown if r.lang == lang]).reshape(-1, 2)
