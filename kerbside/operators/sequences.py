@@ -8,7 +8,7 @@ would put a key's whole history on one task, and one vehicle may hold a large
 share of all tests.
 
 ``prefix_before`` splits each key's sequence by a coarse column that the order
-starts with (a date). A window per (key, split) handles rows inside a split; a
+starts with (a date, and pieces of a busy day). A window per (key, split) handles rows inside a split; a
 second window runs over one summary row per (key, split) for everything in
 earlier splits; the two are joined and combined. The first window's groups
 are a key's rows of one day; the second's are bounded by the number of days.
@@ -27,18 +27,18 @@ def prefix_before(
     key: str,
     order: list[str],
     outputs: dict[str, tuple[str, Column]],
-    split: str | None = None,
+    split: list[str] | None = None,
 ) -> DataFrame:
     """Add, per row, aggregates over the rows of its ``key`` strictly before it in ``order``.
 
     ``outputs`` maps a new column name to ``(kind, expression)`` with kind 'max'
-    or 'sum'. ``order`` must be unique within a key. ``split`` defaults to the
-    first order column. A 'max' with no earlier rows is null; a 'sum' is 0.
+    or 'sum'. ``order`` must be unique within a key. ``split``, the columns that
+    divide a key's rows, defaults to all of ``order`` but its last column. A 'max' with no earlier rows is null; a 'sum' is 0.
     """
-    split = split or order[0]
-    if order[0] != split:
-        raise ValueError("the order must start with the split column")
-    inner = Window.partitionBy(key, split).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    split = split or order[:-1]
+    if not split or order[: len(split)] != split:
+        raise ValueError("the order must start with the split columns")
+    inner = Window.partitionBy(key, *split).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     tmp = {name: f"_pb_{i}" for i, name in enumerate(outputs)}
     staged = df.select(
         "*",
@@ -57,15 +57,15 @@ def prefix_before(
         before, own = F.col(f"{tmp[name]}_in"), F.col(f"{tmp[name]}_v")
         through = F.greatest(before, own) if kind == "max" else F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0))
         totals.append(F.max_by(through, last).alias(f"{tmp[name]}_g"))
-    groups = within.groupBy(key, split).agg(*totals)
-    outer = Window.partitionBy(key).orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
+    groups = within.groupBy(key, *split).agg(*totals)
+    outer = Window.partitionBy(key).orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     earlier = groups.select(
-        F.col(key).alias("_pb_key"), F.col(split).alias("_pb_split"),
+        *[F.col(c).alias(f"_pb_of_{c}") for c in (key, *split)],
         *[AGGREGATES[kind](F.col(f"{tmp[name]}_g")).over(outer).alias(f"{tmp[name]}_out") for name, (kind, _) in outputs.items()],
     )
     # Null-safe keys: null keys keep their prefixes, and both branches read the
     # same input plan, so its shuffle is shared.
-    on = within[key].eqNullSafe(earlier["_pb_key"]) & within[split].eqNullSafe(earlier["_pb_split"])
+    on = [within[c].eqNullSafe(earlier[f"_pb_of_{c}"]) for c in (key, *split)]
     joined = within.join(earlier, on, "left")
     combined = []
     for name, (kind, _) in outputs.items():
@@ -78,6 +78,28 @@ def prefix_before(
     return joined.select(*[c for c in joined.columns if c not in drop], *combined)
 
 
+def with_pieces(df: DataFrame, group: list[str], order: str, most_rows: int, name: str = "piece") -> DataFrame:
+    """Number pieces of about ``most_rows`` rows within each group of more rows, along ``order``.
+
+    Pieces are ranges of ``order``, so a value's copies share one. Smaller groups are
+    piece 0. Without groups above the limit, ``df`` comes back without the column.
+    There are at most ``rows / most_rows`` such groups, and about as many pieces.
+    """
+    if df.count() <= most_rows:
+        return df
+    sizes = df.groupBy(*group).agg(F.count("*").alias("n")).filter(F.col("n") > most_rows)
+    largest = sizes.agg(F.max("n")).first()[0]
+    if largest is None:
+        return df
+    pieces = -(-largest // most_rows)
+    large = df.join(F.broadcast(sizes.select(*group)), group, "left_semi")
+    ends = F.percentile_approx(order, [i / pieces for i in range(1, pieces)], 100 * pieces)
+    bounds = large.groupBy(*group).agg(ends.alias("_ends"))
+    place = F.coalesce(F.size(F.filter("_ends", lambda end: end < F.col(order))), F.lit(0))
+    found = df.join(F.broadcast(bounds), group, "left").withColumn(name, F.when(F.col("_ends").isNull(), 0).otherwise(place))
+    return found.select(*df.columns, name)
+
+
 def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], name: str = "prev") -> DataFrame:
     """Add ``name``: a struct of the ``order`` and ``carry`` columns of the preceding row of the key."""
     fields = list(dict.fromkeys(order + carry))

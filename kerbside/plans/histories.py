@@ -3,7 +3,7 @@
 Tests are taken once each (re-delivered repeats collapsed) and ordered per
 vehicle by test date, then test id. Steps along that order use the prefix
 operators of ``kerbside.operators.sequences``, which spread a busy vehicle's
-history over one task per test day.
+history over its test days, and a very busy day over ranges of test ids.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from kerbside.config import read_input
 from kerbside.operators.aggregates import distinct_rows
-from kerbside.operators.sequences import prefix_before, previous_row
+from kerbside.operators.sequences import prefix_before, previous_row, with_pieces
 
-ORDER = ["test_date", "test_id"]
+# Most tests of one vehicle's day that one task orders.
+DAY_ROWS = 1_000_000
 
 
 def by_vehicle_day(tests: DataFrame) -> DataFrame:
@@ -23,10 +24,18 @@ def by_vehicle_day(tests: DataFrame) -> DataFrame:
 
     A test's copies share vehicle and date, so collapsing them within this
     placement needs no further shuffle, and the day-split prefix windows
-    downstream run on the same placement: the tests are shuffled once.
+    downstream run on the same placement: the tests are shuffled once. If a
+    vehicle has more than ``DAY_ROWS`` tests on a day, the column ``piece``
+    divides them further.
     """
-    placed = tests.repartition("vehicle_id", "test_date")
-    return distinct_rows(placed, ["vehicle_id", "test_date", "test_id"])
+    pieced = with_pieces(tests, ["vehicle_id", "test_date"], "test_id", DAY_ROWS)
+    keys = ["vehicle_id", *order_of(pieced)]
+    return distinct_rows(pieced.repartition(*keys[:-1]), keys)
+
+
+def order_of(tests: DataFrame) -> list[str]:
+    """The order of a vehicle's tests; all but the last column divide them among tasks."""
+    return ["test_date", *(c for c in tests.columns if c == "piece"), "test_id"]
 
 
 def _distinct_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ FROM p
 
 
 def mileage_between(tests: DataFrame) -> DataFrame:
-    t = previous_row(tests, "vehicle_id", ORDER, ["test_mileage"])
+    t = previous_row(tests, "vehicle_id", order_of(tests), ["test_mileage"])
     return t.select(
         "test_id", "vehicle_id", "test_date",
         F.col("prev.test_id").alias("prev_test_id"),
@@ -72,7 +81,7 @@ FROM p WHERE test_mileage < prev GROUP BY vehicle_id
 def odometer_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
     t = by_vehicle_day(read_input(spark, data_dir, "tests").filter(usable))
-    p = previous_row(t, "vehicle_id", ORDER, ["test_mileage"])
+    p = previous_row(t, "vehicle_id", order_of(t), ["test_mileage"])
     drops = p.filter(F.col("test_mileage") < F.col("prev.test_mileage")).select(
         "vehicle_id", "test_date", (F.col("prev.test_mileage") - F.col("test_mileage")).alias("drop")
     )
@@ -138,7 +147,7 @@ def retest_after_failure_asof(spark: SparkSession, data_dir: str, within_days: i
     """
     t = _distinct_tests(spark, data_dir)
     fail = F.when(F.col("test_result") == "F", F.struct("test_date", "test_id"))
-    p = prefix_before(t, "vehicle_id", ORDER, {"last_fail": ("max", fail)})
+    p = prefix_before(t, "vehicle_id", order_of(t), {"last_fail": ("max", fail)})
     r = p.filter(F.col("test_type") == "RT")
     recent = F.col("last_fail").isNotNull() & (
         F.datediff("test_date", "last_fail.test_date") <= within_days
@@ -178,9 +187,10 @@ def retest_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     previous day's last result and the starts before it.
     """
     t = _distinct_tests(spark, data_dir)
-    in_day = Window.partitionBy("vehicle_id", "test_date").orderBy("test_id")
+    day = order_of(t)[:-1]
+    in_day = Window.partitionBy("vehicle_id", *day).orderBy("test_id")
     rows = t.select(
-        "test_id", "vehicle_id", "test_date", "test_type", "test_result",
+        "test_id", "vehicle_id", *day, "test_type", "test_result",
         F.row_number().over(in_day).alias("_pos"),
         F.lag("test_result").over(in_day).alias("_prev_in_day"),
     )
@@ -188,23 +198,23 @@ def retest_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn(
         "_root_in", ~(is_retest & F.coalesce(F.col("_prev_in_day") == "F", F.lit(False)))
     )
-    days = rows.groupBy("vehicle_id", "test_date").agg(
+    days = rows.groupBy("vehicle_id", *day).agg(
         F.max_by("test_result", "test_id").alias("_last_result"),
         F.min_by("test_type", "test_id").alias("_first_type"),
         F.count_if((F.col("_pos") > 1) & F.col("_root_in")).alias("_inner_roots"),
     )
-    by_day = Window.partitionBy("vehicle_id").orderBy("test_date")
+    by_day = Window.partitionBy("vehicle_id").orderBy(*day)
     prev_last = F.lag("_last_result").over(by_day)
     days = days.withColumn(
         "_root_first", ~((F.col("_first_type") == "RT") & F.coalesce(prev_last == "F", F.lit(False)))
     ).withColumn("_day_roots", F.col("_inner_roots") + F.col("_root_first").cast("long"))
     days = days.select(
-        F.col("vehicle_id").alias("_v"), F.col("test_date").alias("_d"), "_root_first",
+        *[F.col(c).alias(f"_of_{c}") for c in ("vehicle_id", *day)], "_root_first",
         F.coalesce(F.sum("_day_roots").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "_roots_before"
         ),
     )
-    on = rows["vehicle_id"].eqNullSafe(days["_v"]) & rows["test_date"].eqNullSafe(days["_d"])
+    on = [rows[c].eqNullSafe(days[f"_of_{c}"]) for c in ("vehicle_id", *day)]
     joined = rows.join(days, on, "left")
     root = F.when(F.col("_pos") == 1, F.col("_root_first")).otherwise(F.col("_root_in")).cast("long")
     chained = joined.withColumn("_root", root).withColumn(
@@ -249,7 +259,7 @@ def area_retest_rate(spark: SparkSession, data_dir: str, within_days: int = 30)
     prefix operator; the failures it follows are counted by their own area.
     """
     t = _distinct_tests(spark, data_dir)
-    p = previous_row(t, "vehicle_id", ORDER, ["test_type", "test_result", "postcode_area"])
+    p = previous_row(t, "vehicle_id", order_of(t), ["test_type", "test_result", "postcode_area"])
     retests = p.filter(
         (F.col("test_type") == "RT")
         & (F.col("prev.test_type") == "NT")

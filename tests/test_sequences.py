@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kerbside.config import new_run_dir, read_input
 from kerbside.operators.sequences import prefix_before, previous_row
+from kerbside.plans import histories
 
 
 def _frame(spark):
@@ -68,3 +71,22 @@ def test_next_by_time_equals_lead(spark):
 
 def _text(row):
     return tuple(str(x) for x in row)
+
+
+def test_busy_days_are_divided_and_change_no_result(spark, small_dir, monkeypatch):
+    """A vehicle with half of all tests on one day gets several tasks, and the same rows as before."""
+    tests = read_input(spark, small_dir, "tests")
+    busy = F.col("test_id") % 2 == 0
+    tests = tests.withColumn("vehicle_id", F.when(busy, 7).otherwise(F.col("vehicle_id")))
+    tests = tests.withColumn("test_date", F.when(busy, F.lit("2023-05-05").cast("date")).otherwise(F.col("test_date")))
+    folder = new_run_dir(spark, "t-busy")
+    tests.write.parquet(f"{folder}/tests.parquet")
+    queries = [
+        histories.mileage_between_tests, histories.odometer_rollback, histories.test_episodes,
+        histories.retest_after_failure_asof, histories.retest_chain_resolution, histories.area_retest_rate,
+    ]
+    whole = [Counter(map(tuple, q(spark, folder).collect())) for q in queries]
+    monkeypatch.setattr(histories, "DAY_ROWS", 400)
+    sizes = histories.by_vehicle_day(spark.read.parquet(f"{folder}/tests.parquet")).groupBy("vehicle_id", "test_date", "piece").count()
+    assert sizes.filter("vehicle_id = 7").count() > 5 and sizes.agg(F.max("count")).first()[0] <= 440
+    assert [Counter(map(tuple, q(spark, folder).collect())) for q in queries] == whole
