@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.config import new_run_dir, read_input
 from kerbside.llm import bpe, decontamination, language_id, secret_scan, simhash
@@ -18,8 +19,8 @@ from kerbside.llm.tokenizer_file import default_folder
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; texts without letters or in no such language go."""
     fitted = language_id.fit(docs)
-    found = language_id.with_language(docs, fitted, name="_language")
-    return found.filter("_language.accepted").drop("_language")
+    rows = docs.select(F.struct("*").alias("row"))
+    return language_id.with_language(rows, fitted, text_col="row.text").filter("language.accepted").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
