@@ -18,9 +18,9 @@ FEED_COLUMNS = (
     "test_type", "test_result", "test_mileage", "postcode_area",
 )
 
-# Split on commas that are followed by an even number of quotes, i.e. outside quotes.
-# The possessive group keeps the matcher from recursing once per quote.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*+[^"]*$)'
+# One field after its comma: plain characters and quoted parts, which may hold commas; a
+# quote that nothing closes reaches to the line's end. Each character is read once.
+FIELD = r'(?s),((?:[^",]++|"[^"]*+(?:"|$))*+)'
 
 TEST_TYPES = ("NT", "RT")
 TEST_RESULTS = ("P", "F", "PRS", "ABA")
@@ -54,7 +54,7 @@ def parse(lines: DataFrame, text: str = "text") -> DataFrame:
     repeated inside every conditional that reads a field.
     """
     base = list(lines.columns)
-    split = lines.select("*", F.split(F.col(text), SPLIT_OUTSIDE_QUOTES, -1).alias("_fields"))
+    split = lines.select("*", F.regexp_extract_all(F.concat(F.lit(","), F.col(text)), F.lit(FIELD)).alias("_fields"))
     cleaned = split.select(
         *base,
         F.size("_fields").alias("_n"),

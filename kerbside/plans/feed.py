@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kerbside.config import new_database, read_input
+from kerbside.config import cut_lineage, new_database, read_input
 from kerbside.functions import feed as rules
 from kerbside.operators.aggregates import distinct_rows, latest_per_key
 from kerbside.operators.custom import map_table
@@ -193,22 +194,27 @@ FEED_FILE_COLUMN = "feed_file"
 STARTING_ROWS = "(starting rows)"
 
 
-def append_files(spark: SparkSession, target: str, feed: DataFrame, files: list[str]) -> DataFrame:
-    """Append the valid tests of the named feed files to ``target`` exactly once.
+def appended_files_table(target: str) -> str:
+    """Name of the table that lists the feed files already appended to ``target``."""
+    return f"{target}_appended_files"
 
-    ``target`` is partitioned by ``feed_file`` (``STARTING_ROWS`` for rows that
-    did not come from the feed). Each file's rows are written by overwriting its own
-    partition, so a file is recorded by its partition, a rerun skips it, and a
-    stopped write that is retried cannot double it.
+
+def append_files(spark: SparkSession, target: str, feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Append the valid tests of the feed files in ``files.file_name`` to ``target`` exactly once.
+
+    A stored list of appended files, matched by joins, tells which are new. ``target`` is
+    partitioned by ``feed_file`` (``STARTING_ROWS`` for rows that did not come from the
+    feed), and each new file overwrites its own partition before it is listed. A run
+    stopped in between repeats that file, and nothing is doubled.
     """
-    done = {r[0] for r in spark.table(target).select(FEED_FILE_COLUMN).distinct().collect()}
-    wanted = [f for f in dict.fromkeys(files) if f not in done]
-    if wanted:
-        valid, _ = ingest(feed.filter(F.col("file_name").isin(wanted)))
-        columns = spark.table(target).columns
-        rows = valid.withColumn(FEED_FILE_COLUMN, F.col("file_name")).select(*columns)
-        with tables.session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            rows.write.mode("overwrite").insertInto(target)
+    appended = appended_files_table(target)
+    names = files.select("file_name").distinct().join(spark.table(appended), "file_name", "left_anti")
+    new = cut_lineage(spark, names)
+    valid, _ = ingest(feed.join(new, "file_name", "left_semi"))
+    rows = valid.withColumn(FEED_FILE_COLUMN, F.col("file_name")).select(*spark.table(target).columns)
+    with tables.session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.mode("overwrite").insertInto(target)
+    new.write.mode("append").insertInto(appended)
     return spark.table(target).select(*TEST_COLUMNS)
 
 
@@ -217,14 +223,15 @@ def stored_tests_for_append(spark: SparkSession, tests: DataFrame, target: str)
     tests.select(*TEST_COLUMNS).withColumn(FEED_FILE_COLUMN, F.lit(STARTING_ROWS)).write.format("parquet").partitionBy(
         FEED_FILE_COLUMN
     ).saveAsTable(target)
+    tables.create_table(spark, appended_files_table(target), T.StructType().add("file_name", "string"))
 
 
 def append_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every feed file to a stored copy of tests, naming each file twice."""
+    """Append some feed files to a stored copy of tests, then all of them, each named twice."""
     db = new_database(spark, "append")
     target = f"{db}.tests"
     stored_tests_for_append(spark, read_input(spark, data_dir, "tests"), target)
     feed = read_input(spark, data_dir, "test_feed")
-    files = sorted(r[0] for r in feed.select("file_name").distinct().collect())
-    append_files(spark, target, feed, files[: len(files) // 2 + 1])
-    return append_files(spark, target, feed, files + files)
+    files = feed.select("file_name").distinct()
+    append_files(spark, target, feed, files.filter(F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0))
+    return append_files(spark, target, feed, files.unionAll(files))

@@ -264,33 +264,33 @@ MERGED_SCHEMA = REGISTER_SCHEMA + ", n_events bigint"
 
 
 def merge_vehicle(register_rows: pa.Table, event_rows: pa.Table) -> pa.Table:
-    """Merge one vehicle's register row and its reduced events.
+    """Merge one vehicle's register rows and all of its events.
 
-    ``event_rows`` holds at most one row: the winning event's fields and the
-    number of distinct events. A winning delete removes the vehicle.
+    Repeated events count once. The latest event gives the vehicle's row; if it is a
+    delete, the vehicle has none. Ties go to the greatest priority, then attributes.
     """
     if event_rows.num_rows == 0:
         out = register_rows.select(REGISTER_COLUMNS)
         return out.append_column("n_events", pa.array([0] * out.num_rows, pa.int64()))
-    if pc.equal(event_rows.column("prio"), CHANGE_PRIORITY["D"])[0].as_py():
-        return event_rows.select(REGISTER_COLUMNS + ["n_events"]).slice(0, 0)
-    return event_rows.select(REGISTER_COLUMNS + ["n_events"])
+    events = event_rows
+    if events.num_rows > 1:
+        events = events.group_by(events.column_names).aggregate([])
+        order = [(c, "descending") for c in ("changed_at", "prio", *ATTRIBUTES)]
+        events = events.take(pc.sort_indices(events, order, null_placement="at_end"))
+    winner = events.slice(0, 0 if events.column("prio")[0].as_py() == CHANGE_PRIORITY["D"] else 1)
+    return winner.select(REGISTER_COLUMNS).append_column("n_events", pa.array([events.num_rows] * winner.num_rows, pa.int64()))
 
 
 def register_cogroup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge register and change feed per vehicle in a user-defined cogroup operator.
 
-    Both inputs are reduced per vehicle before they meet (one register row; one
-    winning event plus the count of distinct events), so no group the operator
-    receives grows with a vehicle's number of events.
+    The operator gets a vehicle's register rows and its whole list of events together. A
+    vehicle has few events in its life, so a group stays small however large the feed is.
     """
     reg = distinct_rows(read_input(spark, data_dir, "vehicles"), "vehicle_id").select(*REGISTER_COLUMNS)
     updates = read_input(spark, data_dir, "vehicle_updates")
-    distinct_events = updates.distinct()
-    reduced = distinct_events.groupBy("vehicle_id").agg(
-        F.max(event_struct(updates)).alias("w"), F.count(F.lit(1)).alias("n_events")
-    ).select("vehicle_id", F.col("w.prio").alias("prio"), *[F.col(f"w.{c}").alias(c) for c in ATTRIBUTES], "n_events")
-    return map_cogroups(reg, reduced, ["vehicle_id"], merge_vehicle, MERGED_SCHEMA)
+    events = updates.withColumn("prio", priority(F.col("change_type")))
+    return map_cogroups(reg, events, ["vehicle_id"], merge_vehicle, MERGED_SCHEMA)
 
 
 _AT_TEST_SQL = ", ".join(

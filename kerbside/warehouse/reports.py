@@ -109,8 +109,8 @@ INVENTORY_SCHEMA = "catalog string, database string, table_name string, is_tempo
 def inventory(spark: SparkSession, catalog: str | None = None, database: str | None = None) -> DataFrame:
     """Catalogs, databases and tables visible to the session.
 
-    Narrow to one catalog and/or one database (case-insensitive); an unknown
-    database fails. Temporary views are listed once, with a null database.
+    Narrow to one catalog and/or one database (case-insensitive); a
+    database that none of the catalogs has fails. Temporary views are listed once, with a null database.
     """
     current_catalog = spark.catalog.currentCatalog()
     catalogs = [c.name for c in spark.catalog.listCatalogs()]
@@ -121,25 +121,28 @@ def inventory(spark: SparkSession, catalog: str | None = None, database: str | N
         catalogs = wanted
     rows = set()
     temps = set()
+    found = database is None
     for cat in catalogs:
         if cat != current_catalog:
             spaces = [r[0] for r in spark.sql(f"SHOW NAMESPACES IN `{cat}`").collect()]
             for space in spaces:
                 if database is None or space.lower() == database.lower():
+                    found = True
                     shown = spark.sql(f"SHOW TABLES IN `{cat}`.{space}").collect()
                     rows |= {(cat, space, t.tableName.lower(), False) for t in shown if not t.isTemporary}
             continue
         dbs = [d.name for d in spark.catalog.listDatabases()]
         if database is not None:
-            if not spark.catalog.databaseExists(database):
-                raise ValueError(f"unknown database {database}")
             dbs = [d for d in dbs if d.lower() == database.lower()]
+            found = found or bool(dbs)
         for db in dbs:
             for t in spark.catalog.listTables(db):
                 if t.isTemporary:
                     temps.add(t.name.lower())
                 else:
                     rows.add((cat, db, t.name.lower(), False))
+    if not found:
+        raise ValueError(f"unknown database {database}")
     for name in temps:
         rows.add((current_catalog, None, name, True))
     return spark.createDataFrame(sorted(rows, key=lambda r: (r[0], r[1] or "", r[2])), INVENTORY_SCHEMA)

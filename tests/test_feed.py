@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from kerbside.config import read_input
+from kerbside.config import new_database, read_input
 from kerbside.plans import feed
 
 RESULTS = {"P", "F", "PRS", "ABA"}
@@ -144,6 +144,26 @@ def test_append_skips_files_already_appended(spark, small_dir):
     assert result.count() == tests + valid.count()
 
 
+def test_append_stopped_before_its_files_are_listed(spark, small_dir):
+    target = f"{new_database(spark, 'append')}.tests"
+    feed.stored_tests_for_append(spark, read_input(spark, small_dir, "tests").limit(0), target)
+    raw = read_input(spark, small_dir, "test_feed")
+    files = raw.select("file_name").distinct()
+    once = feed.append_files(spark, target, raw, files).count()
+    appended = feed.appended_files_table(target)
+    assert spark.table(appended).count() == files.count()
+    spark.sql(f"TRUNCATE TABLE {appended}")  # as if the run had stopped before listing them
+    assert feed.append_files(spark, target, raw, files).count() == once == feed.ingest(raw)[0].count()
+
+
+def test_a_line_of_many_commas_is_split_in_linear_time(spark):
+    lines = [(1, "test_id"), (2, "," * 300_000), (3, '1,2,2023-01-05,4,NT,p,"12,345"," EX "'), (4, '1,2,2023-01-05,4,NT,P,,"EX,')]
+    rows = spark.createDataFrame([("f", n, text) for n, text in lines], "file_name string, line_no long, line string")
+    valid, rejected = feed.ingest(rows)
+    assert [(r.line_no, r.test_mileage, r.postcode_area) for r in valid.collect() if r.line_no == 3] == [(3, 12345, "EX")]
+    assert (2, "field_count") in {(r.line_no, r.reason) for r in rejected.collect()}
+
+
 def test_resent_conflicts_name_differing_columns(spark, small_dir):
     rows = feed.feed_resent_conflicts(spark, small_dir).collect()
     tests = {r.test_id: r for r in read_input(spark, small_dir, "tests").collect()}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from kerbside.config import read_input
+from kerbside.config import new_database, read_input
 from kerbside.functions import feed as rules
 from kerbside.plans import feed, flagship, register
 from kerbside.streaming import jobs
@@ -27,13 +29,16 @@ def test_passes_by_colour_survives_restart(spark, small_dir):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     tests = read_input(spark, small_dir, "tests")
     vehicles = read_input(spark, small_dir, "vehicles")
+    result = f"{new_database(spark, 'stream')}.passes_by_colour"
     _arrive(tests, f"{base}/in", 4, 0, 2)
-    jobs.stream_passes_by_colour(spark, f"{base}/in", vehicles, f"{base}/work")
+    jobs.stream_passes_by_colour(spark, f"{base}/in", vehicles, f"{base}/work", result)
     # the same input again after a stop: nothing is counted twice
-    jobs.stream_passes_by_colour(spark, f"{base}/in", vehicles, f"{base}/work")
+    jobs.stream_passes_by_colour(spark, f"{base}/in", vehicles, f"{base}/work", result)
     _arrive(tests, f"{base}/in", 4, 2, 4)
-    got = jobs.stream_passes_by_colour(spark, f"{base}/in", vehicles, f"{base}/work")
+    got = jobs.stream_passes_by_colour(spark, f"{base}/in", vehicles, f"{base}/work", result)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in flagship.passes_by_colour(spark, small_dir).collect()]
+    assert spark.table(result).count() == got.count()
+    assert len(os.listdir(f"{base}/work/totals")) <= jobs.KEPT_VERSIONS + 2  # those of earlier runs stay
 
 
 def test_feed_stream_equals_batch_ingest(spark, small_dir):
@@ -70,6 +75,23 @@ def test_daily_counts_keep_late_rows(spark, small_dir):
     assert final.count() > 0 and all((newest - r.day).days > jobs.LATENESS_DAYS for r in final.collect())
 
 
+def test_final_days_are_emitted_once_and_corrected(spark):
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    first = datetime.date(2023, 1, 1)
+    # days after the first, per arriving file; None is a test without a date
+    files = [[0, 0, 1], [60], [61, None], [0, 62], [0]]
+    for days in files:
+        rows = [(None if d is None else first + datetime.timedelta(d), "EX") for d in days]
+        spark.createDataFrame(rows, "test_date date, postcode_area string").coalesce(1).write.mode("append").parquet(f"{base}/in")
+        jobs.stream_daily_area_counts(spark, f"{base}/in", f"{base}/work")
+    emitted = [((r.day - first).days, r.n_tests, r.is_correction) for r in
+               jobs.emitted_daily_counts(spark, f"{base}/work").orderBy("batch_id", "day").collect()]
+    assert emitted == [(0, 2, False), (0, 3, True), (1, 1, False), (0, 4, True)]
+    assert [(r.day - first).days for r in jobs.final_daily_counts(spark, f"{base}/work").orderBy("day").collect()] == [0, 1]
+    so_far = jobs.daily_counts_so_far(spark, f"{base}/work")
+    assert so_far.agg(F.sum("n_tests")).first()[0] == sum(map(len, files))
+
+
 def test_register_stream_equals_batch_apply(spark, small_dir):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     updates = read_input(spark, small_dir, "vehicle_updates")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from helpers import plan_text
@@ -165,3 +167,13 @@ def test_declared_schema_read(spark):
     assert bad.count() == 2
     with pytest.raises(ValueError):
         conform(df.drop("model"), VEHICLES_DECLARED)
+
+
+def test_inventory_fails_for_a_database_unknown_to_another_catalog():
+    # A made-up session with two catalogs, of which only one is current.
+    session = MagicMock()
+    session.catalog.currentCatalog.return_value = "main"
+    session.catalog.listCatalogs.return_value = [SimpleNamespace(name="main"), SimpleNamespace(name="lake")]
+    session.sql.return_value.collect.return_value = [("sales",)]
+    with pytest.raises(ValueError, match="unknown database staff"):
+        reports.inventory(session, catalog="lake", database="staff")
