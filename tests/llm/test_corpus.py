@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -208,6 +209,57 @@ def test_secrets_of_several_words_and_private_keys():
     assert body not in secret_scan.redacted(f"x {lines[:-30]} and more", "[S]")
 
 
+@pytest.mark.parametrize("text", [
+    'db_pwd = """\n{}\n"""', r's = "{{\"db_pwd\": \"{}\", \"a\": 1}}"', "<db_pwd>{}</db_pwd>", "<db_pwd> <![CDATA[{}]]></db_pwd>",
+    "a:\n  db_pwd: |\n    {}\n  other: 3", "- name: DB_PWD\n  value: {}", '<add key="DbPwd" value="{}"/>', "define('DB_PWD', '{}');",
+    'settings["pwd"] = b"{}"', "run --db-pwd={}", "seed = '{}'\npwd = \"$seed\"",
+])
+def test_secrets_in_nested_and_marked_up_text(text):
+    secret = "Zk3jf92hLq0sXp"  # made up for the test
+    found = _named(text.format(secret))
+    assert len(found) == 1 and found[0].strip() == secret
+    assert secret not in secret_scan.redacted(text.format(secret), "[S]")
+
+
+def test_secrets_joined_from_parts():
+    # All credentials here are made up for the test.
+    for text in ('pwd = "Zk3jf92h" + "Lq0sXp"', 'pwd = ("Zk3jf92h"\n  "Lq0sXp")', 'a = "Zk3jf92h"\nb = "Lq0sXp"\npwd = a + b'):
+        assert _named(text) == ["Zk3jf92h", "Lq0sXp"]
+    assert _named(r'pwd = "Zk3\"jf92hLq0"') == [r"Zk3\"jf92hLq0"]
+    assert _named('password_hint = "see the blue notebook please"') == []
+
+
+def _base_brute_force(text):
+    """Every start is tried in turn; of each kind, the leftmost match ends before the next begins."""
+    spans = []
+    for kind, pattern, least in (
+        (0, r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        (1, r"(AKIA[A-Z0-9]+)", 20), (2, r"([0-9a-f]+)", 24),
+    ):
+        at = 0
+        while at < len(text):
+            m = re.compile(pattern, re.A | (re.I if kind == 0 else 0)).match(text, at)
+            if m and len(m[1]) >= least:
+                spans.append((at, kind, m.end()))
+            at = m.end() if m else at + 1
+    return sorted(spans)
+
+
+def test_fixed_shapes_equal_brute_force():
+    rng = random.Random(5)
+    parts = ["password", "Token", "api_key", "APIKEY", "=", ":", " ", '"', "'", "abc", "AKIA", "Q7" * 8, "0123456789ab", "f", "é", "\n", "K", "\u017f"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        assert [s for s in secret_scan.find_secrets(text) if s[1] < 3] == _base_brute_force(text), text
+
+
+@pytest.mark.parametrize("unit", ["pwd=a:", 'pwd="', 'pwd=\\"', 's=s+"x"\n', "pwd=pwd+pwd\n", "pwd: |\n ", "<a ", "a--", "\\"])
+def test_secrets_in_long_repeated_syntax_take_linear_time(unit):
+    start = time.process_time()
+    secret_scan.find_secrets(unit * (300_000 // len(unit)))
+    assert time.process_time() - start < 20
+
+
 def test_secrets_of_any_length():
     secret = "Zk3jf92hLq0sXp+/" * 1000  # made up for the test
     for line in ('key_store_pwd = "{}"', "key_store_pwd={}", "n" * 100 + "_pwd: '{}'"):
