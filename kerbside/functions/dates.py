@@ -62,3 +62,9 @@ def week_start(d: Column) -> Column:
 def age_years(later: Column, earlier: Column) -> Column:
     """Years between two dates, counted as days / 365.25."""
     return F.datediff(later, earlier) / F.lit(365.25)
+
+
+def whole_years(later: Column, earlier: Column) -> Column:
+    """Whole calendar years between two dates; a 29 February comes round on 28 February."""
+    years = F.year(later) - F.year(earlier)
+    return (years - F.when(F.add_months(earlier, 12 * years) > later, 1).otherwise(0)).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.config import read_input
@@ -129,3 +129,63 @@ def warehouse_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return reduce(DataFrame.union, (check(*r) for r in REFERENCES))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT o_custkey, date_trunc('quarter', o_orderdate)::DATE AS quarter, o_totalprice FROM orders
+           WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+c AS (SELECT o_custkey, min(quarter) AS cohort FROM o GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort, date_diff('quarter', cohort, quarter)::INTEGER AS quarters_since, cohort_size, count(DISTINCT o.o_custkey) AS n_active,
+       count(DISTINCT o.o_custkey) / cohort_size AS retention, sum(o_totalprice)::DOUBLE AS revenue
+FROM o JOIN c ON o.o_custkey = c.o_custkey JOIN s USING (cohort) GROUP BY cohort, quarter, cohort_size
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the quarter of their first order: how many order in later quarters, and for how much."""
+    quarter = F.date_trunc("quarter", "o_orderdate").cast("date")
+    active = (
+        read_input(spark, data_dir, "orders").filter("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL")
+        .groupBy("o_custkey", quarter.alias("quarter")).agg(F.sum("o_totalprice").alias("spent"))
+    )
+    cohort = F.min("quarter").over(Window.partitionBy("o_custkey"))
+    counted = active.withColumn("cohort", cohort).groupBy("cohort", "quarter").agg(
+        F.count("*").alias("n_active"), F.sum("spent").cast("double").alias("revenue")
+    )
+    since = 4 * (F.year("quarter") - F.year("cohort")) + F.quarter("quarter") - F.quarter("cohort")
+    # All of a cohort's customers ordered in its first quarter.
+    size = F.max(F.when(F.col("quarter") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return counted.select(
+        "cohort", since.cast("int").alias("quarters_since"), size.alias("cohort_size"), "n_active",
+        (F.col("n_active") / size).alias("retention"), "revenue",
+    )
+
+
+PARTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM i GROUP BY p),
+c AS (SELECT a.p AS part_a, b.p AS part_b, count(*) AS n_orders FROM i a JOIN i b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT part_a, part_b, x.p_name AS name_a, y.p_name AS name_b, n_orders,
+       n_orders * (SELECT count(DISTINCT o) FROM i) / (na.n * nb.n) AS lift
+FROM c JOIN n na ON part_a = na.p JOIN n nb ON part_b = nb.p LEFT JOIN part x ON part_a = x.p_partkey LEFT JOIN part y ON part_b = y.p_partkey
+"""
+
+
+def parts_bought_together(spark: SparkSession, data_dir: str, least_orders: int = 2) -> DataFrame:
+    """Pairs of parts in at least ``least_orders`` common orders, and how much more often than by chance."""
+    items = read_input(spark, data_dir, "lineitem").filter("l_partkey IS NOT NULL").select(
+        F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")
+    ).distinct()
+    n_all = items.select("order").distinct().count()
+    names = read_input(spark, data_dir, "part").select(F.col("p_partkey").alias("part"), F.col("p_name").alias("name"))
+    parts = items.groupBy("part").agg(F.count("*").alias("n")).filter(F.col("n") >= least_orders).join(names, "part", "left")
+    # A part in too few orders has no pair to report.
+    frequent = items.join(parts.select("part"), "part", "left_semi")
+    a, b = (frequent.select("order", F.col("part").alias(f"part_{side}")) for side in "ab")
+    pairs = a.join(b, "order").filter("part_a < part_b").groupBy("part_a", "part_b").agg(F.count("*").alias("n_orders"))
+    found = pairs.filter(F.col("n_orders") >= least_orders)
+    for side in "ab":
+        found = found.join(parts.toDF(f"part_{side}", f"n_{side}", f"name_{side}"), f"part_{side}")
+    lift = F.col("n_orders").cast("double") * n_all / (F.col("n_a").cast("double") * F.col("n_b"))
+    return found.select("part_a", "part_b", "name_a", "name_b", "n_orders", lift.alias("lift"))

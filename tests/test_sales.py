@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from helpers import duck_for
 
-from kerbside.plans import sales, vehicle_tests
+from kerbside.plans import clean_register, sales, vehicle_ages, vehicle_tests
 
-TABLES = ("vehicles", "tests", "lineitem", "orders", "customer", "supplier", "part", "nation", "region")
+TABLES = ("vehicles", "vehicle_updates", "tests", "lineitem", "orders", "customer", "supplier", "part", "nation", "region")
 
 
 def _exact(row):
@@ -24,6 +24,12 @@ def _exact(row):
         (sales.warehouse_reference_check, sales.WAREHOUSE_REFERENCE_CHECK_SQL),
         (vehicle_tests.tests_per_vehicle_age_band, vehicle_tests.TESTS_PER_VEHICLE_AGE_BAND_SQL),
         (vehicle_tests.area_failures_vs_expected, vehicle_tests.AREA_FAILURES_VS_EXPECTED_SQL),
+        (sales.customer_cohort_retention, sales.CUSTOMER_COHORT_RETENTION_SQL),
+        (sales.parts_bought_together, sales.PARTS_BOUGHT_TOGETHER_SQL),
+        (clean_register.publish_clean_register, clean_register.PUBLISH_CLEAN_REGISTER_SQL),
+        (vehicle_ages.fleet_attrition_by_age, vehicle_ages.FLEET_ATTRITION_BY_AGE_SQL),
+        (vehicle_ages.mileage_outliers_for_age, vehicle_ages.MILEAGE_OUTLIERS_FOR_AGE_SQL),
+        (vehicle_ages.failure_factors, vehicle_ages.FAILURE_FACTORS_SQL),
     ],
 )
 def test_same_rows_as_duckdb(spark, small_dir, query, sql):
