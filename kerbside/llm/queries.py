@@ -73,9 +73,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which crawled pages may be used, by their addresses."""
+    """Which crawled pages may be used, by their addresses.
+
+    Where no site rule fits, addresses that ever returned a page without any letter are blocked.
+    """
+    pages = read_input(spark, data_dir, "pages")
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
-    return url_filter.url_verdicts(read_input(spark, data_dir, "pages"), rules)
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?s)<(?:script|style)\b.*?</(?:script|style)>|<[^>]*+>|&\w++;", "")
+    empty = pages.filter(~text.rlike(r"\p{L}")).select("url", F.lit("block").alias("verdict"))
+    return url_filter.url_verdicts(pages, rules, empty)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Verdicts on page addresses by a list of sites and path prefixes.
+"""Verdicts on page addresses by a list of sites with path prefixes and a list of single addresses.
 
-A listed entry is a host with a path prefix. An address can only match entries
-whose host is its own or one of its parent domains and whose path is its own path
-cut to a listed length; these are its keys. A blocked Bloom filter of the list, of
+An address can only match sites whose host is its own or one of its parent domains and
+whose path is its own path cut to a listed length; these and its canonical form are its
+keys. Only domains of as many labels as some listed host has are built. A blocked Bloom filter of the list, of
 bounded size, passes few keys that are not listed, and an exact hash join removes
 those. So a long list costs a join of few rows, not of all pages.
 """
@@ -32,6 +32,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def canonical_url(url: Column) -> Column:
+    """One form for addresses of the same page: host, path and query; null without a host.
+
+    Scheme, user, default port, a leading www, the fragment and a slash at the path's end
+    don't count, nor does the case of the host.
+    """
+    host = F.regexp_replace(url_host(url), r"^[^@]*+@|:(?:80|443)?$|\.$", "")
+    host = F.regexp_replace(host, r"^www\.", "")
+    path = F.regexp_replace(url_path(url), r"(?<!/)/+$", "")
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(host, path, query))
+
+
 def key_hash(host: Column, path: Column) -> Column:
     return F.xxhash64(host, path)
 
@@ -72,22 +85,46 @@ def may_hold(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def url_verdicts(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    addresses: DataFrame | None = None,
+    default: str = "allow",
+    id_col: str = "page_id",
+    url_col: str = "url",
 ) -> DataFrame:
     """One row per input row: ``id_col``, host, path, rule and verdict.
 
     ``rules`` has host (lower case), path (a prefix of the paths meant, with its
     slash) and verdict. A rule holds for its host and all subdomains; the longest
     fitting one decides, of equals the one with the longer host. ``rule`` is its host
-    followed by its path; null, with the ``default`` verdict, where none fits. Null addresses and those without :// have an
+    followed by its path, and null where none fits. There the verdict is that of
+    ``addresses`` (url, verdict) for the same canonical address, "block" winning over
+    "allow", or else the ``default``. Null addresses and those without :// have an
     empty host and path and fit no rule; repeated rows are judged one by one; an empty
     list leaves every page its default.
     """
     spark = pages.sparkSession
     rules = rules.select("host", "path", "verdict").distinct()
-    bloom = spark.sparkContext.broadcast(bloom_filter(rules.select(key_hash(F.col("host"), F.col("path")).alias("hash"))))
-    # Lengths of listed paths; a path has few thousand characters at most.
+    # How many labels listed hosts have and how long listed paths are: few numbers, as both are short.
+    n_labels = [r[0] for r in rules.select(F.size(F.split("host", r"\.")).alias("n")).distinct().collect()]
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()]
+    listed = rules.select(
+        F.struct("host", "path").alias("key"),
+        F.struct(
+            (F.length("host") + F.length("path")).alias("size"), F.length("host").alias("host_size"),
+            F.concat("host", "path").alias("rule"), "verdict",
+        ).alias("fit"),
+    )
+    if addresses is not None:
+        # A single address is a key without a host, and ranks below every rule.
+        single = addresses.select(canonical_url(F.col("url")).alias("path"), "verdict").filter("path IS NOT NULL")
+        listed = listed.unionByName(
+            single.groupBy("path").agg(F.max("verdict").alias("verdict")).select(
+                F.struct(F.lit("").alias("host"), "path").alias("key"),
+                F.struct(F.lit(-1).alias("size"), F.lit(0).alias("host_size"), F.lit(None).cast("string").alias("rule"), "verdict").alias("fit"),
+            )
+        )
+    bloom = spark.sparkContext.broadcast(bloom_filter(listed.select(key_hash(F.col("key.host"), F.col("key.path")).alias("hash"))))
 
     @F.arrow_udf("boolean")
     def may_be_listed(hashes: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -97,23 +134,18 @@ def url_verdicts(
     rows = pages.select(
         F.monotonically_increasing_id().alias("row_key"), F.col(id_col).alias("id"),
         url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
+        canonical_url(F.col(url_col)).alias("canonical"),
     )
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # A host of fewer labels gives itself each time.
+    parents = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in n_labels)).cast("array<string>"))
     cuts = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = F.flatten(
         F.transform(parents, lambda h: F.transform(cuts, lambda n: F.struct(h.alias("host"), F.substring("path", F.lit(1), n).alias("path"))))
     )
+    address = F.when(F.col("canonical").isNotNull(), F.struct(F.lit("").alias("host"), F.col("canonical").alias("path")))
     # The null key keeps every page, whether or not another key of it may be listed.
-    keyed = rows.select("*", F.explode(F.array_append(keys, F.lit(None))).alias("key"))
+    keyed = rows.select("row_key", "id", "host", "path", F.explode(F.concat(keys, F.array_distinct(F.array(address, F.lit(None))))).alias("key"))
     possible = keyed.filter(F.col("key").isNull() | may_be_listed(key_hash(F.col("key.host"), F.col("key.path"))))
-    listed = rules.select(
-        F.struct("host", "path").alias("key"),
-        F.struct(
-            (F.length("host") + F.length("path")).alias("size"), F.length("host").alias("host_size"),
-            F.concat("host", "path").alias("rule"), "verdict",
-        ).alias("fit"),
-    )
     return (
         possible.join(listed, "key", "left")
         .groupBy("row_key")

@@ -172,6 +172,33 @@ def test_url_verdicts(spark):
     assert url_filter.url_verdicts(pages, table.limit(0)).filter("verdict = 'allow'").count() == len(urls)
 
 
+def test_single_addresses_equal_brute_force(spark):
+    rng = random.Random(3)
+    hosts, paths = ["a.org", "b.a.org", "c.net", "d.net"], ["", "/", "/x", "/x/", "/x?q=1", "/y#z"]
+    forms = ["http://{}{}", "https://www.{}{}", "HTTP://u@{}:80{}"]
+
+    def plain(host, path):
+        return host + path.split("#")[0].rstrip("/")
+
+    picked = {(h, p): rng.choice(["allow", "block"]) for h in hosts for p in paths if rng.random() < 0.5}
+    verdicts = {}
+    for (h, p), v in picked.items():
+        verdicts[plain(h, p)] = max(v, verdicts.get(plain(h, p), ""))
+    many = [(f"http://site{i}.com/{i}", "block") for i in range(100_000)]
+    table = spark.createDataFrame([(rng.choice(forms).format(h, p), v) for (h, p), v in picked.items()] + many, "url string, verdict string")
+    urls = [(rng.choice(forms).format(h, p), plain(h, p), h) for h in hosts for p in paths for _ in range(3)]
+    urls += [("http://site7.com/7", "site7.com/7", ""), ("http://site7.com/8", "site7.com/8", ""), (f"http://{'a.' * 100_000}c.net/", "-", "")]
+    verdicts["site7.com/7"] = "block"
+    rules = spark.createDataFrame([("b.a.org", "/", "allow")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(i, u[0]) for i, u in enumerate(urls)], "page_id long, url string")
+    start = time.monotonic()
+    found = {r.page_id: r for r in url_filter.url_verdicts(pages, rules, table, default="none").collect()}
+    assert time.monotonic() - start < 60
+    for i, (url, address, host) in enumerate(urls):
+        ruled = host == "b.a.org" and found[i].path.startswith("/") and "@" not in url
+        assert found[i].verdict == ("allow" if ruled else verdicts.get(address, "none")), url
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     text = 'seed = "Zk3jf92hLq0sXp"\ndb_password = seed\ncolour: "Zk3jf92hLq0sXq"\nAPI_KEY: abcdef1\ntoken=abc'
