@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.config import cut_lineage
 from kerbside.llm.decontamination import LOWER, UPPER
 
 _PROBES = 6
@@ -124,6 +125,8 @@ def url_verdicts(
                 F.struct(F.lit(-1).alias("size"), F.lit(0).alias("host_size"), F.lit(None).cast("string").alias("rule"), "verdict").alias("fit"),
             )
         )
+    # Both lists may come from costly jobs, and are read three times.
+    listed = cut_lineage(spark, listed)
     bloom = spark.sparkContext.broadcast(bloom_filter(listed.select(key_hash(F.col("key.host"), F.col("key.path")).alias("hash"))))
 
     @F.arrow_udf("boolean")
