@@ -263,34 +263,46 @@ def vehicle_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGED_SCHEMA = REGISTER_SCHEMA + ", n_events bigint"
 
 
-def merge_vehicle(register_rows: pa.Table, event_rows: pa.Table) -> pa.Table:
-    """Merge one vehicle's register rows and all of its events.
+# Rows that one call of the merge operator gets on average, register rows and events together.
+ROWS_TOGETHER = 50_000
 
-    Repeated events count once. The latest event gives the vehicle's row; if it is a
+
+def merge_vehicles(register_rows: pa.Table, event_rows: pa.Table) -> pa.Table:
+    """Merge the register rows and all events of many vehicles.
+
+    Repeated events count once. The latest event gives a vehicle's row; if it is a
     delete, the vehicle has none. Ties go to the greatest priority, then attributes.
     """
-    if event_rows.num_rows == 0:
-        out = register_rows.select(REGISTER_COLUMNS)
-        return out.append_column("n_events", pa.array([0] * out.num_rows, pa.int64()))
-    events = event_rows
-    if events.num_rows > 1:
-        events = events.group_by(events.column_names).aggregate([])
-        order = [(c, "descending") for c in ("changed_at", "prio", *ATTRIBUTES)]
-        events = events.take(pc.sort_indices(events, order, null_placement="at_end"))
-    winner = events.slice(0, 0 if events.column("prio")[0].as_py() == CHANGE_PRIORITY["D"] else 1)
-    return winner.select(REGISTER_COLUMNS).append_column("n_events", pa.array([events.num_rows] * winner.num_rows, pa.int64()))
+    events = event_rows.group_by(event_rows.column_names).aggregate([])
+    order = [("vehicle_id", "ascending"), *((c, "descending") for c in ("changed_at", "prio", *ATTRIBUTES))]
+    events = events.take(pc.sort_indices(events, order, null_placement="at_end"))
+    places = events.select(["vehicle_id"]).append_column("place", pa.array(range(events.num_rows), pa.int64()))
+    found = places.group_by("vehicle_id").aggregate([("place", "min"), ("place", "count")])
+    winners = events.take(found.column("place_min")).append_column("n_events", found.column("place_count"))
+    changed = pc.is_in(register_rows.column("vehicle_id"), value_set=found.column("vehicle_id").combine_chunks())
+    unchanged = register_rows.filter(pc.invert(changed)).select(REGISTER_COLUMNS)
+    return pa.concat_tables([
+        winners.filter(pc.not_equal(winners.column("prio"), CHANGE_PRIORITY["D"])).select([*REGISTER_COLUMNS, "n_events"]),
+        unchanged.append_column("n_events", pa.array([0] * unchanged.num_rows, pa.int64())),
+    ])
+
+
+def merged_register(vehicles: DataFrame, updates: DataFrame) -> DataFrame:
+    """The register after the change feed, with each vehicle's number of events, by a cogroup operator.
+
+    The operator gets a vehicle's register rows and its whole list of events together. As a
+    vehicle has few of them, one call gets those of many vehicles, chosen by a hash of the id.
+    """
+    groups = -(-(vehicles.count() + updates.count()) // ROWS_TOGETHER) or 1
+    together = F.pmod(F.xxhash64("vehicle_id"), F.lit(groups)).alias("together")
+    reg = distinct_rows(vehicles, "vehicle_id").select(*REGISTER_COLUMNS, together)
+    events = updates.select(*REGISTER_COLUMNS, "changed_at", priority(F.col("change_type")).alias("prio"), together)
+    return map_cogroups(reg, events, ["together"], merge_vehicles, MERGED_SCHEMA)
 
 
 def register_cogroup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge register and change feed per vehicle in a user-defined cogroup operator.
-
-    The operator gets a vehicle's register rows and its whole list of events together. A
-    vehicle has few events in its life, so a group stays small however large the feed is.
-    """
-    reg = distinct_rows(read_input(spark, data_dir, "vehicles"), "vehicle_id").select(*REGISTER_COLUMNS)
-    updates = read_input(spark, data_dir, "vehicle_updates")
-    events = updates.withColumn("prio", priority(F.col("change_type")))
-    return map_cogroups(reg, events, ["vehicle_id"], merge_vehicle, MERGED_SCHEMA)
+    """Merge register and change feed per vehicle in a user-defined cogroup operator."""
+    return merged_register(read_input(spark, data_dir, "vehicles"), read_input(spark, data_dir, "vehicle_updates"))
 
 
 _AT_TEST_SQL = ", ".join(

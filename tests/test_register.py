@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.config import read_input
 from kerbside.plans import register
@@ -125,3 +127,29 @@ def test_late_event_cannot_revive_a_delete(spark):
         [(1, "U", t1, "B", "M", "BLUE", "PE", 1000, "x"), (1, "D", t1, None, None, None, None, None, None)], schema
     )
     assert register.apply_updates(vehicles, same).count() == 0
+
+
+def test_one_merge_call_takes_many_vehicles():
+    """Made-up vehicles: unchanged, updated twice, deleted, new, and one whose event came twice."""
+    kinds = {"cylinder_capacity": pa.int32(), "vehicle_id": pa.int64(), "prio": pa.int32(), "changed_at": pa.int64()}
+
+    def table(rows, columns):
+        return pa.table({c: pa.array([r.get(c) for r in rows], kinds.get(c, pa.string())) for c in columns})
+
+    stored = table([{"vehicle_id": v, "make": "A"} for v in (1, 2, 3, 5)], register.REGISTER_COLUMNS)
+    events = [(2, 10, 2, "B"), (2, 20, 2, "C"), (3, 5, 3, None), (4, 7, 1, "D"), (5, 8, 2, "E"), (5, 8, 2, "E")]
+    columns = ("vehicle_id", "changed_at", "prio", "make")
+    feed = table([dict(zip(columns, e)) for e in events], [*register.REGISTER_COLUMNS, "changed_at", "prio"])
+    got = register.merge_vehicles(stored, feed).to_pylist()
+    assert sorted((r["vehicle_id"], r["make"], r["n_events"]) for r in got) == [
+        (1, "A", 0), (2, "C", 2), (4, "D", 1), (5, "E", 1)
+    ]
+
+
+def test_merge_operator_is_called_per_group_of_vehicles(spark, small_dir, monkeypatch):
+    vehicles, updates = (read_input(spark, small_dir, name) for name in ("vehicles", "vehicle_updates"))
+    monkeypatch.setattr(register, "ROWS_TOGETHER", 300)
+    got = register.merged_register(vehicles, updates)
+    n = updates.distinct().groupBy("vehicle_id").agg(F.count("*").alias("n_events"))
+    want = register.apply_updates(vehicles, updates).join(n, "vehicle_id", "left").fillna(0, "n_events")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
