@@ -112,8 +112,12 @@ def stream_passes_by_colour(
 
 # --- feed ingestion -----------------------------------------------------------
 
+# Delivered feed files are small and many, so a batch takes all that wait, up to this number.
+FEED_FILES_PER_BATCH = 2_000
+
+
 def stream_ingest_feed(
-    spark: SparkSession, source: str, work: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, work: str, files_per_batch: int = FEED_FILES_PER_BATCH
 ) -> DataFrame:
     """Validate arriving feed lines; valid rows and quarantined lines go to their own tables."""
 

@@ -102,3 +102,13 @@ def test_register_stream_equals_batch_apply(spark, small_dir):
         late_first.filter(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(f"{base}/in")
         got = jobs.stream_apply_vehicle_updates(spark, f"{base}/in", vehicles, f"{base}/work")
     assert _rows(got) == _rows(register.apply_updates(vehicles, updates))
+
+
+def test_waiting_feed_files_share_a_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    line = "1,2,2023-01-02,4,NT,P,100,EX"  # a made-up test
+    for i in range(5):
+        rows = [(f"f{i}.csv", 1, "header"), (f"f{i}.csv", 2, line)]
+        spark.createDataFrame(rows, jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    assert jobs.stream_ingest_feed(spark, f"{base}/in", f"{base}/work").count() == 5
+    assert [d for d in os.listdir(f"{base}/work/valid") if d.startswith("batch_id=")] == ["batch_id=0"]
