@@ -13,6 +13,15 @@ def distribute(df: DataFrame, n: int, keys: list[str] | None = None) -> DataFram
     return df.repartition(n)
 
 
+# Most rows, about, that one task sorts or writes when a table is dealt out by its size.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(df: DataFrame, task_rows: int | None = None) -> int:
+    """Number of partitions that hold about ``task_rows`` rows of ``df`` each, and use all cores."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // (task_rows or TASK_ROWS)))
+
+
 def route(df: DataFrame, n: int, buckets: Column, name: str = "bucket") -> DataFrame:
     """Send each row to every partition its bucket array names, one copy per bucket.
 

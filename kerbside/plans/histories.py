@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.config import read_input
 from kerbside.operators.aggregates import distinct_rows
+from kerbside.operators.distribute import distribute, tasks_for
 from kerbside.operators.sequences import prefix_before, previous_row, with_pieces
 
 # Most tests of one vehicle's day that one task orders.
@@ -26,11 +27,11 @@ def by_vehicle_day(tests: DataFrame) -> DataFrame:
     placement needs no further shuffle, and the day-split prefix windows
     downstream run on the same placement: the tests are shuffled once. If a
     vehicle has more than ``DAY_ROWS`` tests on a day, the column ``piece``
-    divides them further.
+    divides them further. Larger tables get more tasks, not larger ones.
     """
     pieced = with_pieces(tests, ["vehicle_id", "test_date"], "test_id", DAY_ROWS)
     keys = ["vehicle_id", *order_of(pieced)]
-    return distinct_rows(pieced.repartition(*keys[:-1]), keys)
+    return distinct_rows(distribute(pieced, tasks_for(tests), keys[:-1]), keys)
 
 
 def order_of(tests: DataFrame) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbside.config import new_run_dir, read_input
+from kerbside.operators import distribute
 from kerbside.operators.sequences import prefix_before, previous_row
 from kerbside.plans import histories
 
@@ -90,3 +91,9 @@ def test_busy_days_are_divided_and_change_no_result(spark, small_dir, monkeypatc
     sizes = histories.by_vehicle_day(spark.read.parquet(f"{folder}/tests.parquet")).groupBy("vehicle_id", "test_date", "piece").count()
     assert sizes.filter("vehicle_id = 7").count() > 5 and sizes.agg(F.max("count")).first()[0] <= 440
     assert [Counter(map(tuple, q(spark, folder).collect())) for q in queries] == whole
+
+
+def test_more_tests_are_placed_on_more_tasks(spark, small_dir, monkeypatch):
+    tests = read_input(spark, small_dir, "tests")
+    monkeypatch.setattr(distribute, "TASK_ROWS", 100)
+    assert histories.by_vehicle_day(tests).rdd.getNumPartitions() == -(-tests.count() // 100)
