@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.config import read_input
+from kerbside.config import new_run_dir, read_input
 from kerbside.functions import dates
 from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.joins import salted_join
@@ -66,8 +66,14 @@ def failure_pipeline() -> Pipeline:
 
 
 def predict_failures(vehicles: DataFrame, tests: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """Train on examples dated before ``cutoff``; score those on or after it."""
-    examples = failure_examples(vehicles, tests)
+    """Train on examples dated before ``cutoff``; score those on or after it.
+
+    The examples are stored first: training reads them many times, and joins them once.
+    """
+    spark = vehicles.sparkSession
+    stored = new_run_dir(spark, "failure_examples")
+    failure_examples(vehicles, tests).write.parquet(stored)
+    examples = spark.read.parquet(stored)
     day = F.lit(cutoff).cast("date")
     fitted = failure_pipeline().fit(examples.filter(F.col("test_date") < day))
     scored = fitted.transform(examples.filter(F.col("test_date") >= day))

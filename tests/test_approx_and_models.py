@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.config import read_input
 from kerbside.functions.text import make_key_or_unknown
 from kerbside.plans import approx, models, test_reports
+from helpers import plan_text
 
 
 def test_distinct_vehicles_within_five_percent(spark, mid_dir):
@@ -119,3 +120,9 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, mid_dir):
     flat_mean = {a: sum(v) / len(v) for a, v in flat.items()}
     flat_err = sum(abs(flat_mean[r.postcode_area] - r["count"]) for r in rows)
     assert err <= flat_err
+
+
+def test_failure_model_joins_its_examples_once(spark, small_dir):
+    vehicles, tests = (read_input(spark, small_dir, name) for name in ("vehicles", "tests"))
+    scored = models.predict_failures(vehicles, tests)
+    assert "Join" not in plan_text(scored) and scored.count() > 0
