@@ -96,10 +96,11 @@ def salted_join(
     ``small`` must hold few rows per key. Rows of ``big`` whose key is hot are
     spread over ``salts`` sub-keys by a hash of the whole row (deterministic, so
     a recomputed task gives the same split); the matching rows of ``small`` are
-    copied once per sub-key. ``how`` is 'inner' or 'left' (``big`` preserved).
+    copied once per sub-key. ``how`` is 'inner', 'left' (``big`` preserved) or
+    'left_anti' (rows of ``big`` without a match).
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports 'inner' and 'left'")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError("salted_join supports 'inner', 'left' and 'left_anti'")
     hot = hot_keys(big, key, min_share)
     if not hot:
         return big.join(small, key, how)

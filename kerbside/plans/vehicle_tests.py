@@ -127,13 +127,9 @@ ORPHAN_TESTS_SQL = "SELECT * FROM tests WHERE vehicle_id NOT IN (SELECT vehicle_
 
 
 def orphan_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tests of unregistered vehicles.
-
-    The register's keys are not deduplicated: repeats do not matter to an anti join,
-    and only in a plain join can adaptive execution split a hot vehicle's tests.
-    """
+    """Tests of unregistered vehicles; a hot vehicle's tests are spread over several tasks."""
     vehicles, tests = _inputs(spark, data_dir)
-    return tests.join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti").select(*tests.columns)
+    return salted_join(tests, vehicles.select("vehicle_id"), "vehicle_id", "left_anti").select(*tests.columns)
 
 
 VEHICLE_TEST_COVERAGE_SQL = """

@@ -11,6 +11,7 @@ from kerbside.config import new_database
 from kerbside.operators.joins import in_values, join, salted_join
 from kerbside.plans import test_reports, vehicle_tests
 from kerbside.warehouse import tables
+from helpers import plan_text
 
 
 def test_in_values_never_matches_null(spark):
@@ -95,3 +96,11 @@ def test_broadcast_only_within_checked_size(spark):
         assert join(big, small, "k", "left_anti", "broadcast", max_broadcast_rows=10).count() == 950
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_anti_join_spreads_a_hot_key(spark):
+    big = spark.createDataFrame([(1, i) for i in range(50)] + [(2, i) for i in range(50)] + [(3, 0), (None, 0)], "k int, x int")
+    small = spark.createDataFrame([(1,), (1,), (4,)], "k int")
+    got = salted_join(big, small, "k", "left_anti", min_share=0.1, salts=8)
+    assert sorted(map(str, got.collect())) == sorted(map(str, big.join(small, "k", "left_anti").collect()))
+    assert "_kerbside_salt" in plan_text(got)
