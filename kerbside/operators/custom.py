@@ -3,8 +3,8 @@
 Both run Python on executors over Arrow batches; use them only where built-in
 expressions cannot say what is needed. ``map_table`` sees each task's batches
 in turn and must not hold a whole partition. ``map_cogroups`` hands one key's
-rows from both inputs to the function together, so inputs should be reduced per
-key first (see ``plans.register.register_cogroup_merge``).
+rows from both inputs to the function together, so a key's rows must be few. Each
+call costs time: let very small groups share a key (see ``plans.register.merged_register``).
 """
 
 from __future__ import annotations
