@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.distribute import distribute, tasks_for
+
 
 def count_by_outcome(
     entities: DataFrame,
@@ -54,8 +56,8 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep:
 def distinct_rows(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Collapse rows that repeat a key whose rows are known to be identical.
 
-    Only the key is hashed for the shuffle; each task keeps one row per key
-    before shuffling (partial aggregation), so repeats cost no network.
+    Repeats are few, so rows are placed by key first, in tasks of bounded size, and
+    collapsed there. Collapsing them where they are read would sort whole file splits.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return distribute(df, tasks_for(df), keys).dropDuplicates(keys)

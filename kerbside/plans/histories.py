@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.config import read_input
-from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.distribute import distribute, tasks_for
 from kerbside.operators.sequences import prefix_before, previous_row, with_pieces
 
@@ -31,7 +30,7 @@ def by_vehicle_day(tests: DataFrame) -> DataFrame:
     """
     pieced = with_pieces(tests, ["vehicle_id", "test_date"], "test_id", DAY_ROWS)
     keys = ["vehicle_id", *order_of(pieced)]
-    return distinct_rows(distribute(pieced, tasks_for(tests), keys[:-1]), keys)
+    return distribute(pieced, tasks_for(tests), keys[:-1]).dropDuplicates(keys)
 
 
 def order_of(tests: DataFrame) -> list[str]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.config import new_database
+from kerbside.operators import distribute
+from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.joins import in_values, join, salted_join
 from kerbside.plans import test_reports, vehicle_tests
 from kerbside.warehouse import tables
@@ -104,3 +106,11 @@ def test_salted_anti_join_spreads_a_hot_key(spark):
     got = salted_join(big, small, "k", "left_anti", min_share=0.1, salts=8)
     assert sorted(map(str, got.collect())) == sorted(map(str, big.join(small, "k", "left_anti").collect()))
     assert "_kerbside_salt" in plan_text(got)
+
+
+def test_repeats_are_collapsed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(distribute, "TASK_ROWS", 100)
+    ids = spark.range(1000).withColumn("text", F.col("id").cast("string"))
+    found = distinct_rows(ids.union(ids), "id")
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, found.collect())) == [(i, str(i)) for i in range(1000)]
