@@ -61,3 +61,20 @@ def distinct_rows(df: DataFrame, key: str | list[str]) -> DataFrame:
     """
     keys = [key] if isinstance(key, str) else list(key)
     return distribute(df, tasks_for(df), keys).dropDuplicates(keys)
+
+
+# Groups are counted by this many hash values first, to find the few that may be large.
+HASH_VALUES = 8192
+
+
+def large_groups(df: DataFrame, keys: list[str], least_rows: int = 1, least_share: float = 0.0) -> DataFrame:
+    """Groups of ``keys`` with at least ``least_rows`` rows and ``least_share`` of all rows, and their number ``n``.
+
+    Rows are counted by a hash of the keys, and only groups whose hash value has enough
+    rows are counted by themselves. So no task holds a count for every group.
+    """
+    hashed = F.pmod(F.xxhash64(*keys), F.lit(HASH_VALUES))
+    counts = df.groupBy(hashed.alias("hashed")).agg(F.count("*").alias("n")).collect()
+    least = max(least_rows, int(sum(r.n for r in counts) * least_share))
+    candidates = df.filter(hashed.isin([r.hashed for r in counts if r.n >= least]))
+    return candidates.groupBy(*keys).agg(F.count("*").alias("n")).filter(F.col("n") >= least)

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.aggregates import large_groups
+
 AGGREGATES = {"max": F.max, "sum": F.sum}
 
 
@@ -87,7 +89,7 @@ def with_pieces(df: DataFrame, group: list[str], order: str, most_rows: int, nam
     """
     if df.count() <= most_rows:
         return df
-    sizes = df.groupBy(*group).agg(F.count("*").alias("n")).filter(F.col("n") > most_rows)
+    sizes = large_groups(df, group, most_rows + 1)
     largest = sizes.agg(F.max("n")).first()[0]
     if largest is None:
         return df

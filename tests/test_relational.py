@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from kerbside.config import new_database
 from kerbside.operators import distribute
-from kerbside.operators.aggregates import distinct_rows
+from kerbside.operators.aggregates import distinct_rows, large_groups
 from kerbside.operators.joins import in_values, join, salted_join
 from kerbside.plans import test_reports, vehicle_tests
 from kerbside.warehouse import tables
@@ -114,3 +114,11 @@ def test_repeats_are_collapsed_in_tasks_of_bounded_size(spark, monkeypatch):
     found = distinct_rows(ids.union(ids), "id")
     assert found.rdd.getNumPartitions() == 20
     assert sorted(map(tuple, found.collect())) == [(i, str(i)) for i in range(1000)]
+
+
+def test_large_groups_are_found_without_counting_every_group(spark):
+    rows = [(i % 50, None) for i in range(100)] + [(7, "x")] * 30 + [(None, None)] * 20
+    df = spark.createDataFrame(rows, "a int, b string")
+    assert sorted(map(tuple, large_groups(df, ["a", "b"], 20).collect()), key=str) == [(7, "x", 30), (None, None, 20)]
+    assert [tuple(r) for r in large_groups(df, ["a"], least_share=0.2).collect()] == [(7, 32)]
+    assert large_groups(df, ["a", "b"], 1000).collect() == large_groups(df.limit(0), ["a"]).collect() == []
