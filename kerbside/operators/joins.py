@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.aggregates import large_groups
+
 log = logging.getLogger(__name__)
 
 # Largest side, in rows, that is ever copied to every executor.
@@ -73,14 +75,8 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
     """Keys holding at least ``min_share`` of the rows of ``df``.
 
     At most ``1 / min_share`` keys can qualify, so the list has a proven bound.
-    Counting is a partial aggregation: each task pre-counts its own keys.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * min_share))
-    counted = df.groupBy(key).count().filter(F.col("count") >= threshold)
-    return [row[0] for row in counted.select(key).collect()]
+    return [row[0] for row in large_groups(df, [key], least_share=min_share).select(key).collect()]
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from kerbside.config import new_database
 from kerbside.operators import distribute
 from kerbside.operators.aggregates import distinct_rows, large_groups
-from kerbside.operators.joins import in_values, join, salted_join
+from kerbside.operators.joins import hot_keys, in_values, join, salted_join
 from kerbside.plans import test_reports, vehicle_tests
 from kerbside.warehouse import tables
 from helpers import plan_text
@@ -122,3 +122,4 @@ def test_large_groups_are_found_without_counting_every_group(spark):
     assert sorted(map(tuple, large_groups(df, ["a", "b"], 20).collect()), key=str) == [(7, "x", 30), (None, None, 20)]
     assert [tuple(r) for r in large_groups(df, ["a"], least_share=0.2).collect()] == [(7, 32)]
     assert large_groups(df, ["a", "b"], 1000).collect() == large_groups(df.limit(0), ["a"]).collect() == []
+    assert hot_keys(df, "a", 0.2) == [7]
