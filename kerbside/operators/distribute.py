@@ -13,6 +13,16 @@ def distribute(df: DataFrame, n: int, keys: list[str] | None = None) -> DataFram
     return df.repartition(n)
 
 
+def deal(df: DataFrame, n: int) -> DataFrame:
+    """``n`` partitions of equally many rows, dealt out one by one in the order they are read.
+
+    Rows stay in their stored order, so they need no sort and compress well. Only for rows
+    that come in the same order whenever they are read, as those of stored files do.
+    """
+    place = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n)).cast("int")
+    return df.withColumn("_place", place).repartitionById(n, F.col("_place")).drop("_place")
+
+
 # Most rows, about, that one task sorts or writes when a table is dealt out by its size.
 TASK_ROWS = 1_000_000
 

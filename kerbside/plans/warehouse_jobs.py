@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.config import WAREHOUSE_TABLES, manifest, new_database, new_run_dir, read_input, table_path
 from kerbside.functions import dates
 from kerbside.functions.text import clean_code
-from kerbside.operators.distribute import distribute, route
+from kerbside.operators.distribute import deal, distribute, route
 from kerbside.sources.declared import VEHICLES_DECLARED, conform
 from kerbside.sources.catalog import read_table
 from kerbside.sources.feed_source import read_feed_files
@@ -189,7 +189,7 @@ def write_tests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def tests_even_split(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
     """Write tests as exactly ``files`` Parquet files, round robin, and count rows per file."""
     path = new_run_dir(spark, "even")
-    distribute(read_input(spark, data_dir, "tests"), files).write.parquet(path)
+    deal(read_input(spark, data_dir, "tests"), files).write.parquet(path)
     back = spark.read.parquet(path).select(F.col("_metadata.file_name").alias("f"))
     per_file = back.groupBy("f").agg(F.count(F.lit(1)).alias("n_rows"))
     return per_file.select(

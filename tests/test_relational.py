@@ -123,3 +123,15 @@ def test_large_groups_are_found_without_counting_every_group(spark):
     assert [tuple(r) for r in large_groups(df, ["a"], least_share=0.2).collect()] == [(7, 32)]
     assert large_groups(df, ["a", "b"], 1000).collect() == large_groups(df.limit(0), ["a"]).collect() == []
     assert hot_keys(df, "a", 0.2) == [7]
+
+
+def test_rows_are_dealt_evenly_in_their_stored_order(spark, tmp_path):
+    spark.range(0, 1000, 1, 3).write.parquet(str(tmp_path / "ids"))
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    place = {r.id: i for i, r in enumerate(stored.collect())}
+    parts = distribute.deal(stored, 8).rdd.glom().collect()
+    # Each of the three files adds at most one row of difference.
+    assert len(parts) == 8 and max(map(len, parts)) - min(map(len, parts)) <= 3
+    assert sorted(r.id for p in parts for r in p) == list(range(1000))
+    # Each stored file's rows are still in order.
+    assert all(sum(place[a.id] > place[b.id] for a, b in zip(p, p[1:])) <= 2 for p in parts)
