@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.config import WAREHOUSE_TABLES, manifest, new_database, new_run_dir, read_input, table_path
 from kerbside.functions import dates
 from kerbside.functions.text import clean_code
-from kerbside.operators.distribute import deal, distribute, route
+from kerbside.operators.distribute import deal, distribute, route, tasks_for
 from kerbside.sources.declared import VEHICLES_DECLARED, conform
 from kerbside.sources.catalog import read_table
 from kerbside.sources.feed_source import read_feed_files
@@ -178,10 +178,16 @@ WRITE_TESTS_BY_MONTH_SQL = "SELECT *, strftime(test_date, '%Y-%m') AS test_month
 
 
 def write_tests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store tests partitioned by month; writing again replaces the table."""
+    """Store tests partitioned by month; writing again replaces the table.
+
+    Writing sorts a task's rows by month, so tests are first cut into ranges of dates of
+    bounded size. A month then has a few files, not one from every task.
+    """
     db = new_database(spark, "monthly")
     target = f"{db}.tests_by_month"
-    rows = read_input(spark, data_dir, "tests").withColumn("test_month", dates.month_label(F.col("test_date")))
+    tests = read_input(spark, data_dir, "tests")
+    ranges = tests.repartitionByRange(tasks_for(tests), "test_date", "test_id")
+    rows = ranges.withColumn("test_month", dates.month_label(F.col("test_date")))
     tables.replace_table(spark, rows, target, partition_by=["test_month"])
     return spark.table(target)
 

@@ -11,6 +11,7 @@ from helpers import plan_text
 from pyspark.sql import functions as F
 
 from kerbside.config import WAREHOUSE_TABLES, manifest, new_database, read_input, table_path
+from kerbside.operators import distribute
 from kerbside.plans import warehouse_jobs
 from kerbside.sources.catalog import read_bare, read_table
 from kerbside.sources.declared import VEHICLES_DECLARED, conform
@@ -150,6 +151,13 @@ def test_month_partition_pruning(spark, small_dir):
     assert one.count() == read_input(spark, small_dir, "tests").filter(F.month("test_date") == 3).count()
 
 
+def test_a_task_writes_a_bounded_part_of_a_month(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(distribute, "TASK_ROWS", 100)
+    stored = warehouse_jobs.write_tests_by_month(spark, small_dir)
+    files = stored.groupBy(F.col("_metadata.file_path")).count()
+    assert files.agg(F.max("count")).first()[0] < 300 < stored.count() / 13
+
+
 def test_declared_schema_read(spark):
     # Register rows made up for the test: a null id, a bad capacity, an undeclared column.
     df = spark.createDataFrame(
