@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.config import read_input
+from kerbside.operators.distribute import distribute, tasks_for
 
 ORDER_PRICING_SUMMARY_SQL = """
 SELECT l_returnflag, l_linestatus, sum(l_quantity)::DOUBLE AS sum_qty, sum(l_extendedprice)::DOUBLE AS sum_base_price,
@@ -174,14 +175,17 @@ FROM c JOIN n na ON part_a = na.p JOIN n nb ON part_b = nb.p LEFT JOIN part x ON
 
 def parts_bought_together(spark: SparkSession, data_dir: str, least_orders: int = 2) -> DataFrame:
     """Pairs of parts in at least ``least_orders`` common orders, and how much more often than by chance."""
-    items = read_input(spark, data_dir, "lineitem").filter("l_partkey IS NOT NULL").select(
+    lines = read_input(spark, data_dir, "lineitem").filter("l_partkey IS NOT NULL").select(
         F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")
-    ).distinct()
+    )
+    # A task that pairs the items of its orders counts nearly as many pairs, so it gets few orders.
+    tasks = tasks_for(lines)
+    items = distribute(lines, tasks, ["order"]).distinct()
     n_all = items.select("order").distinct().count()
     names = read_input(spark, data_dir, "part").select(F.col("p_partkey").alias("part"), F.col("p_name").alias("name"))
     parts = items.groupBy("part").agg(F.count("*").alias("n")).filter(F.col("n") >= least_orders).join(names, "part", "left")
     # A part in too few orders has no pair to report.
-    frequent = items.join(parts.select("part"), "part", "left_semi")
+    frequent = distribute(items.join(parts.select("part"), "part", "left_semi"), tasks, ["order"])
     a, b = (frequent.select("order", F.col("part").alias(f"part_{side}")) for side in "ab")
     pairs = a.join(b, "order").filter("part_a < part_b").groupBy("part_a", "part_b").agg(F.count("*").alias("n_orders"))
     found = pairs.filter(F.col("n_orders") >= least_orders)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from helpers import duck_for
+from helpers import duck_for, plan_text
 
+from kerbside.operators import distribute
 from kerbside.plans import clean_register, sales, vehicle_ages, vehicle_tests
 
 TABLES = ("vehicles", "vehicle_updates", "tests", "lineitem", "orders", "customer", "supplier", "part", "nation", "region")
@@ -37,3 +38,10 @@ def test_same_rows_as_duckdb(spark, small_dir, query, sql):
     wanted = duck_for(small_dir, TABLES).execute(sql).fetchall()
     for got, want in zip(sorted(found, key=_exact), sorted(wanted, key=_exact), strict=True):
         assert got == tuple(pytest.approx(x) if isinstance(x, float) else x for x in want)
+
+
+def test_items_are_paired_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(distribute, "TASK_ROWS", 100)
+    tasks = -(-spark.read.parquet(f"{small_dir}/lineitem.parquet").filter("l_partkey IS NOT NULL").count() // 100)
+    assert "hashpartitioning(order#" in (plan := plan_text(sales.parts_bought_together(spark, small_dir)))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
