@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.config import WAREHOUSE_TABLES, manifest, new_database, new_run_dir, read_input
 from kerbside.functions import feed as rules
+from kerbside.operators.distribute import distribute, tasks_for
 from kerbside.plans import feed, register
 from kerbside.plans.flagship import passes_by_colour_of
 from kerbside.warehouse import backup, reports, tables
@@ -27,15 +28,16 @@ def _loaded(spark: SparkSession, data_dir: str, names) -> str:
 def changes_by_key(before: DataFrame, after: DataFrame, key: str, name: str) -> DataFrame:
     """One row of counts: how the rows of table ``name`` changed, matched by ``key``.
 
-    Rows of ``before`` that repeat a key must be copies. Both tables are reduced to one
-    row per key in a single pass: a key changed if its least and greatest rows differ.
+    Rows of ``before`` that repeat a key must be copies. Each row travels as its key and a
+    64-bit digest of its values, however wide the tables are: a key changed if its digests differ.
     """
-    values = F.struct(*(c for c in after.columns if c != key))
-    both = before.select(key, values.alias("row"), F.lit(1).alias("old")).union(
-        after.select(key, values.alias("row"), F.lit(0).alias("old"))
-    )
-    keys = both.groupBy(key).agg(
-        F.sum("old").alias("old"), F.sum(1 - F.col("old")).alias("new"), F.min("row").alias("least"), F.max("row").alias("most")
+    columns = after.columns
+    both = before.select(*columns, F.lit(1).alias("_old")).union(after.select(*columns, F.lit(0).alias("_old")))
+    # The hash passes over nulls, so which values are null is hashed too.
+    digest = F.xxhash64(*columns, *(F.isnull(c) for c in columns))
+    rows = both.select(key, digest.alias("digest"), F.col("_old").alias("old"))
+    keys = distribute(rows, tasks_for(rows), [key]).groupBy(key).agg(
+        F.sum("old").alias("old"), F.sum(1 - F.col("old")).alias("new"), F.min("digest").alias("least"), F.max("digest").alias("most")
     )
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     in_both = (F.col("old") > 0) & (F.col("new") > 0)
@@ -45,7 +47,7 @@ def changes_by_key(before: DataFrame, after: DataFrame, key: str, name: str) ->
         total(F.greatest(F.col("old") - 1, F.lit(0))).alias("n_repeats"),
         F.count_if(F.col("old") == 0).alias("n_added"),
         F.count_if(F.col("new") == 0).alias("n_removed"),
-        F.count_if(in_both & ~F.col("least").eqNullSafe(F.col("most"))).alias("n_changed"),
+        F.count_if(in_both & (F.col("least") != F.col("most"))).alias("n_changed"),
         total("new").alias("rows_after"),
     )
 

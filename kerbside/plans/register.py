@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.config import new_database, read_input
 from kerbside.operators.aggregates import distinct_rows
 from kerbside.operators.custom import map_cogroups
+from kerbside.operators.distribute import distribute, tasks_for
 from kerbside.operators.sequences import next_by_time, state_at
 from kerbside.plans.flagship import passes_by_colour_of
 from kerbside.plans.histories import by_vehicle_day
@@ -148,7 +149,8 @@ FROM x WHERE prio <> 3
 def apply_updates(vehicles: DataFrame, updates: DataFrame) -> DataFrame:
     """The register after the change feed: latest event wins, deletes remove."""
     reg = distinct_rows(vehicles, "vehicle_id").select(*REGISTER_COLUMNS)
-    won = winning_events(updates)
+    # Placed as the register is, so that the join need not move the register again.
+    won = distribute(winning_events(updates), tasks_for(vehicles), ["vehicle_id"])
     merged = reg.join(won, "vehicle_id", "full")
     deleted = F.col("w.prio") == CHANGE_PRIORITY["D"]
     return merged.filter(F.col("w").isNull() | ~deleted).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -48,6 +49,16 @@ def test_refresh_stores_all_tables_and_settles(spark, small_dir):
         assert (row.n_repeats, row.n_added, row.n_removed, row.n_changed) == (0, 0, 0, 0)
 
 
+def test_changes_are_found_by_digests_not_whole_rows(spark):
+    columns = "id long, a string, b string"
+    before = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, "x", "y"), (3, None, None), (5, "ab", "c")], columns)
+    after = spark.createDataFrame([(1, None, "x"), (2, "x", "y"), (4, "z", "z"), (5, "a", "bc")], columns)
+    changes = maintenance.changes_by_key(before, after, "id", "things")
+    assert tuple(changes.first()) == ("things", 5, 1, 1, 1, 2, 4)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(changes))
+    assert {name.split("#")[0] for name in shuffled[0].split(", ")} == {"id", "digest", "old"}
+
+
 def test_failed_refresh_changes_no_table(spark, small_dir, monkeypatch):
     db = _loaded(spark, small_dir, ("vehicles", "tests"))
     old = {n: _bag(spark.table(f"{db}.{n}")) for n in ("vehicles", "tests")}
