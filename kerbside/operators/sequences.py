@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.aggregates import large_groups
+from kerbside.operators.distribute import distribute, tasks_for
 
 AGGREGATES = {"max": F.max, "sum": F.sum}
 
@@ -140,6 +141,8 @@ def state_at(moments: DataFrame, changes: DataFrame, key: str, at: str, change:
     rows, however many changes or uses it has.
     """
     kind = changes.schema[change].dataType
+    # Grouping changes where they are read would sort whole file splits in one task.
+    changes = distribute(changes, tasks_for(changes), [key, at])
     asked = moments.select(key, at, F.lit(None).cast(kind).alias(change), F.lit(True).alias("_asked")).distinct()
     stream = asked.unionByName(changes.select(key, at, change, F.lit(False).alias("_asked")))
     steps = stream.groupBy(key, at).agg(F.max(change).alias(change), F.max("_asked").alias("_asked"))

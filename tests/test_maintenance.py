@@ -12,6 +12,7 @@ from helpers import assert_same_rows, duck_for, plan_text
 from pyspark.sql import functions as F
 
 from kerbside.config import WAREHOUSE_TABLES, manifest, new_database, new_run_dir, read_input
+from kerbside.operators.sequences import state_at
 from kerbside.plans import feed, maintenance, register
 from kerbside.warehouse import backup, reports, tables
 
@@ -154,6 +155,14 @@ def test_details_equal_the_register_of_each_day(spark, small_dir):
         assert _bag(found.filter(F.col("test_date") == day)) == _bag(want.select(*found.columns))
 
 
+def test_changes_are_placed_before_they_are_grouped(spark):
+    moments = spark.createDataFrame([(1, 5), (1, 9), (2, 5)], "id long, day int")
+    changes = spark.createDataFrame([(1, 4, (4, "a")), (1, 4, (4, "b")), (1, 7, (7, "c"))], "id long, day int, w struct<t: int, v: string>")
+    state = state_at(moments, changes, "id", "day", "w")
+    assert {(r.id, r.day, r.w and r.w.v) for r in state.collect()} == {(1, 5, "b"), (1, 9, "c"), (2, 5, None)}
+    assert "REPARTITION_BY_NUM" in plan_text(state)
+
+
 def test_details_place_tests_by_vehicle_and_day(spark, mid_dir):
     plan = plan_text(register.tests_with_details_at_test(spark, mid_dir))
     assert "hashpartitioning(vehicle_id" in plan
