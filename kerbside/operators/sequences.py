@@ -31,14 +31,17 @@ def prefix_before(
     order: list[str],
     outputs: dict[str, tuple[str, Column]],
     split: list[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add, per row, aggregates over the rows of its ``key`` strictly before it in ``order``.
 
     ``outputs`` maps a new column name to ``(kind, expression)`` with kind 'max'
     or 'sum'. ``order`` must be unique within a key. ``split``, the columns that
     divide a key's rows, defaults to all of ``order`` but its last column. A 'max' with no earlier rows is null; a 'sum' is 0.
+    The rows are combined in ``tasks`` tasks; without it, ``df`` is counted to find a fitting number.
     """
     split = split or order[:-1]
+    tasks = tasks or tasks_for(df)
     if not split or order[: len(split)] != split:
         raise ValueError("the order must start with the split columns")
     inner = Window.partitionBy(key, *split).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -60,16 +63,15 @@ def prefix_before(
         before, own = F.col(f"{tmp[name]}_in"), F.col(f"{tmp[name]}_v")
         through = F.greatest(before, own) if kind == "max" else F.coalesce(before, F.lit(0)) + F.coalesce(own, F.lit(0))
         totals.append(F.max_by(through, last).alias(f"{tmp[name]}_g"))
-    groups = within.groupBy(key, *split).agg(*totals)
+    groups = distribute(within.groupBy(key, *split).agg(*totals), tasks, [key])
     outer = Window.partitionBy(key).orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     earlier = groups.select(
-        *[F.col(c).alias(f"_pb_of_{c}") for c in (key, *split)],
+        key, *split,
         *[AGGREGATES[kind](F.col(f"{tmp[name]}_g")).over(outer).alias(f"{tmp[name]}_out") for name, (kind, _) in outputs.items()],
     )
-    # Null-safe keys: null keys keep their prefixes, and both branches read the
-    # same input plan, so its shuffle is shared.
-    on = [within[c].eqNullSafe(earlier[f"_pb_of_{c}"]) for c in (key, *split)]
-    joined = within.join(earlier, on, "left")
+    # Null keys keep their prefixes, and both branches read the same input plan,
+    # so its shuffle is shared.
+    joined = join_groups(within, earlier, [key, *split], tasks)
     combined = []
     for name, (kind, _) in outputs.items():
         a, b = F.col(f"{tmp[name]}_in"), F.col(f"{tmp[name]}_out")
@@ -81,6 +83,17 @@ def prefix_before(
     return joined.select(*[c for c in joined.columns if c not in drop], *combined)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Add to each row the other columns of its group; ``keys`` match if equal, nulls included.
+
+    Both sides are placed on ``tasks`` tasks by the keys as one struct. Structs with nulls in
+    the same fields are equal, so the join needs no other placement.
+    """
+    at = F.struct(*[F.col(c) for c in keys])
+    left, right = (distribute(df.withColumn("_at", at), tasks, ["_at"]) for df in (rows, groups))
+    return left.join(right.drop(*keys), "_at", "left").drop("_at")
+
+
 def with_pieces(df: DataFrame, group: list[str], order: str, most_rows: int, name: str = "piece") -> DataFrame:
     """Number pieces of about ``most_rows`` rows within each group of more rows, along ``order``.
 
@@ -103,13 +116,17 @@ def with_pieces(df: DataFrame, group: list[str], order: str, most_rows: int, nam
     return found.select(*df.columns, name)
 
 
-def previous_row(df: DataFrame, key: str, order: list[str], carry: list[str], name: str = "prev") -> DataFrame:
+def previous_row(
+    df: DataFrame, key: str, order: list[str], carry: list[str], name: str = "prev", tasks: int | None = None
+) -> DataFrame:
     """Add ``name``: a struct of the ``order`` and ``carry`` columns of the preceding row of the key."""
     fields = list(dict.fromkeys(order + carry))
-    return prefix_before(df, key, order, {name: ("max", F.struct(*[F.col(c) for c in fields]))})
+    return prefix_before(df, key, order, {name: ("max", F.struct(*[F.col(c) for c in fields]))}, tasks=tasks)
 
 
-def next_by_time(df: DataFrame, key: str, ts: str, carry: list[str], name: str = "next") -> DataFrame:
+def next_by_time(
+    df: DataFrame, key: str, ts: str, carry: list[str], name: str = "next", tasks: int | None = None
+) -> DataFrame:
     """Add ``name``: the ``ts`` and ``carry`` columns of the key's next row in time order.
 
     ``ts`` is a timestamp, unique within a key; a null ``ts`` sorts first. The
@@ -127,7 +144,7 @@ def next_by_time(df: DataFrame, key: str, ts: str, carry: list[str], name: str =
     rev_time = F.coalesce(-micros, first)
     staged = df.withColumn("_rev_day", rev_day).withColumn("_rev_time", rev_time)
     payload = F.struct(F.col("_rev_day"), F.col("_rev_time"), *[F.col(c) for c in [ts] + carry])
-    out = prefix_before(staged, key, ["_rev_day", "_rev_time"], {name: ("max", payload)})
+    out = prefix_before(staged, key, ["_rev_day", "_rev_time"], {name: ("max", payload)}, tasks=tasks)
     return out.drop("_rev_day", "_rev_time")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.config import read_input
 from kerbside.operators.distribute import distribute, tasks_for
-from kerbside.operators.sequences import prefix_before, previous_row, with_pieces
+from kerbside.operators.sequences import join_groups, prefix_before, previous_row, with_pieces
 
 # Most tests of one vehicle's day that one task orders.
 DAY_ROWS = 1_000_000
@@ -38,8 +38,10 @@ def order_of(tests: DataFrame) -> list[str]:
     return ["test_date", *(c for c in tests.columns if c == "piece"), "test_id"]
 
 
-def _distinct_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return by_vehicle_day(read_input(spark, data_dir, "tests"))
+def _distinct_tests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Tests by vehicle and day, and the number of tasks that later steps over them need."""
+    tests = read_input(spark, data_dir, "tests")
+    return by_vehicle_day(tests), tasks_for(tests)
 
 
 MILEAGE_BETWEEN_TESTS_SQL = """
@@ -54,8 +56,8 @@ FROM p
 """
 
 
-def mileage_between(tests: DataFrame) -> DataFrame:
-    t = previous_row(tests, "vehicle_id", order_of(tests), ["test_mileage"])
+def mileage_between(tests: DataFrame, tasks: int | None = None) -> DataFrame:
+    t = previous_row(tests, "vehicle_id", order_of(tests), ["test_mileage"], tasks=tasks)
     return t.select(
         "test_id", "vehicle_id", "test_date",
         F.col("prev.test_id").alias("prev_test_id"),
@@ -66,7 +68,7 @@ def mileage_between(tests: DataFrame) -> DataFrame:
 
 
 def mileage_between_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mileage_between(_distinct_tests(spark, data_dir))
+    return mileage_between(*_distinct_tests(spark, data_dir))
 
 
 ODOMETER_ROLLBACK_SQL = """
@@ -80,8 +82,9 @@ FROM p WHERE test_mileage < prev GROUP BY vehicle_id
 
 def odometer_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.col("test_mileage").isNotNull() & ~F.col("test_mileage").isin(0, 999999)
-    t = by_vehicle_day(read_input(spark, data_dir, "tests").filter(usable))
-    p = previous_row(t, "vehicle_id", order_of(t), ["test_mileage"])
+    tests = read_input(spark, data_dir, "tests").filter(usable)
+    t = by_vehicle_day(tests)
+    p = previous_row(t, "vehicle_id", order_of(t), ["test_mileage"], tasks=tasks_for(tests))
     drops = p.filter(F.col("test_mileage") < F.col("prev.test_mileage")).select(
         "vehicle_id", "test_date", (F.col("prev.test_mileage") - F.col("test_mileage")).alias("drop")
     )
@@ -109,10 +112,12 @@ def test_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30) -> Dat
     Gaps are whole days, so tests are first reduced to one row per (vehicle,
     day); the episode windows then run over at most one row per calendar day.
     """
-    days = _distinct_tests(spark, data_dir).groupBy("vehicle_id", "test_date").agg(
+    t, tasks = _distinct_tests(spark, data_dir)
+    days = t.groupBy("vehicle_id", "test_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct("test_id", "test_result")).alias("last"),
     )
+    days = distribute(days, tasks, ["vehicle_id"])
     w = Window.partitionBy("vehicle_id").orderBy("test_date")
     gap = F.datediff("test_date", F.lag("test_date").over(w))
     marked = days.withColumn("_brk", F.when(gap > gap_days, 1).otherwise(0))
@@ -145,9 +150,9 @@ def retest_after_failure_asof(spark: SparkSession, data_dir: str, within_days: i
     The latest earlier failure is the running max of failure (date, id)
     structs over the preceding tests; no pairs of tests are formed.
     """
-    t = _distinct_tests(spark, data_dir)
+    t, tasks = _distinct_tests(spark, data_dir)
     fail = F.when(F.col("test_result") == "F", F.struct("test_date", "test_id"))
-    p = prefix_before(t, "vehicle_id", order_of(t), {"last_fail": ("max", fail)})
+    p = prefix_before(t, "vehicle_id", order_of(t), {"last_fail": ("max", fail)}, tasks=tasks)
     r = p.filter(F.col("test_type") == "RT")
     recent = F.col("last_fail").isNotNull() & (
         F.datediff("test_date", "last_fail.test_date") <= within_days
@@ -186,7 +191,7 @@ def retest_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     and its number of starts, and a window over those rows gives each day the
     previous day's last result and the starts before it.
     """
-    t = _distinct_tests(spark, data_dir)
+    t, tasks = _distinct_tests(spark, data_dir)
     day = order_of(t)[:-1]
     in_day = Window.partitionBy("vehicle_id", *day).orderBy("test_id")
     rows = t.select(
@@ -198,27 +203,28 @@ def retest_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn(
         "_root_in", ~(is_retest & F.coalesce(F.col("_prev_in_day") == "F", F.lit(False)))
     )
+    inner_root = F.when(F.col("_pos") > 1, F.col("_root_in").cast("long")).otherwise(0)
+    rows = rows.withColumn("_inner_so_far", F.sum(inner_root).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
     days = rows.groupBy("vehicle_id", *day).agg(
         F.max_by("test_result", "test_id").alias("_last_result"),
         F.min_by("test_type", "test_id").alias("_first_type"),
         F.count_if((F.col("_pos") > 1) & F.col("_root_in")).alias("_inner_roots"),
     )
+    days = distribute(days, tasks, ["vehicle_id"])
     by_day = Window.partitionBy("vehicle_id").orderBy(*day)
     prev_last = F.lag("_last_result").over(by_day)
     days = days.withColumn(
         "_root_first", ~((F.col("_first_type") == "RT") & F.coalesce(prev_last == "F", F.lit(False)))
     ).withColumn("_day_roots", F.col("_inner_roots") + F.col("_root_first").cast("long"))
     days = days.select(
-        *[F.col(c).alias(f"_of_{c}") for c in ("vehicle_id", *day)], "_root_first",
+        "vehicle_id", *day, "_root_first",
         F.coalesce(F.sum("_day_roots").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "_roots_before"
         ),
     )
-    on = [rows[c].eqNullSafe(days[f"_of_{c}"]) for c in ("vehicle_id", *day)]
-    joined = rows.join(days, on, "left")
-    root = F.when(F.col("_pos") == 1, F.col("_root_first")).otherwise(F.col("_root_in")).cast("long")
-    chained = joined.withColumn("_root", root).withColumn(
-        "_chain", F.col("_roots_before") + F.sum("_root").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    joined = join_groups(rows, days, ["vehicle_id", *day], tasks)
+    chained = joined.withColumn(
+        "_chain", F.col("_roots_before") + F.col("_root_first").cast("long") + F.col("_inner_so_far")
     )
     return (
         chained.groupBy("vehicle_id", "_chain")
@@ -258,8 +264,8 @@ def area_retest_rate(spark: SparkSession, data_dir: str, within_days: int = 30)
     within ``within_days``. Each retest finds its preceding test with the
     prefix operator; the failures it follows are counted by their own area.
     """
-    t = _distinct_tests(spark, data_dir)
-    p = previous_row(t, "vehicle_id", order_of(t), ["test_type", "test_result", "postcode_area"])
+    t, tasks = _distinct_tests(spark, data_dir)
+    p = previous_row(t, "vehicle_id", order_of(t), ["test_type", "test_result", "postcode_area"], tasks=tasks)
     retests = p.filter(
         (F.col("test_type") == "RT")
         & (F.col("prev.test_type") == "NT")

@@ -246,7 +246,8 @@ def history_versions(vehicles: DataFrame, updates: DataFrame) -> DataFrame:
         *ATTRIBUTES,
     )
     timeline = initial.unionByName(events)
-    with_next = next_by_time(timeline, "vehicle_id", "valid_from", [])
+    tasks = tasks_for(vehicles.select("vehicle_id").union(updates.select("vehicle_id")))
+    with_next = next_by_time(timeline, "vehicle_id", "valid_from", [], tasks=tasks)
     with_end = with_next.withColumn("valid_to", F.col("next.valid_from")).drop("next")
     versions = with_end.filter(F.col("prio") != CHANGE_PRIORITY["D"])
     return versions.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from kerbside.config import new_run_dir, read_input
 from kerbside.operators import distribute
 from kerbside.operators.sequences import prefix_before, previous_row
 from kerbside.plans import histories
+from helpers import plan_text
 
 
 def _frame(spark):
@@ -97,3 +99,22 @@ def test_more_tests_are_placed_on_more_tasks(spark, small_dir, monkeypatch):
     tests = read_input(spark, small_dir, "tests")
     monkeypatch.setattr(distribute, "TASK_ROWS", 100)
     assert histories.by_vehicle_day(tests).rdd.getNumPartitions() == -(-tests.count() // 100)
+
+
+def test_a_prefix_is_combined_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    """Neither the window over days nor the join back to the rows falls back to the session's number of partitions."""
+    df = _frame(spark)
+    monkeypatch.setattr(distribute, "TASK_ROWS", 30)
+    tasks = -(-df.count() // 30)
+    assert tasks > 8
+    placed = distribute.distribute(df, tasks, ["k", "d"])
+    plan = plan_text(previous_row(placed, "k", ["d", "id"], ["x"]))
+    counts = set(re.findall(r"hashpartitioning\([^\n]*, (\d+)\)", plan))
+    assert counts == {str(tasks)}
+
+
+def test_null_keys_keep_their_prefixes(spark):
+    rows = [(None, None, 1), (None, None, 2), (None, datetime.date(2023, 1, 1), 3), (1, None, 4), (1, None, 5)]
+    df = spark.createDataFrame(rows, "k bigint, d date, id bigint")
+    got = previous_row(df, "k", ["d", "id"], []).select("id", "prev.id")
+    assert sorted(map(tuple, got.collect())) == [(1, None), (2, 1), (3, 2), (4, None), (5, 4)]
