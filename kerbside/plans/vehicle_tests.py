@@ -16,7 +16,9 @@ from kerbside.config import read_input
 from kerbside.functions import dates
 from kerbside.functions.text import clean_code, with_make_key
 from kerbside.operators.aggregates import distinct_rows
+from kerbside.operators.distribute import distribute, tasks_for
 from kerbside.operators.joins import checked_broadcast, in_values, salted_join
+from kerbside.plans.histories import by_vehicle_day, order_of
 
 REGISTER_COLUMNS = ["vehicle_id", "make", "model", "colour", "fuel_type", "cylinder_capacity", "first_use_date"]
 
@@ -561,16 +563,18 @@ def first_time_pass_rate_by_make_age(spark: SparkSession, data_dir: str) -> Data
     """Pass rate of normal tests by make and age band.
 
     Tests are counted per (vehicle, test date) first, so the busiest vehicle
-    reaches the register join as at most one row per calendar day.
+    reaches the register join as a row per calendar day, or a few for a very busy
+    day. The tests' placement by vehicle and day serves the count too.
     """
     vehicles, tests = _inputs(spark, data_dir)
     reg = with_make_key(with_first_use(register(vehicles)).select("vehicle_id", "make", "first_use"), "UNKNOWN")
-    per_day = (
-        distinct_rows(tests.filter(F.col("test_type") == "NT"), "test_id")
-        .groupBy("vehicle_id", "test_date")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("test_result").isin("P", "PRS")).alias("np"))
+    normal = tests.filter(F.col("test_type") == "NT")
+    t = by_vehicle_day(normal)
+    per_day = t.groupBy("vehicle_id", *order_of(t)[:-1]).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("test_result").isin("P", "PRS")).alias("np")
     )
-    joined = per_day.join(reg, "vehicle_id")
+    tasks = max(tasks_for(normal), tasks_for(vehicles))
+    joined = distribute(per_day, tasks, ["vehicle_id"]).join(distribute(reg, tasks, ["vehicle_id"]), "vehicle_id")
     banded = joined.select(
         "make_key",
         age_band(dates.age_years(F.col("test_date"), F.col("first_use"))).alias("age_band"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -135,3 +136,11 @@ def test_rows_are_dealt_evenly_in_their_stored_order(spark, tmp_path):
     assert sorted(r.id for p in parts for r in p) == list(range(1000))
     # Each stored file's rows are still in order.
     assert all(sum(place[a.id] > place[b.id] for a, b in zip(p, p[1:])) <= 2 for p in parts)
+
+
+def test_pass_rates_are_counted_in_as_many_tasks_as_the_tests_need(spark, small_dir, monkeypatch):
+    """No step over tests or vehicles falls back to the session's number of partitions."""
+    monkeypatch.setattr(distribute, "TASK_ROWS", 100)
+    plan = plan_text(vehicle_tests.first_time_pass_rate_by_make_age(spark, small_dir))
+    counts = set(re.findall(r"hashpartitioning\(vehicle_id[^\n]*, (\d+)\)", plan))
+    assert counts and min(map(int, counts)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
